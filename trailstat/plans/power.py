@@ -181,7 +181,7 @@ def run_power_report(spark: SparkSession, efforts: DataFrame, root: str) -> Data
 
 
 def ride_power_report(spark: SparkSession, tables: str) -> DataFrame:
-    root = work_dir(spark, "ride_power_report")
+    root = work_dir(spark, "ride_power_report", fresh=True)
     index = run_power_report(spark, efforts_of(spark, tables), root)
     return index
 

@@ -251,12 +251,12 @@ def effort_lookup_failures(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ride_effort_extract(spark: SparkSession, tables: str) -> DataFrame:
-    return run_extract(spark, RideInputs.read(spark, tables), work_dir(spark, "ride_effort_extract"))
+    return run_extract(spark, RideInputs.read(spark, tables), work_dir(spark, "ride_effort_extract", fresh=True))
 
 
 def ride_activity_summaries(spark: SparkSession, tables: str) -> DataFrame:
     summary = ride_summaries(RideInputs.read(spark, tables))
-    write_summaries(summary, work_dir(spark, "ride_activity_summaries", "summaries"))
+    write_summaries(summary, work_dir(spark, "ride_activity_summaries", fresh=True) + "/summaries")
     return summary
 
 
@@ -266,7 +266,7 @@ def activity_summary_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, tables: str) -> DataFrame:
     i = RideInputs.read(spark, tables)
-    path = work_dir(spark, "label_efforts", "summaries")
+    path = work_dir(spark, "label_efforts", fresh=True) + "/summaries"
     write_summaries(ride_summaries(i), path)
     dates = read_summary_dates(spark, path)
     return ride_efforts(i).join(dates, "activity_id")
