@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trailstat.operators import posts as ops
 from trailstat.operators import terms
 from trailstat.plans.sqltext import load_blocks, with_chain
-from trailstat.session import work_dir
+from trailstat.session import job, work_dir
 from trailstat.sources.tables import read_table
 from trailstat.sources.zones import write_by_key, write_text, write_zone
 
@@ -85,18 +85,22 @@ def run_blog_report(spark: SparkSession, inputs: BlogInputs, root: str) -> DataF
 # Job functions over a folder of landed tables
 # --------------------------------------------------------------------------------------------
 
+@job
 def post_listing_items(spark: SparkSession, tables: str) -> DataFrame:
     return ops.listing_items(read_table(spark, tables, "post_listings"))
 
 
+@job
 def attach_post_bodies(spark: SparkSession, tables: str) -> DataFrame:
     return BlogInputs.read(spark, tables).posts()
 
 
+@job
 def post_text(spark: SparkSession, tables: str) -> DataFrame:
     return ops.post_text(BlogInputs.read(spark, tables).posts())
 
 
+@job
 def blog_stats_extract(spark: SparkSession, tables: str) -> DataFrame:
     return run_blog_extract(spark, BlogInputs.read(spark, tables), work_dir(spark, "blog_stats_extract", fresh=True))
 
@@ -105,49 +109,60 @@ def _stats(spark: SparkSession, tables: str) -> DataFrame:
     return ops.post_stats(BlogInputs.read(spark, tables).posts())
 
 
+@job
 def post_lengths(spark: SparkSession, tables: str) -> DataFrame:
     return ops.post_lengths(_stats(spark, tables))
 
 
+@job
 def posts_per_week(spark: SparkSession, tables: str) -> DataFrame:
     return ops.posts_per_week(_stats(spark, tables))
 
 
+@job
 def post_iso_weeks(spark: SparkSession, tables: str) -> DataFrame:
     return ops.iso_weeks(_stats(spark, tables))
 
 
+@job
 def post_number_range(spark: SparkSession, tables: str) -> DataFrame:
     return ops.number_range(_stats(spark, tables))
 
 
+@job
 def stopword_set(spark: SparkSession, tables: str) -> DataFrame:
     return terms.stopword_set(read_table(spark, tables, "stopword_lists"))
 
 
+@job
 def remove_stopwords(spark: SparkSession, tables: str) -> DataFrame:
     i = BlogInputs.read(spark, tables)
     kept = terms.remove_stopwords(terms.post_words(i.posts()), i.stopwords())
     return kept.select("post_id", "position", "word")
 
 
+@job
 def term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     i = BlogInputs.read(spark, tables)
     return terms.term_frequencies(terms.remove_stopwords(terms.post_words(i.posts()), i.stopwords()))
 
 
+@job
 def merge_term_variants(spark: SparkSession, tables: str) -> DataFrame:
     return terms.merge_term_variants(term_frequencies(spark, tables))
 
 
+@job
 def collocations(spark: SparkSession, tables: str) -> DataFrame:
     return final_terms(BlogInputs.read(spark, tables))
 
 
+@job
 def top_terms(spark: SparkSession, tables: str) -> DataFrame:
     return terms.top_terms(final_terms(BlogInputs.read(spark, tables)))
 
 
+@job
 def blog_report(spark: SparkSession, tables: str) -> DataFrame:
     return run_blog_report(spark, BlogInputs.read(spark, tables), work_dir(spark, "blog_report", fresh=True))
 

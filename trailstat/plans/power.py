@@ -15,7 +15,7 @@ from trailstat.operators import efforts as eops
 from trailstat.operators import fitting
 from trailstat.operators import power as ops
 from trailstat.plans.rides import RideInputs, ride_efforts, ride_sql
-from trailstat.session import work_dir
+from trailstat.session import job, work_dir
 from trailstat.sources.tables import read_table
 from trailstat.sources.zones import write_zone
 
@@ -23,10 +23,12 @@ CAT = ["category"]
 X, Y = "avg_grade", "avg_power"
 
 
+@job
 def efforts_of(spark: SparkSession, tables: str) -> DataFrame:
     return ride_efforts(RideInputs.read(spark, tables))
 
 
+@job
 def analysis_of(spark: SparkSession, tables: str) -> DataFrame:
     return ops.analysis_efforts(efforts_of(spark, tables))
 
@@ -43,40 +45,48 @@ def bucketed(df: DataFrame) -> DataFrame:
     return df.filter(F.col(Y).isNotNull()).withColumn("grade_bucket", ops.grade_bucket(F.col(X)))
 
 
+@job
 def analysis_efforts(spark: SparkSession, tables: str) -> DataFrame:
     return analysis_of(spark, tables).select(
         "effort_id", "activity_id", X, Y, "duration_s", "category"
     )
 
 
+@job
 def grade_band(spark: SparkSession, tables: str) -> DataFrame:
     return ops.grade_band(efforts_of(spark, tables)).select("effort_id", "activity_id", X, Y)
 
 
+@job
 def drop_weak_climbs(spark: SparkSession, tables: str) -> DataFrame:
     return ops.drop_weak_climbs(efforts_of(spark, tables)).select("effort_id", X, Y)
 
 
+@job
 def effort_categories(spark: SparkSession, tables: str) -> DataFrame:
     return efforts_of(spark, tables).select(
         "effort_id", "duration_s", ops.effort_category(F.col("duration_s")).alias("category")
     )
 
 
+@job
 def value_ranges(spark: SparkSession, tables: str) -> DataFrame:
     return ops.value_ranges(analysis_of(spark, tables))
 
 
+@job
 def power_distribution(spark: SparkSession, tables: str) -> DataFrame:
     return ops.box_stats(bucketed(analysis_of(spark, tables)), ["grade_bucket"], bounded_groups=True)
 
 
+@job
 def power_distribution_by_category(spark: SparkSession, tables: str) -> DataFrame:
     return ops.box_stats(
         bucketed(analysis_of(spark, tables)), ["category", "grade_bucket"], bounded_groups=True
     )
 
 
+@job
 def power_distribution_approx(spark: SparkSession, tables: str) -> DataFrame:
     return ops.box_stats(
         bucketed(analysis_of(spark, tables)), ["category", "grade_bucket"], approx=True,
@@ -84,6 +94,7 @@ def power_distribution_approx(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def power_outliers(spark: SparkSession, tables: str) -> DataFrame:
     rows = bucketed(analysis_of(spark, tables))
     by = ["category", "grade_bucket"]
@@ -93,24 +104,29 @@ def power_outliers(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def athlete_power_distribution(spark: SparkSession, tables: str) -> DataFrame:
     rows = bucketed(with_athlete(spark, tables, analysis_of(spark, tables)))
     return ops.box_stats(rows, ["athlete_id", "category", "grade_bucket"])
 
 
+@job
 def best_efforts(spark: SparkSession, tables: str) -> DataFrame:
     return ops.best_efforts(analysis_of(spark, tables))
 
 
+@job
 def polynomial_fit(spark: SparkSession, tables: str) -> DataFrame:
     return fitting.polynomial_fit(analysis_of(spark, tables), X, Y, CAT)
 
 
+@job
 def athlete_polynomial_fit(spark: SparkSession, tables: str) -> DataFrame:
     rows = with_athlete(spark, tables, analysis_of(spark, tables))
     return fitting.polynomial_fit(rows, X, Y, ["athlete_id", "category"])
 
 
+@job
 def polynomial_curve(spark: SparkSession, tables: str) -> DataFrame:
     rows = analysis_of(spark, tables)
     models = fitting.polynomial_fit(rows, X, Y, CAT)
@@ -121,20 +137,24 @@ def _best(spark: SparkSession, tables: str) -> DataFrame:
     return ops.best_efforts(analysis_of(spark, tables))
 
 
+@job
 def log_fit(spark: SparkSession, tables: str) -> DataFrame:
     return fitting.log_fit(_best(spark, tables), X, "best_power", CAT)
 
 
+@job
 def log_curve(spark: SparkSession, tables: str) -> DataFrame:
     best = _best(spark, tables)
     models = fitting.log_fit(best, X, "best_power", CAT)
     return fitting.log_curve(best, models, X, "best_power", CAT)
 
 
+@job
 def logistic_fit(spark: SparkSession, tables: str) -> DataFrame:
     return fitting.logistic_fit(_best(spark, tables), X, "best_power", CAT)
 
 
+@job
 def logistic_curve(spark: SparkSession, tables: str) -> DataFrame:
     rows = analysis_of(spark, tables)
     models = fitting.logistic_fit(ops.best_efforts(rows), X, "best_power", CAT)
@@ -180,6 +200,7 @@ def run_power_report(spark: SparkSession, efforts: DataFrame, root: str) -> Data
     return index
 
 
+@job
 def ride_power_report(spark: SparkSession, tables: str) -> DataFrame:
     root = work_dir(spark, "ride_power_report", fresh=True)
     index = run_power_report(spark, efforts_of(spark, tables), root)

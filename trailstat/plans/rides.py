@@ -21,7 +21,7 @@ from trailstat.operators.power import grade_band
 from trailstat.operators.versions import latest_version, merge_latest
 from trailstat.plans.sqltext import load_blocks, with_chain
 from trailstat.schemas import ACTIVITIES, EFFORTS
-from trailstat.session import work_dir
+from trailstat.session import job, work_dir
 from trailstat.sources.store import read_if_exists
 from trailstat.sources.tables import read_table
 from trailstat.sources.zones import write_by_key, write_text_by_key, write_zone
@@ -212,11 +212,13 @@ def run_resumable_extract(
 # Job functions over a folder of landed tables
 # --------------------------------------------------------------------------------------------
 
+@job
 def activity_latest_versions(spark: SparkSession, tables: str) -> DataFrame:
     path = work_dir(spark, "activity_latest_versions", fresh=True) + "/current"
     return merge_current_activities(spark, read_table(spark, tables, "activities"), path)
 
 
+@job
 def activities_between(spark: SparkSession, tables: str) -> DataFrame:
     current = ops.current_activities(read_table(spark, tables, "activities"))
     return ops.activities_between(current, "2020-01-01", "2021-01-01").select(
@@ -224,6 +226,7 @@ def activities_between(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def latest_activities(spark: SparkSession, tables: str) -> DataFrame:
     current = ops.current_activities(read_table(spark, tables, "activities"))
     return ops.latest_activities(current, 10).select(
@@ -231,35 +234,42 @@ def latest_activities(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def road_rides(spark: SparkSession, tables: str) -> DataFrame:
     current = ops.current_activities(read_table(spark, tables, "activities"))
     return ops.road_rides(current).select("id", "athlete_id", "name", "start_date")
 
 
+@job
 def explode_efforts(spark: SparkSession, tables: str) -> DataFrame:
     return ops.explode_efforts(ops.current_activities(read_table(spark, tables, "activities")))
 
 
+@job
 def build_efforts(spark: SparkSession, tables: str) -> DataFrame:
     i = RideInputs.read(spark, tables)
     return ops.build_efforts(ops.current_activities(i.activities), i.details, i.segments)
 
 
+@job
 def effort_lookup_failures(spark: SparkSession, tables: str) -> DataFrame:
     i = RideInputs.read(spark, tables)
     return ops.lookup_failures(ops.current_activities(i.activities), i.details, i.segments)
 
 
+@job
 def ride_effort_extract(spark: SparkSession, tables: str) -> DataFrame:
     return run_extract(spark, RideInputs.read(spark, tables), work_dir(spark, "ride_effort_extract", fresh=True))
 
 
+@job
 def ride_activity_summaries(spark: SparkSession, tables: str) -> DataFrame:
     summary = ride_summaries(RideInputs.read(spark, tables))
     write_summaries(summary, work_dir(spark, "ride_activity_summaries", fresh=True) + "/summaries")
     return summary
 
 
+@job
 def activity_summary_lines(spark: SparkSession, tables: str) -> DataFrame:
     return ops.summary_lines(ride_summaries(RideInputs.read(spark, tables)))
 
@@ -272,12 +282,14 @@ def _labelled(spark: SparkSession, tables: str) -> DataFrame:
     return ride_efforts(i).join(dates, "activity_id")
 
 
+@job
 def label_efforts(spark: SparkSession, tables: str) -> DataFrame:
     return _labelled(spark, tables).select(
         "activity_id", "effort_id", "activity_date", "avg_grade", "avg_power"
     )
 
 
+@job
 def linear_trend(spark: SparkSession, tables: str) -> DataFrame:
     pairs = grade_band(_labelled(spark, tables), -3.0, 24.0)
     return fitting.linear_trend(pairs, "avg_grade", "avg_power", ["activity_id", "activity_date"]).select(
@@ -285,16 +297,19 @@ def linear_trend(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@job
 def trend_band(spark: SparkSession, tables: str) -> DataFrame:
     pairs = grade_band(_labelled(spark, tables), -3.0, 24.0)
     return fitting.trend_band(pairs, "avg_grade", "avg_power", ["activity_id"], key="effort_id")
 
 
+@job
 def ride_effort_upsert(spark: SparkSession, tables: str) -> DataFrame:
     i = RideInputs.read(spark, tables)
     return ops.upsert_efforts(i.activities, i.details, i.segments).select(*ops.EFFORT_COLUMNS)
 
 
+@job
 def ride_extract_resume(spark: SparkSession, tables: str) -> DataFrame:
     root = work_dir(spark, "ride_extract_resume", fresh=True)
     return run_resumable_extract(spark, RideInputs.read(spark, tables), root, unit="quarter")

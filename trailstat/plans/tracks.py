@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from trailstat.operators import tracks as ops
 from trailstat.plans.sqltext import load_blocks, with_chain
 from trailstat.schemas import EXTENSIONS
-from trailstat.session import work_dir
+from trailstat.session import job, work_dir
 from trailstat.sources.tables import read_table
 from trailstat.sources.zones import write_report, write_zone, zone_path
 
@@ -129,65 +129,79 @@ def _profile(spark: SparkSession, tables: str, method: str = "legacy") -> DataFr
     return ops.point_profile(_points(spark, tables), method=method)
 
 
+@job
 def track_raw_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Numbered raw zone of the landed points, written under the shared work folder."""
-    return ingest(spark, _points(spark, tables), work_dir(spark, "track_raw_ingest"))
+    return ingest(spark, _points(spark, tables), work_dir(spark, "track_raw_ingest", fresh=True))
 
 
+@job
 def track_interval_report(spark: SparkSession, tables: str) -> DataFrame:
     """Interval report with all zones written under the shared work folder."""
     tables_out = run_interval_report(
-        spark, _points(spark, tables), work_dir(spark, "track_interval_report")
+        spark, _points(spark, tables), work_dir(spark, "track_interval_report", fresh=True)
     )
     return tables_out["report"]
 
 
+@job
 def track_interval_report_haversine(spark: SparkSession, tables: str) -> DataFrame:
     """Interval report with great-circle step distances."""
     profile = _profile(spark, tables, "haversine")
     return ops.interval_report(ops.window_table(profile))
 
 
+@job
 def track_point_counts(spark: SparkSession, tables: str) -> DataFrame:
     return ops.point_counts(_points(spark, tables))
 
 
+@job
 def track_ingest_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return ops.ingest_rejects(_points(spark, tables))
 
 
+@job
 def track_step_distances(spark: SparkSession, tables: str) -> DataFrame:
     return ops.step_distances(_profile(spark, tables))
 
 
+@job
 def track_step_distances_haversine(spark: SparkSession, tables: str) -> DataFrame:
     return ops.step_distances(_profile(spark, tables, "haversine"))
 
 
+@job
 def track_total_distance(spark: SparkSession, tables: str) -> DataFrame:
     return ops.total_distance(_profile(spark, tables))
 
 
+@job
 def track_cumulative_distance(spark: SparkSession, tables: str) -> DataFrame:
     return ops.cumulative_distance(_profile(spark, tables))
 
 
+@job
 def track_summary(spark: SparkSession, tables: str) -> DataFrame:
     return ops.track_summary(_profile(spark, tables))
 
 
+@job
 def track_rolling_windows(spark: SparkSession, tables: str) -> DataFrame:
     return ops.rolling_windows(ops.window_table(_profile(spark, tables)))
 
 
+@job
 def track_window_classes(spark: SparkSession, tables: str) -> DataFrame:
     return ops.window_classes(ops.window_table(_profile(spark, tables)))
 
 
+@job
 def track_smoothed_classes(spark: SparkSession, tables: str) -> DataFrame:
     return ops.smoothed_classes(ops.window_table(_profile(spark, tables)))
 
 
+@job
 def track_report_head(spark: SparkSession, tables: str) -> DataFrame:
     return ops.report_head(ops.interval_report(ops.window_table(_profile(spark, tables))))
 

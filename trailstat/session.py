@@ -48,3 +48,16 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex}"
     return path
+
+
+def job(fn):
+    """Mark a job function of ``(spark, tables)``: the session gets ``JOB_SETTINGS`` first, so
+    results never depend on the caller's time zone."""
+    import functools
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        configure(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
