@@ -142,3 +142,10 @@ def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn(key, F.lit(0)).join(
         F.broadcast(one_row.withColumn(key, F.lit(0))), key
     ).drop(key)
+
+
+def power_by_grade(efforts: DataFrame, category: str | None = None) -> DataFrame:
+    """The (grade, power) points behind the scatter and bar charts, optionally of one category;
+    equal grades stay separate rows."""
+    rows = efforts if category is None else efforts.filter(F.col("category") == category)
+    return rows.select("avg_grade", "avg_power")

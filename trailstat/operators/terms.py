@@ -109,8 +109,16 @@ def collocation_score(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
     return F.when((n <= c1) | (n <= c2), F.lit(0.0)).otherwise(score)
 
 
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
 def collocations(
-    post_word_rows: DataFrame, stopwords: DataFrame, threshold: float = 30.0, by: tuple[str, ...] = ("blog_id",)
+    post_word_rows: DataFrame,
+    stopwords: DataFrame,
+    threshold: float = 30.0,
+    by: tuple[str, ...] = ("blog_id",),
+    materialize=_same,
 ) -> DataFrame:
     """Final term counts with significant adjacent word pairs promoted to terms.
 
@@ -118,50 +126,50 @@ def collocations(
     texts are grouped by the variant rules. A pair whose score exceeds ``threshold`` becomes a
     term with its count, which is taken off both of its words' terms; scores use the counts
     before subtraction. Terms left at 0 or below are dropped.
+
+    Several intermediate tables feed more than one branch of the plan; ``materialize`` (for
+    example a reliable checkpoint) is applied to them so each is computed once.
     """
     by = list(by)
     stops = _stop_keys(stopwords)
-    kept = remove_stopwords(post_word_rows, stopwords)
-    unigram = _merged_groups(term_frequencies(kept, tuple(by)), by)
-    terms = _pick_spelling(unigram, by)  # by, _group, term, count
-    total = kept.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    # Lowercase word -> its term's group, to find the counts of a pair's words.
-    word_group = unigram.select(*by, F.lower("term").alias("_w"), "_group").distinct()
+    flagged = materialize(
+        post_word_rows.join(stops, F.lower(F.col("word")) == F.col("_stop"), "left").select(
+            *by, "post_id", "pos", "word", F.col("_stop").isNotNull().alias("_is_stop")
+        )
+    )
+    counts = flagged.filter(~F.col("_is_stop")).groupBy(*by, F.col("word").alias("term")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    unigram = materialize(_merged_groups(counts, by))  # by, term, count, _group, _spelling
+    terms = materialize(_pick_spelling(unigram, by))  # by, _group, term, count
+    total = terms.groupBy(*by).agg(F.sum("count").alias("_n"))
+    # Lowercase word -> the count of its term, to score a pair's two words.
+    lookup = materialize(
+        unigram.select(*by, F.lower("term").alias("_w"), "_group").distinct()
+        .join(terms.select(*by, "_group", F.col("count").alias("_c")), [*by, "_group"])
+    )
 
     w = Window.partitionBy("post_id").orderBy("pos")
-    flagged = post_word_rows.join(stops, F.lower(F.col("word")) == F.col("_stop"), "left").select(
-        *by, "post_id", "pos", "word", F.col("_stop").isNotNull().alias("_is_stop")
-    )
     nxt = flagged.select(
-        *by, "post_id", "pos", "word", "_is_stop",
+        *by, "word", "_is_stop",
         F.lead("word").over(w).alias("_w2"),
         F.lead("_is_stop").over(w).alias("_s2"),
     )
-    pairs = nxt.filter(F.col("_w2").isNotNull() & ~F.col("_is_stop") & ~F.col("_s2")).select(
-        *by, F.concat_ws(" ", "word", "_w2").alias("term"), F.col("word").alias("_a"), F.col("_w2").alias("_b")
-    )
-    pair_counts = pairs.groupBy(*by, "term").agg(
-        F.count(F.lit(1)).alias("count"), F.first("_a").alias("_a"), F.first("_b").alias("_b")
-    )
-    pair_groups = _pick_spelling(_merged_groups(pair_counts.select(*by, "term", "count"), by), by)
+    pair_counts = nxt.filter(F.col("_w2").isNotNull() & ~F.col("_is_stop") & ~F.col("_s2")).groupBy(
+        *by, F.concat_ws(" ", "word", "_w2").alias("term")
+    ).agg(F.count(F.lit(1)).alias("count"))
+    pair_groups = _pick_spelling(_merged_groups(pair_counts, by), by)
     split = pair_groups.select(
         *by, "term", F.col("count").alias("_c12"),
         F.lower(F.split("term", " ").getItem(0)).alias("_w1"),
         F.lower(F.split("term", " ").getItem(1)).alias("_w2"),
     )
-    g1 = word_group.select(*by, F.col("_w").alias("_w1"), F.col("_group").alias("_g1"))
-    g2 = word_group.select(*by, F.col("_w").alias("_w2"), F.col("_group").alias("_g2"))
-    t1 = terms.select(*by, F.col("_group").alias("_g1"), F.col("count").alias("_c1"))
-    t2 = terms.select(*by, F.col("_group").alias("_g2"), F.col("count").alias("_c2"))
-    scored = (
-        split.join(g1, [*by, "_w1"], "left").join(g2, [*by, "_w2"], "left")
-        .join(t1, [*by, "_g1"], "left").join(t2, [*by, "_g2"], "left")
-        .join(total, by)
-    )
-    promoted = scored.filter(
-        F.col("_c1").isNotNull() & F.col("_c2").isNotNull()
-        & (collocation_score(F.col("_c12"), F.col("_c1"), F.col("_c2"), F.col("_n")) > threshold)
-    )
+    l1 = lookup.select(*by, F.col("_w").alias("_w1"), F.col("_group").alias("_g1"), F.col("_c").alias("_c1"))
+    l2 = lookup.select(*by, F.col("_w").alias("_w2"), F.col("_group").alias("_g2"), F.col("_c").alias("_c2"))
+    scored = split.join(l1, [*by, "_w1"]).join(l2, [*by, "_w2"]).join(total, by)
+    promoted = materialize(scored.filter(
+        collocation_score(F.col("_c12"), F.col("_c1"), F.col("_c2"), F.col("_n")) > threshold
+    ))
     taken = promoted.select(*by, F.col("_g1").alias("_group"), (-F.col("_c12")).alias("_d")).unionByName(
         promoted.select(*by, F.col("_g2").alias("_group"), (-F.col("_c12")).alias("_d"))
     ).groupBy(*by, "_group").agg(F.sum("_d").alias("_d"))

@@ -60,8 +60,15 @@ def read_post_stats(spark: SparkSession, path: str) -> DataFrame:
 
 
 def final_terms(inputs: BlogInputs) -> DataFrame:
-    """Per blog, the terms of the word cloud with their counts."""
-    return terms.collocations(terms.post_words(inputs.posts()), inputs.stopwords())
+    """Per blog, the terms of the word cloud with their counts.
+
+    The word rows and the small term tables feed several branches of the collocation plan; each
+    is written once to the checkpoint folder, so the HTML is parsed once and no branch repeats.
+    """
+    return terms.collocations(
+        terms.post_words(inputs.posts()), inputs.stopwords(),
+        materialize=lambda df: df.checkpoint(eager=True),
+    )
 
 
 def run_blog_report(spark: SparkSession, inputs: BlogInputs, root: str) -> DataFrame:

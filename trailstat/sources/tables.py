@@ -7,6 +7,7 @@ as JSON (one record per line, or whole-file documents with ``multi_line``), with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailstat.schemas import TABLES
 
@@ -27,3 +28,14 @@ def read_landed_json(
     """JSON scan of landed API records for table ``name``; fields not in the schema are ignored
     and missing fields become NULL."""
     return spark.read.schema(TABLES[name]).option("multiLine", multi_line).json(path)
+
+
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """The plain-text corpus: one post per line, in column ``value``."""
+    return spark.read.text(path)
+
+
+def read_stopword_file(spark: SparkSession, path: str) -> DataFrame:
+    """A stopword file as a ``stopword_lists`` row: the whole text of each file, named after it."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_name").alias("list_name"), F.col("value").alias("content"))

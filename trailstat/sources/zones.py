@@ -8,8 +8,9 @@ rows (dynamic partition overwrite), so reruns over a subset of keys leave the ot
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailstat.schemas import GPX_POINTS
+from trailstat.schemas import GPX_POINTS, GPX_TRKPT
 
 
 def zone_path(root: str, zone: str, table: str) -> str:
@@ -63,9 +64,6 @@ def read_gpx_files(spark: SparkSession, folder: str, glob: str = "*.gpx") -> Dat
     One row per ``<trkpt>`` (segments are flattened, so ``trkseg`` is NULL); ``file_name`` is the
     decoded file name. Spark's file listing skips names that start with ``_`` or ``.``.
     """
-    from trailstat.schemas import GPX_TRKPT
-    from pyspark.sql import functions as F
-
     rows = (
         spark.read.format("xml")
         .option("rowTag", "trkpt")
