@@ -274,12 +274,17 @@ def activity_summary_lines(spark: SparkSession, tables: str) -> DataFrame:
     return ops.summary_lines(ride_summaries(RideInputs.read(spark, tables)))
 
 
+def label_with_summaries(efforts: DataFrame, summary_texts: DataFrame) -> DataFrame:
+    """Efforts with the activity date read from their activity's seven-line summary (stored
+    summaries from ``spark.read.text(path, wholetext=True)``, or ``summary_text`` rows)."""
+    return efforts.join(ops.summary_dates(summary_texts), "activity_id")
+
+
 def _labelled(spark: SparkSession, tables: str) -> DataFrame:
+    # The summary text of each ride is built as the extraction stores it and its date line is
+    # read by the same rule as the stored files, without a round trip through one file per ride.
     i = RideInputs.read(spark, tables)
-    path = work_dir(spark, "label_efforts", fresh=True) + "/summaries"
-    write_summaries(ride_summaries(i), path)
-    dates = read_summary_dates(spark, path)
-    return ride_efforts(i).join(dates, "activity_id")
+    return label_with_summaries(ride_efforts(i), ops.summary_text(ride_summaries(i)))
 
 
 @job
