@@ -152,7 +152,7 @@ def test_chunks_and_blocks_do_not_change_results(spark):
     """Small chunks and blocks split every track; the tables must not change."""
     pts = jobs._points(spark, tables_dir("sf0.001"))
     base = ops.point_profile(pts)
-    split = ops.point_profile(pts, chunk_seconds=7)
+    split = ops.point_profile(pts, chunk_seconds=7, group_chunks=3)
     cols = ["_ref", "tot_s", "dist_m", "tot_m", "max_tot_s", "max_tot_m"]
     assert rows_of(base.select(*cols)) == rows_of(split.select(*cols))
     w1 = rows_of(ops.window_table(base))

@@ -35,6 +35,9 @@ POINT_COLUMNS = ["_ref", "tot_s", "_lat", "_lon", "ele", "time", "extensions"]
 # a few thousand points; every point of one timestamp falls into the same chunk.
 CHUNK_SECONDS = 3600
 
+# Consecutive chunks per group when chunk offsets are summed (two-level prefix sums).
+GROUP_CHUNKS = 1024
+
 # Consecutive windows per block in the window-class stage.
 BLOCK_WINDOWS = 100_000
 
@@ -139,34 +142,69 @@ def _local_profile(
     )
 
 
-def _chunk_offsets(local: DataFrame, method: str) -> DataFrame:
-    """One row per chunk: point offset, distance offset and the step into its first point."""
+def _entry(prev_last: Column, first: Column, method: str) -> Column:
+    return distance_m(prev_last["_lat"], prev_last["_lon"], first["_lat"], first["_lon"], method)
+
+
+def _chunk_offsets(local: DataFrame, method: str, group_chunks: int) -> DataFrame:
+    """One row per chunk: its point offset, its distance offset, the step into its first point
+    and the track's totals.
+
+    Prefix sums run on two levels so that no window holds all chunks of a long track: over the
+    chunks of a group of ``group_chunks`` consecutive chunks, then over the groups of a track.
+    """
     per_chunk = local.groupBy("_ref", "_chunk").agg(
         F.count(F.lit(1)).alias("_n"),
         F.coalesce(F.sum("_step"), F.lit(0).cast(SUM_DEC)).alias("_inner"),
         F.min_by(F.struct("_lat", "_lon"), "_rk").alias("_first"),
         F.max_by(F.struct("_lat", "_lon"), "_rk").alias("_last"),
+    ).withColumn("_group", F.expr(f"_chunk div {int(group_chunks)}"))
+    wg = Window.partitionBy("_ref", "_group").orderBy("_chunk")
+    before_g = wg.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (
+        per_chunk.withColumn("_entry_in", _entry(F.lag("_last").over(wg), F.col("_first"), method))
+        .withColumn("_t_in", F.col("_inner") + F.coalesce(F.col("_entry_in"), F.lit(0).cast(DEC)))
+        .withColumn("_pre_in", F.coalesce(F.sum("_t_in").over(before_g), F.lit(0).cast(SUM_DEC)))
+        .withColumn("_n_in", F.coalesce(F.sum("_n").over(before_g), F.lit(0)))
+        .withColumn("_is_first", F.row_number().over(wg) == 1)
     )
-    wc = Window.partitionBy("_ref").orderBy("_chunk")
-    before = wc.rowsBetween(Window.unboundedPreceding, -1)
-    entry = distance_m(
-        F.lag("_last._lat").over(wc),
-        F.lag("_last._lon").over(wc),
-        F.col("_first._lat"),
-        F.col("_first._lon"),
-        method,
+    groups = chunks.groupBy("_ref", "_group").agg(
+        F.sum("_n").alias("_gn"),
+        F.sum("_t_in").alias("_gt"),
+        F.min_by("_first", "_chunk").alias("_gfirst"),
+        F.max_by("_last", "_chunk").alias("_glast"),
     )
-    with_entry = per_chunk.withColumn("_entry", entry).withColumn(
-        "_total", F.col("_inner") + F.coalesce(F.col("_entry"), F.lit(0).cast(DEC))
+    wt = Window.partitionBy("_ref").orderBy("_group")
+    before_t = wt.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_ref")
+    groups = (
+        groups.withColumn("_gentry", _entry(F.lag("_glast").over(wt), F.col("_gfirst"), method))
+        .withColumn("_gtotal", F.col("_gt") + F.coalesce(F.col("_gentry"), F.lit(0).cast(DEC)))
+        .select(
+            "_ref",
+            "_group",
+            "_gentry",
+            F.coalesce(F.sum("_gn").over(before_t), F.lit(0)).alias("_gpoint_off"),
+            F.coalesce(F.sum("_gtotal").over(before_t), F.lit(0).cast(SUM_DEC)).alias("_gdist_off"),
+            F.sum("_gn").over(whole).alias("_track_points"),
+            F.sum("_gtotal").over(whole).alias("_track_m"),
+        )
     )
-    return with_entry.select(
+    joined = chunks.join(groups, ["_ref", "_group"])
+    first = F.col("_is_first")
+    return joined.select(
         "_ref",
         "_chunk",
-        "_entry",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_point_off"),
-        F.coalesce(F.sum("_total").over(before), F.lit(0).cast(SUM_DEC)).alias("_dist_off"),
-        F.sum("_n").over(Window.partitionBy("_ref")).alias("_track_points"),
-        F.sum("_total").over(Window.partitionBy("_ref")).alias("_track_m"),
+        F.when(first, F.col("_gentry")).otherwise(F.col("_entry_in")).alias("_entry"),
+        (F.col("_gpoint_off") + F.col("_n_in")).alias("_point_off"),
+        (
+            F.col("_gdist_off")
+            + F.when(first, F.lit(0).cast(SUM_DEC)).otherwise(
+                F.coalesce(F.col("_gentry"), F.lit(0).cast(DEC)) + F.col("_pre_in")
+            )
+        ).alias("_dist_off"),
+        "_track_points",
+        "_track_m",
     )
 
 
@@ -175,6 +213,7 @@ def point_profile(
     method: str = "legacy",
     chunk_seconds: int = CHUNK_SECONDS,
     numbered: bool = False,
+    group_chunks: int = GROUP_CHUNKS,
 ) -> DataFrame:
     """Every kept, deduplicated point with its number and distances.
 
@@ -187,7 +226,7 @@ def point_profile(
     apply, or with ``numbered=True`` rows of the raw zone, whose ``tot_s`` is kept.
     """
     local = _local_profile(points, chunk_seconds, method, numbered)
-    offsets = _chunk_offsets(local, method)
+    offsets = _chunk_offsets(local, method, group_chunks)
     joined = local.join(offsets, ["_ref", "_chunk"])
     first = F.col("_rk") == 1
     step = F.when(first, F.coalesce(F.col("_entry"), F.lit(0).cast(DEC))).otherwise(
