@@ -10,6 +10,10 @@ from trailstat.operators.ordering import dense_positions
 from trailstat.operators.versions import latest_version
 
 
+# Characters of the post id that split a post-number piece when positions are numbered.
+POST_ID_PREFIX = 14
+
+
 def listing_items(listings: DataFrame) -> DataFrame:
     """One row per post id: its entry from the most recently fetched listing page."""
     items = listings.select(
@@ -52,10 +56,12 @@ def post_stats(posts: DataFrame) -> DataFrame:
 
 def post_lengths(stats: DataFrame) -> DataFrame:
     """Word counts per blog in post-number order (as text, NULL first), then post id."""
+    # Pieces: one post number, split further by a prefix of the post id (ids sort as text), so
+    # many posts sharing a number, or having none, still spread over several tasks.
     ranked = dense_positions(
         stats,
         ["blog_id"],
-        chunk=[F.col("num")],
+        chunk=[F.col("num"), F.substring("post_id", 1, POST_ID_PREFIX)],
         order=[F.col("num").asc_nulls_first(), F.col("post_id").asc_nulls_first()],
     )
     return ranked.select("blog_id", "position", "post_id", "num", "wc")
