@@ -305,3 +305,31 @@ def test_power_report_writes_every_table(spark):
     assert {"power_distribution", "polynomial_curve", "logistic_curve", "power_outliers"} <= names
     for r in index:
         spark.read.parquet(r["path"]).limit(1).collect()
+
+
+def test_athlete_polynomials_match_numpy(spark):
+    rows = pjobs.with_athlete(spark, tables_dir(), pjobs.analysis_of(spark, tables_dir())).filter(
+        F.col("avg_power").isNotNull()).select("athlete_id", "category", "avg_grade", "avg_power").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1]), []).append((r[2], r[3]))
+    fits = pjobs.athlete_polynomial_fit(spark, tables_dir()).collect()
+    assert len(fits) == 3 * len(groups)
+    for f in fits:
+        pts = groups[(f["athlete_id"], f["category"])]
+        xs = np.array([p[0] for p in pts])
+        ys = np.array([p[1] for p in pts])
+        assert f["n"] == len(xs)
+        if len(set(xs)) < f["degree"] + 1:
+            assert f["coefs"] is None
+            continue
+        grid = np.linspace(xs.min(), xs.max(), 20)
+        want = np.polynomial.polynomial.polyval(grid, np.polynomial.polynomial.polyfit(xs, ys, f["degree"]))
+        got = np.polynomial.polynomial.polyval(grid, f["coefs"])
+        assert np.allclose(got, want, rtol=1e-6, atol=1e-5)
+
+
+def test_newest_activities_are_limited_before_the_shuffle(spark):
+    df = rjobs.latest_activities(spark, tables_dir())
+    df.collect()
+    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
