@@ -8,14 +8,20 @@ on those per-group summaries (one small row or one small frame per group) in pan
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-group solvers below run in Python workers. Shipping this module's functions by value
+# means executors need only numpy and pandas, not this package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_POWER_SUMS = 7  # sums of t^0 .. t^6 serve polynomials up to degree 3
 
 
