@@ -333,3 +333,8 @@ def test_newest_activities_are_limited_before_the_shuffle(spark):
     df = rjobs.latest_activities(spark, tables_dir())
     df.collect()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_trend_band_reruns_are_equal(spark):
+    first = rows_of(rjobs.trend_band(spark, tables_dir("sf0.001")))
+    assert first and first == rows_of(rjobs.trend_band(spark, tables_dir("sf0.001")))
