@@ -43,9 +43,10 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
     )
 
 
-def _keys_of(batch: DataFrame, column: str) -> list:
-    # The distinct keys of one micro-batch: bounded by the batch size.
-    return [r[0] for r in batch.select(column).distinct().collect()]
+def _touched(batch: DataFrame, column: str) -> DataFrame:
+    # The distinct keys of one micro-batch, a table bounded by the batch size; a semi join on a
+    # partition column lets Spark prune the landed store to the touched partitions.
+    return F.broadcast(batch.select(column).distinct())
 
 
 # --------------------------------------------------------------------------------------------
@@ -56,16 +57,17 @@ def track_batch(spark: SparkSession, batch: DataFrame, root: str, report: bool)
     """Land one batch of GPX points and renumber the tracks it touches; with ``report`` also
     recompute their interval reports."""
     landed_path = f"{root}/landed"
-    batch.write.mode("append").partitionBy("file_name").parquet(landed_path)
-    touched = _keys_of(batch, "file_name")
-    if not touched:
+    if batch.isEmpty():
         return
-    landed = spark.read.schema(GPX_POINTS).parquet(landed_path).filter(F.col("file_name").isin(touched))
+    batch.write.mode("append").partitionBy("file_name").parquet(landed_path)
+    touched = _touched(batch, "file_name")
+    landed = spark.read.schema(GPX_POINTS).parquet(landed_path).join(touched, "file_name", "left_semi")
     raw = track_ops.index_points(landed)
     write_by_key(raw.repartition("_ref"), f"{root}/raw", "_ref")
     if report:
+        refs = touched.withColumnRenamed("file_name", "_ref")
         profile = track_ops.point_profile(spark.read.schema(RAW_SCHEMA).parquet(f"{root}/raw")
-                                          .filter(F.col("_ref").isin(touched)), numbered=True)
+                                          .join(refs, "_ref", "left_semi"), numbered=True)
         rows = track_ops.interval_report(track_ops.window_table(profile))
         write_by_key(rows.repartition("_ref"), f"{root}/report", "_ref")
 
@@ -119,15 +121,15 @@ STATS_SCHEMA = "blog_id bigint, post_id string, num string, date timestamp, wc i
 def blog_batch(spark: SparkSession, batch: DataFrame, items: DataFrame, root: str) -> None:
     """Land one batch of post bodies under their blog and recompute the touched blogs' stats."""
     keyed = batch.join(items.select("selfLink", "blog_id").distinct(), "selfLink")
-    keyed.write.mode("append").partitionBy("blog_id").parquet(f"{root}/bodies")
-    touched = _keys_of(keyed, "blog_id")
-    if not touched:
+    if keyed.isEmpty():
         return
+    keyed.write.mode("append").partitionBy("blog_id").parquet(f"{root}/bodies")
+    touched = _touched(keyed, "blog_id")
     bodies = spark.read.schema(
         "selfLink string, fetched_at timestamp, content string, blog_id bigint"
-    ).parquet(f"{root}/bodies").filter(F.col("blog_id").isin(touched)).drop("blog_id")
+    ).parquet(f"{root}/bodies").join(touched, "blog_id", "left_semi").drop("blog_id")
     current = latest_version(bodies, "selfLink")
-    posts = post_ops.attach_bodies(items.filter(F.col("blog_id").isin(touched)), current)
+    posts = post_ops.attach_bodies(items.join(touched, "blog_id", "left_semi"), current)
     write_by_key(post_ops.post_stats(posts).repartition("blog_id"), f"{root}/stats", "blog_id")
 
 
