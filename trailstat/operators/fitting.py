@@ -142,24 +142,43 @@ def trend_band(
         ((F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).alias("_bs"),
         ((F.col("sy") * F.col("sxx") - F.col("sx") * F.col("sxy")) / den).alias("_bi"),
     )
-    grid = eligible.select(
-        *by, "slope", "intercept", F.posexplode(linear_grid(F.col("lo"), F.col("hi"), num)).alias("i", "x")
-    )
-    alpha = (100.0 - ci) / 200.0
-    curves = grid.join(lines, by).select(*by, "i", (F.col("_bi") + F.col("_bs") * F.col("x")).alias("_v"))
-    band = curves.groupBy(*by, "i").agg(
-        F.percentile("_v", F.array(F.lit(alpha), F.lit(1.0 - alpha))).alias("_p")
+    # Each group's replicate lines (at most n_boot rows) become its band on the grid in one
+    # vectorised step; the grid and the original line come with every line row.
+    per_group = lines.join(eligible.select(*by, "lo", "hi", "slope", "intercept"), by)
+    key_fields = [f for f in per_group.schema.fields if f.name in by]
+    schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("i", T.IntegerType()),
+            T.StructField("x", T.DoubleType()),
+            T.StructField("fit", T.DoubleType()),
+            T.StructField("lower", T.DoubleType()),
+            T.StructField("upper", T.DoubleType()),
+        ]
     )
-    return grid.join(band, [*by, "i"]).select(
-        *by,
-        F.col("i").cast("int").alias("i"),
-        "x",
-        (F.col("intercept") + F.col("slope") * F.col("x")).alias("fit"),
-        F.col("_p")[0].alias("lower"),
-        F.col("_p")[1].alias("upper"),
+    q = (100.0 - ci) / 2.0
+    return per_group.groupBy(*by).applyInPandas(
+        lambda key, frame: _band_of_group(key, frame, by, num, q), schema
     )
 
 
+def _band_of_group(key: tuple, frame: pd.DataFrame, by: list[str], num: int, q: float) -> pd.DataFrame:
+    """Percentiles of one group's replicate lines at each grid point (linear interpolation)."""
+    first = frame.iloc[0]
+    lo, hi = float(first["lo"]), float(first["hi"])
+    i = np.arange(num)
+    xs = lo + i * (hi - lo) / (num - 1) if num > 1 else np.array([lo])
+    values = frame["_bi"].to_numpy()[:, None] + frame["_bs"].to_numpy()[:, None] * xs[None, :]
+    lower, upper = np.percentile(values, [q, 100.0 - q], axis=0)
+    out = pd.DataFrame({name: [value] * len(xs) for name, value in zip(by, key)})
+    out["i"] = i.astype("int32")
+    out["x"] = xs
+    out["fit"] = float(first["intercept"]) + float(first["slope"]) * xs
+    out["lower"] = lower
+    out["upper"] = upper
+    return out[[*by, "i", "x", "fit", "lower", "upper"]]
+
+
 # --------------------------------------------------------------------------------------------
 # Polynomials
 # --------------------------------------------------------------------------------------------
