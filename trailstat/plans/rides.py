@@ -310,8 +310,11 @@ def trend_band(spark: SparkSession, tables: str) -> DataFrame:
 
 @job
 def ride_effort_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """All landed versions applied to a stored effort table that is replaced per activity."""
     i = RideInputs.read(spark, tables)
-    return ops.upsert_efforts(i.activities, i.details, i.segments).select(*ops.EFFORT_COLUMNS)
+    store = work_dir(spark, "ride_effort_upsert", fresh=True) + "/efforts"
+    apply_versions(spark, i.activities, i.details, i.segments, store)
+    return read_stored_efforts(spark, store)
 
 
 @job

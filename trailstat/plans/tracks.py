@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailstat.operators import tracks as ops
@@ -158,7 +159,11 @@ def track_point_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 @job
 def track_ingest_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.ingest_rejects(_points(spark, tables))
+    """Rejected rows are stored apart from the raw zone, then counted per file and reason."""
+    path = TrackZones(work_dir(spark, "track_ingest_rejects", fresh=True)).rejects
+    write_zone(ops.rejected_points(_points(spark, tables)), path)
+    rejected = spark.read.parquet(path)
+    return rejected.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 @job
