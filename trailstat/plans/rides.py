@@ -289,7 +289,12 @@ def _labelled(spark: SparkSession, tables: str) -> DataFrame:
 
 @job
 def label_efforts(spark: SparkSession, tables: str) -> DataFrame:
-    return _labelled(spark, tables).select(
+    """Efforts labelled from the stored summaries, written and read back as text files."""
+    i = RideInputs.read(spark, tables)
+    path = work_dir(spark, "label_efforts", fresh=True) + "/summaries"
+    write_summaries(ride_summaries(i), path)
+    stored = spark.read.text(path, wholetext=True)
+    return label_with_summaries(ride_efforts(i), stored).select(
         "activity_id", "effort_id", "activity_date", "avg_grade", "avg_power"
     )
 

@@ -33,6 +33,15 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+TRUSTED_SCHEMA = T.StructType(
+    [
+        T.StructField("_ref", T.StringType()),
+        T.StructField("tot_s", T.IntegerType()),
+        T.StructField("dist_m", T.DoubleType()),
+        T.StructField("tot_m", T.DoubleType()),
+    ]
+)
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("_ref", T.StringType()),
@@ -193,7 +202,10 @@ def track_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 @job
 def track_rolling_windows(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.rolling_windows(ops.window_table(_profile(spark, tables)))
+    """Every third point with its window distance, written as the trusted zone."""
+    path = TrackZones(work_dir(spark, "track_rolling_windows", fresh=True)).trusted
+    write_zone(ops.rolling_windows(ops.window_table(_profile(spark, tables))), path)
+    return spark.read.schema(TRUSTED_SCHEMA).parquet(path)
 
 
 @job
