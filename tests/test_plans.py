@@ -4,6 +4,7 @@ numbering stage, and filters pushed into the Parquet scan."""
 from __future__ import annotations
 
 from conftest import tables_dir
+from trailstat.operators import tracks as ops
 from trailstat.plans import tracks as jobs
 
 
@@ -25,6 +26,6 @@ def test_scan_reads_only_needed_columns(spark):
     df = jobs.track_point_counts(spark, tables_dir("sf0.001"))
     plan = _executed_plan(df)
     assert "EvalPython" not in plan
-    counts = jobs.track_ingest_rejects(spark, tables_dir("sf0.001"))
+    counts = ops.ingest_rejects(jobs._points(spark, tables_dir("sf0.001")))
     plan = _executed_plan(counts)
     assert "ReadSchema: struct<file_name:string,time:timestamp>" in plan
