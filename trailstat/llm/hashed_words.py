@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+STEM_BYTES = 5
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -30,6 +31,7 @@ class Words(NamedTuple):
     first: int  # position of the first document in the array
     hashes: np.ndarray
     bounds: np.ndarray
+    stems: np.ndarray  # hashes of the first STEM_BYTES bytes of each word
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -92,7 +94,8 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Itera
         sums = np.zeros(len(chunk) + 1, dtype=np.uint64)
         np.cumsum(codes * up[:len(chunk)], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * down[starts])
-        yield Words(start, hashes, np.searchsorted(starts, local))
+        stems = mix((sums[np.minimum(ends, starts + STEM_BYTES)] - sums[starts]) * down[starts])
+        yield Words(start, hashes, np.searchsorted(starts, local), stems)
 
 
 def shingle_hashes(words: Words, size: int = 5) -> Iterator[tuple[int, np.ndarray]]:

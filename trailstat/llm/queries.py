@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailstat.llm import exact_copies, mixture, near_copies, packing, shards
+from trailstat.llm import exact_copies, mixture, near_copies, near_vectors, packing, shards, toxicity
+from trailstat.llm.labelled import fold, label_sample
 from trailstat.session import job
 from trailstat.sources.tables import table_path
 
 SHARDS = 24
+TOXIC_FROM = 0.3
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -67,3 +69,26 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
         F.col("id").alias("doc_id"), "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
         "sequence_id", "offset",
     )
+
+
+@job
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity; labels of the held-out fold are not learnt from."""
+    docs, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
+    held_out = fold(F.col("doc_id")) == 2
+    score = toxicity.toxicity_scorer(
+        docs, label_sample(labels.filter(~held_out), F.col("toxic"), toxicity.LABELLED_ROWS)
+    )
+    return docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_FROM).cast("int")
+    )
+
+
+@job
+def near_vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector with its number of near copies (cosine 0.95 or more) and its group."""
+    found = near_vectors.near_vectors(read(spark, tables, "embeddings"), threshold=0.95)
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
