@@ -19,10 +19,11 @@ STEM_BYTES = 5
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+AS_IS = np.arange(256, dtype=np.uint8)
+LOWER = AS_IS.copy()
+LOWER[65:91] += 32
 
 
 class Words(NamedTuple):
@@ -31,7 +32,18 @@ class Words(NamedTuple):
     first: int  # position of the first document in the array
     hashes: np.ndarray
     bounds: np.ndarray
-    stems: np.ndarray  # hashes of the first STEM_BYTES bytes of each word
+    starts: np.ndarray  # bytes of each word within the slice
+    ends: np.ndarray
+    offsets: np.ndarray  # bytes of each document within the slice
+    sums: np.ndarray
+
+    def part(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of any byte ranges; equal bytes give equal hashes."""
+        return mix((self.sums[ends] - self.sums[starts]) * _powers(int(self.offsets[-1]))[1][starts])
+
+    def stems(self) -> np.ndarray:
+        """Hashes of the first STEM_BYTES bytes of each word."""
+        return self.part(self.starts, np.minimum(self.ends, self.starts + STEM_BYTES))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -65,8 +77,13 @@ def _slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[Words]:
-    """Hashes of the words of every text, slice by slice; a null text has no words."""
+def word_hashes(
+    texts: pa.Array | pa.ChunkedArray, table: np.ndarray = LOWER, between: np.ndarray = SPACE
+) -> Iterator[Words]:
+    """Hashes of the words of every text, slice by slice; a null text has no words.
+
+    ``table`` maps each byte before hashing, ``between`` tells which bytes separate words.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -79,7 +96,7 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Itera
         chunk = raw[offsets[start]:offsets[end]]
         local = offsets[start:end + 1] - offsets[start]
         inside = np.zeros(len(chunk) + 2, dtype=bool)
-        inside[1:-1] = ~_SPACE[chunk]
+        inside[1:-1] = ~between[chunk]
         begins = inside[1:-1] & ~inside[:-2]
         edge = local[1:-1]
         edge = edge[edge < len(chunk)]
@@ -90,12 +107,11 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Itera
         after_end[last] = inside[1:-1][last]
         ends = np.flatnonzero(after_end) + 1
         up, down = _powers(len(chunk))
-        codes = (_LOWER[chunk] if lower else chunk).astype(np.uint64) + np.uint64(1)
+        codes = table[chunk].astype(np.uint64) + np.uint64(1)
         sums = np.zeros(len(chunk) + 1, dtype=np.uint64)
         np.cumsum(codes * up[:len(chunk)], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * down[starts])
-        stems = mix((sums[np.minimum(ends, starts + STEM_BYTES)] - sums[starts]) * down[starts])
-        yield Words(start, hashes, np.searchsorted(starts, local), stems)
+        yield Words(start, hashes, np.searchsorted(starts, local), starts, ends, local, sums)
 
 
 def shingle_hashes(words: Words, size: int = 5) -> Iterator[tuple[int, np.ndarray]]:

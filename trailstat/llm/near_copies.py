@@ -50,7 +50,7 @@ def sketch(docs: DataFrame, words: int = 5) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for part in word_hashes(batch.column(1), lower=True):
+            for part in word_hashes(batch.column(1)):
                 sets = [s for _, s in shingle_hashes(part, words)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -70,7 +70,7 @@ def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
     """id and the whole set of shingle hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in word_hashes(batch.column(1), lower=True):
+            for part in word_hashes(batch.column(1)):
                 sets = [s for _, s in shingle_hashes(part, words)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(sets)), _lists(sets)], names=["id", "shingles"])
 
@@ -150,3 +150,13 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str
     return sketches.drop("sketch").join(joined.drop("id"), same_set, "left").select(
         "id", "n_shingles", F.when(F.col("id").isNull(), None).otherwise(F.coalesce("component", "id")).alias("component")
     )
+
+
+def drop_near_copies(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of every group, the one with the smallest identifier.
+
+    Documents without words or identifier all stay; so do rows that repeat an identifier that stays.
+    """
+    found = near_copies(docs, percent, words, id_col, text_col)
+    dropped = stored(found.filter("id <> component").select(F.col("id").alias("_dropped")).distinct(), "near_copies_dropped")
+    return docs.join(small(dropped), F.col(id_col) == F.col("_dropped"), "left_anti")

@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailstat.llm import exact_copies, mixture, near_copies, near_vectors, packing, shards, toxicity
+from trailstat.llm import (
+    exact_copies,
+    licences,
+    main_text,
+    mixture,
+    near_copies,
+    near_vectors,
+    packing,
+    quality,
+    shards,
+    toxicity,
+)
 from trailstat.llm.labelled import fold, label_sample
 from trailstat.session import job
 from trailstat.sources.tables import table_path
@@ -92,3 +103,29 @@ def near_vector_groups(spark: SparkSession, tables: str) -> DataFrame:
         F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+@job
+def licence_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Every licence text found in a document, with its coverage and span."""
+    return licences.find_licences(read(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
+
+
+@job
+def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract_main_text(read(spark, tables, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+@job
+def quality_grades(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's expected grade, and whether it is more likely than not above the lowest.
+
+    Rated texts have grade 0 if their quality is low, 1 if they are well written but toxic, else 2.
+    """
+    labels = read(spark, tables, "labels")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    ratings = label_sample(labels, grade, quality.RATED_ROWS)
+    graded = quality.grade_documents(read(spark, tables, "documents").select("doc_id", "text"), ratings)
+    return graded.select("doc_id", "expected_grade", "tail", (F.col("tail") >= 0.5).alias("kept"))

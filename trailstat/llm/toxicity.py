@@ -33,7 +33,7 @@ LABELLED_ROWS = 20_000
 
 def _cells(words) -> tuple[np.ndarray, np.ndarray]:
     mask = np.uint64(CELLS - 1)
-    return (words.hashes & mask).astype(np.int64), (words.stems & mask).astype(np.int64) + CELLS
+    return (words.hashes & mask).astype(np.int64), (words.stems() & mask).astype(np.int64) + CELLS
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
         seen = np.zeros(2 * CELLS * CONTEXTS, dtype=bool)
         for batch in batches:
             labels = batch.column(1).fill_null(-1).to_numpy(zero_copy_only=False)
-            for words in word_hashes(batch.column(0), lower=True):
+            for words in word_hashes(batch.column(0)):
                 if not len(words.hashes):
                     continue
                 before = np.roll(words.hashes, 1) >> np.uint64(58)
@@ -104,7 +104,7 @@ class Model:
         Texts that the model has counted pass their labels, and are compared with the others only.
         """
         result = np.zeros((len(texts), 3))
-        for words in word_hashes(texts, lower=True):
+        for words in word_hashes(texts):
             word, stem = _cells(words)
             length = np.diff(words.bounds)
             own = [[0, 0], [0, 0]]
