@@ -7,7 +7,7 @@ is aligned with the template within a band around that diagonal, so that missing
 words are allowed for, and the match is reported if it covers enough of the template.
 
 Words are letters and digits; case and punctuation are ignored. Of matches that overlap, the one with
-the highest coverage is reported. Null and empty texts match nothing, a
+the most matched words is reported. Null and empty texts match nothing, a
 template that occurs twice gives two rows, and repeated rows are reported each.
 """
 
@@ -100,7 +100,7 @@ class Index:
 def without_overlaps(matches: list[tuple]) -> list[tuple]:
     """Of matches (matched words, coverage, template, document, from, up to) that overlap, the best."""
     kept: list[tuple] = []
-    for match in sorted(matches, key=lambda m: (-m[1], -m[0], m[2])):
+    for match in sorted(matches, key=lambda m: (-m[0], -m[1], m[2])):
         if all(match[5] <= other[4] or other[5] <= match[4] for other in kept):
             kept.append(match)
     return sorted(kept, key=lambda m: m[4])
