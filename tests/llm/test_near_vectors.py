@@ -53,7 +53,7 @@ def test_far_subtrees_are_left_out():
     centres = np.eye(8)
     held = np.concatenate([c + rng.normal(size=(100, 8)) * 0.01 for c in centres])
     held /= np.linalg.norm(held, axis=1, keepdims=True)
-    nodes, _ = operator.fit_tree(held, 100)
+    nodes = operator.fit_tree(held, 100)
     leaf, radius = operator.descend(nodes, held)
     pairs = operator.close_leaves(nodes, {k: r for k, r in enumerate(radius) if r >= 0}, 0.3)
     assert len(set(leaf)) >= 8

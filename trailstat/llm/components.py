@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     members = edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return members.unionByName(roots)
+
+
+class LocalGroups:
+    """Groups of linked rows within one task; each row reports one relative instead of all links."""
+
+    def __init__(self, ids: np.ndarray):
+        self.ids = ids
+        self.parent = np.arange(len(ids))
+
+    def root(self, row: int) -> int:
+        while self.parent[row] != row:
+            self.parent[row] = self.parent[self.parent[row]]
+            row = self.parent[row]
+        return row
+
+    def link(self, row: int, others: np.ndarray) -> None:
+        roots = {self.root(row), *(self.root(other) for other in np.unique(self.parent[others]))}
+        least = min(roots, key=lambda r: self.ids[r])
+        for r in roots:
+            self.parent[r] = least
+
+    def least(self, rows: np.ndarray) -> np.ndarray:
+        """The smallest identifier in the group of each row."""
+        return self.ids[[self.root(row) for row in rows]] if len(rows) else self.ids[:0]

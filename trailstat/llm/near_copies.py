@@ -9,12 +9,12 @@ reaches the threshold.
 2. The sketch is the ``SKETCH`` smallest hashes of the set. Linked documents share most of their
    sketches, so they meet in the inverted list of at least one of the rarest values of either; lists of
    passages that many documents contain are hardly ever needed.
-3. Pairs from the lists are filtered by the similarity that the sketch of their union estimates,
-   then confirmed on the full sets.
-4. Each list first links its members to its smallest one. Members that are already in one
-   component need no further comparison; what lies outside a list's main component is then compared
-   with the whole list. So a group of many near copies costs a few comparisons a document, and no link
-   between components is missed.
+3. Each list goes to its most central member, the one whose values most others share. Near copies
+   of one text so meet in one or a few groups, however many lists they share.
+4. Within a group, blocks of bounded size are compared: overlaps of the sketches estimate which
+   documents can be linked, and products of the full sets' incidence matrices give their exact similarity. A
+   block reports one relative per document, never the pairs, so a group of thousands of near copies
+   adds a row per document and no link is missed.
 
 Null identifiers and repeated rows form classes like others. An empty table gives an empty result.
 """
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailstat.llm.components import connected_components
+from trailstat.llm.components import LocalGroups, connected_components
 from trailstat.llm.hashed_words import mix, shingle_hashes, word_hashes
 from trailstat.llm.tables import small, stored
 
@@ -36,8 +36,9 @@ SKETCH = 64
 # Least share of a sketch that linked documents have in common; at similarity 0.8 a pair falls
 # below it about once in a thousand, at 0.85 about once in a million.
 COMMON = 0.62
-# The estimate from 64 values errs by 0.05 (one standard deviation).
-ESTIMATE_MARGIN = 0.22
+BLOCK_SHINGLES = 500_000
+BLOCK_ROWS = 1024
+CELLS = 1 << 22  # of an incidence matrix at a time
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -89,29 +90,68 @@ def rare_values(classes: DataFrame) -> DataFrame:
     of_class = Window.partitionBy("id")
     needed = F.col("kept") - F.ceil(F.col("kept") * COMMON) + 1 - (F.col("kept") - F.count("*").over(of_class))
     nth = F.row_number().over(of_class.orderBy("lists", "value"))
-    return found.withColumn("needed", needed).withColumn("nth", nth).filter("nth <= needed").select("value", "id", "n_shingles")
-
-
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity: estimated on sketches, then exact."""
-    first = classes.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"))
-    second = classes.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"))
-    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
-    both = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    likely = stored(
-        pairs.join(first, "a").join(second, "b").filter(both >= F.size(union) * (percent / 100 - ESTIMATE_MARGIN)).select("a", "b"),
-        "near_copies_likely",
-    )
-    set_a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-    set_b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    whole = F.size("set_a") + F.size("set_b") - F.col("common")
+    central = F.sum("lists").over(of_class)
     return (
-        likely.join(set_a, "a").join(set_b, "b").withColumn("common", common).filter(100 * F.col("common") >= percent * whole)
-        .select("a", "b")
+        found.withColumn("needed", needed).withColumn("nth", nth).withColumn("central", central).filter("nth <= needed")
+        .select("value", "id", "n_shingles", "central")
     )
 
 
+def overlaps(values: np.ndarray, ends: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the sets of ``rows`` with those of ``others``.
+
+    Set i is ``values[ends[i]:ends[i + 1]]``. Values that one set alone has are left out at once.
+    """
+    owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    width, common = int(column[-1]) + 1 if len(column) else 0, np.zeros((len(rows), len(others)), dtype=np.float32)
+    step = max(1, CELLS // (len(ends) - 1))
+    for start in range(0, width, step):
+        part = slice(*np.searchsorted(column, [start, start + step]))
+        held = np.zeros((len(ends) - 1, min(step, width - start)), dtype=np.float32)
+        held[owner[part], column[part] - start] = 1
+        common += held[rows] @ held[others].T
+    return common
+
+
+def compare_blocks(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Linked documents of a table (side, id, sketch, shingles) and their smallest relative."""
+    table = table.combine_chunks()
+    side, ids = table["side"].to_numpy(), table["id"].to_numpy()
+    rows = np.flatnonzero(side == 0)
+    others = rows if (side == 0).all() else np.flatnonzero(side == 1)
+
+    def column(name: str, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        lists = table[name].combine_chunks()
+        lists = lists if kept is None else lists.take(pa.array(kept))
+        sizes = lists.value_lengths().to_numpy()
+        return lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
+
+    values, ends = column("sketch")
+    kept = np.diff(ends)
+    likely = overlaps(values, ends, rows, others) >= COMMON * np.minimum(kept[rows][:, None], kept[others][None, :])
+    likely &= ids[rows][:, None] != ids[others][None, :]
+    rows, others = rows[likely.any(axis=1)], others[likely.any(axis=0)]
+    if not len(rows):
+        return ids[:0], ids[:0]
+    left = np.union1d(rows, others)
+    values, ends = column("shingles", left)
+    size, ids = np.diff(ends), ids[left]
+    rows, others = np.searchsorted(left, rows), np.searchsorted(left, others)
+    common = overlaps(values, ends, rows, others).astype(np.int64)
+    linked = 100 * common >= percent * (size[rows][:, None] + size[others][None, :] - common)
+    linked &= ids[rows][:, None] != ids[others][None, :]
+    groups = LocalGroups(ids)
+    for i in np.flatnonzero(linked.any(axis=1)):
+        groups.link(rows[i], others[linked[i]])
+    found = np.union1d(rows[linked.any(axis=1)], others[linked.any(axis=0)])
+    return ids[found], groups.least(found)
+
+
 def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, n_shingles and component (its smallest identifier)."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -122,30 +162,25 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str
         filled.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "near_copies_classes"
     )
     lists = stored(rare_values(classes), "near_copies_lists")
-    near_size = (F.col("n_shingles") * 100 >= F.col("n_other") * percent) & (F.col("n_other") * 100 >= F.col("n_shingles") * percent)
-
-    heads = lists.groupBy("value").agg(F.min(F.struct("id", "n_shingles")).alias("head"))
-    stars = (
-        lists.join(heads, "value").withColumn("n_other", F.col("head.n_shingles")).filter((F.col("id") > F.col("head.id")) & near_size)
-        .select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
-    )
-    wanted = stored(lists.select("id").distinct(), "near_copies_ids")
-    sets = stored(shingle_sets(texts.join(small(wanted), "id", "left_semi"), words), "near_copies_sets")
-    links = stored(confirmed(stars, classes, sets, percent), "near_copies_links")
-
-    found = connected_components(links)
-    members = lists.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    members = stored(members, "near_copies_members")
-    parts = members.groupBy("value", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    mixed = stored(members.join(main.filter("parts > 1"), "value"), "near_copies_mixed")
-    outside = mixed.filter("component <> main").select("value", "id", "n_shingles", "component")
-    others = mixed.select("value", F.col("id").alias("other"), F.col("n_shingles").alias("n_other"), F.col("component").alias("of_other"))
-    across = (
-        outside.join(others, "value").filter((F.col("component") != F.col("of_other")) & near_size)
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    heads = lists.groupBy("value").agg(F.max_by("id", F.struct("central", -F.col("id"))).alias("head"), F.count("*").alias("held"))
+    groups = stored(lists.join(heads.filter("held > 1"), "value").select("head", "id", "n_shingles").distinct(), "near_copies_groups")
+
+    wanted = stored(groups.select("id").distinct(), "near_copies_ids")
+    sets = shingle_sets(texts.join(small(wanted), "id", "left_semi"), words).dropDuplicates(["id"])
+    sets = stored(sets.join(classes.select("id", "sketch"), "id"), "near_copies_sets")
+    blocks = F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_ROWS))
+    sent = (
+        groups.join(groups.groupBy("head").agg(blocks.cast("int").alias("blocks")), "head")
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("theirs", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("id", "head", F.least("own", "theirs").alias("a"), F.greatest("own", "theirs").alias("b"),
+                (F.col("own") > F.col("theirs")).cast("int").alias("side"))
     )
-    links = links.unionByName(confirmed(across, classes, sets, percent))
+
+    def compare(table: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(("a", "b"), compare_blocks(table, percent))))
+
+    links = sent.join(sets, "id").groupBy("head", "a", "b").applyInArrow(compare, "a long, b long")
     joined = classes.drop("sketch").join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     return sketches.drop("sketch").join(joined.drop("id"), same_set, "left").select(
         "id", "n_shingles", F.when(F.col("id").isNull(), None).otherwise(F.coalesce("component", "id")).alias("component")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailstat.llm.components import connected_components
+from trailstat.llm.components import LocalGroups, connected_components
 from trailstat.llm.tables import stored
 
 SAMPLE_ROWS = 4096
@@ -41,8 +41,8 @@ class Node:
     children: list["Node"] = field(default_factory=list)
 
 
-def fit_tree(sample: np.ndarray, leaf_rows: float) -> tuple[list[Node], list[tuple[int, int]]]:
-    """Nodes of a cover tree (the first is the root) and (parent, child) numbers.
+def fit_tree(sample: np.ndarray, leaf_rows: float) -> list[Node]:
+    """Nodes of a cover tree, the root first.
 
     A node is split while it holds more than ``leaf_rows`` vectors of the sample. Its children are
     centres more than half its radius apart; every vector goes to the nearest child.
@@ -70,7 +70,7 @@ def fit_tree(sample: np.ndarray, leaf_rows: float) -> tuple[list[Node], list[tup
             nodes.append(child)
             node.children.append(child)
             todo.append((child, held[owner == k], radius / 2))
-    return nodes, [(n.number, c.number) for n in nodes for c in n.children]
+    return nodes
 
 
 def descend(nodes: list[Node], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,13 +122,7 @@ def compare_blocks(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.nd
     first = np.flatnonzero(side == 0)
     second = first if one else np.flatnonzero(side == 1)
     links = np.zeros(len(ids), dtype=np.int64)
-    group = np.arange(len(ids))
-
-    def root(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
+    groups = LocalGroups(ids)
 
     for start in range(0, len(first), TILE_ROWS):
         rows = first[start:start + TILE_ROWS]
@@ -139,13 +133,9 @@ def compare_blocks(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.nd
         if not one:
             links[second] += hits.sum(axis=0)
         for i in np.flatnonzero(hits.any(axis=1)):
-            joined = np.unique(group[second[hits[i]]])
-            roots = {root(rows[i]), *(root(j) for j in joined)}
-            least = min(roots, key=lambda r: ids[r])
-            for r in roots:
-                group[r] = least
+            groups.link(rows[i], second[hits[i]])
     linked = np.flatnonzero(links)
-    return ids[linked], links[linked], ids[[root(i) for i in linked]] if len(linked) else ids[:0]
+    return ids[linked], links[linked], groups.least(linked)
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -166,7 +156,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
     width = sample["width"][0].as_py()
     centres = _matrix(sample.filter(pa.compute.equal(sample["width"], width))["unit"].combine_chunks())
     count = units.count()
-    nodes, _ = fit_tree(centres, max(BLOCK_ROWS * len(centres) / count, len(centres) / MAX_LEAVES))
+    nodes = fit_tree(centres, max(BLOCK_ROWS * len(centres) / count, len(centres) / MAX_LEAVES))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
