@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from trailstat.llm.tables import small, stored
 from trailstat.session import work_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The state lives on disk, and its stores are closed as soon as their part of a batch is saved.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normal_text(text: Column) -> Column:
@@ -46,8 +49,9 @@ def _first_rows(spark: SparkSession, landing: str, base: str) -> DataFrame:
         batch.write.mode("overwrite").parquet(f"{base}/groups/{number}")
         written.append(f"{base}/groups/{number}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (
             groups.writeStream.outputMode("complete")
@@ -58,7 +62,8 @@ def _first_rows(spark: SparkSession, landing: str, base: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
     return spark.read.parquet(written[-1])
 
 
@@ -79,7 +84,7 @@ def find_copies(
     firsts = _first_rows(spark, landing, base)
 
     repeated = firsts.filter("group_size > 1").select("digest", "keep")
-    hits = texts.join(small(repeated), "digest")
+    hits = stored(texts.join(small(repeated), "digest"), "exact_copies_hits")
     stay = hits.filter(F.col("id").eqNullSafe(F.col("keep.id")) & (F.col("file") == F.col("keep.file")))
     stay = stored(stay.groupBy("digest").agg(F.min("text").alias("stay_text")), "exact_copies_texts")
     differing = hits.join(stay, "digest").filter(F.col("text") != F.col("stay_text"))
