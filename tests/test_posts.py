@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_rows, rows_of
-from conftest import data_root, tables_dir
+from landed_tables import data_root, tables_dir
 from trailstat.functions import text
 from trailstat.operators import posts as pops
 from trailstat.operators import terms
@@ -230,3 +230,9 @@ def test_top_terms_rank_and_weight(spark):
     )
     got = [(r["blog_id"], r["rank"], r["term"], r["weight"]) for r in terms.top_terms(counts, k=2).orderBy("blog_id", "rank").collect()]
     assert got == [(1, 1, "c", 1.0), (1, 2, "a", 0.5), (2, 1, "z", 1.0)]
+
+
+def test_numeric_references(spark):
+    rows = [("a&#233;b&#128578;c",), ("x&#1114112;y",), ("&#99999999999999999999;",), ("&#55296;",)]
+    found = [r[0] for r in spark.createDataFrame(rows, "html string").select(text.html_to_text(F.col("html"))).collect()]
+    assert found == ["aéb🙂c", "x&#1114112;y", "&#99999999999999999999;", "&#55296;"]

@@ -29,19 +29,26 @@ WORD_PATTERN = WORD_CHAR + r"[\p{L}\p{N}_']*"
 
 
 def code_point_char(code: Column) -> Column:
-    """The Unicode character with the given code point (any plane)."""
-    return F.decode(F.unhex(F.lpad(F.hex(code.cast("long")), 8, "0")), "UTF-32")
+    """The Unicode character with the given code point (any plane), NULL where there is none."""
+    number = code.try_cast("long")
+    exists = number.between(0, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    return F.when(exists, F.decode(F.unhex(F.lpad(F.hex(F.when(exists, number)), 8, "0")), "UTF-32"))
 
 
 def decode_numeric_refs(text: Column) -> Column:
-    """Replace decimal character references ``&#N;`` by their characters."""
+    """Replace decimal character references ``&#N;`` by their characters; numbers that are no
+    character stay as written."""
     parts = F.split(text, r"&#[0-9]+;", -1)
     codes = F.regexp_extract_all(text, F.lit(r"&#([0-9]+);"), 1)
     pieces = F.transform(
         F.sequence(F.lit(1), F.size(parts)),
         lambda i: F.concat(
             F.element_at(parts, i),
-            F.coalesce(code_point_char(F.try_element_at(codes, i).cast("long")), F.lit("")),
+            F.coalesce(
+                code_point_char(F.try_element_at(codes, i)),
+                F.concat(F.lit("&#"), F.try_element_at(codes, i), F.lit(";")),
+                F.lit(""),
+            ),
         ),
     )
     return F.when(text.contains("&#"), F.array_join(pieces, "")).otherwise(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ def _utc_midnight(day: str | None, name: str) -> dt.datetime | None:
     if day is None:
         return None
     try:
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", day):
+            raise ValueError(day)
         d = dt.date.fromisoformat(day)
     except (TypeError, ValueError) as err:
         raise ValueError(f"{name} must be a YYYY-MM-DD date, got {day!r}") from err
@@ -136,12 +139,14 @@ def summary_text(summary: DataFrame) -> DataFrame:
 
 
 def summary_dates(texts: DataFrame) -> DataFrame:
-    """Read summaries back: the activity date is the second word of the second line."""
-    second_line = F.try_element_at(F.split(F.col("value"), "\n"), F.lit(2))
-    word = F.try_element_at(F.split(F.trim(second_line), " "), F.lit(2))
+    """Read summaries back: the activity date is the first word of the last ``Date:`` line.
+
+    A name may hold line breaks, even one that looks like a date line; an unreadable date is NULL.
+    """
+    day = F.regexp_extract("value", r"(?s)^.*\nDate: ([^ \n]*)", 1)
     return texts.select(
         F.col("activity_id").cast("long").alias("activity_id"),
-        F.to_date(word).alias("activity_date"),
+        day.try_cast("date").alias("activity_date"),
     )
 
 
