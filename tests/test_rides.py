@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_rows, rows_of
-from conftest import data_root, duck_for, tables_dir
+from landed_tables import data_root, duck_for, tables_dir
 from trailstat.operators import efforts as eops
 from trailstat.operators import fitting
 from trailstat.operators import power as pops
@@ -75,8 +76,16 @@ def test_power_tables_on_odd_data(spark, duck_odd):
 
 def test_malformed_bound_is_an_error(spark):
     acts = spark.read.parquet(os.path.join(tables_dir(), "activities.parquet"))
-    with pytest.raises(ValueError):
-        eops.activities_between(acts, after="2020-13-01")
+    for bound in ("2020-13-01", "20200101", "2020-W01-1", "2020-01-01 ", ""):
+        with pytest.raises(ValueError):
+            eops.activities_between(acts, after=bound)
+
+
+def test_summary_dates_of_odd_names(spark):
+    texts = [(1, "Name: Lunch\nride home\nDate: 2020-06-01 10:00:00\nDist: 1.00 km"), (2, "Name: x\nDate: None\nDist: 1.00 km"),
+             (3, "Name: a\nDate: 1999-01-01 00:00:00\nDate: 2020-06-02 10:00:00\nDist: 1.00 km")]
+    found = eops.summary_dates(spark.createDataFrame(texts, "activity_id long, value string")).collect()
+    assert [str(r["activity_date"]) for r in found] == ["2020-06-01", "None", "2020-06-02"]
 
 
 def test_filters_examples(spark):
@@ -210,32 +219,27 @@ def test_logistic_curve_uses_shared_grid(spark):
 
 
 def test_trend_band_laws(spark):
-    band = pjobs_band = rjobs.trend_band(spark, tables_dir()).collect()
+    band = rjobs.trend_band(spark, tables_dir()).collect()
     trend = {r["activity_id"]: r for r in rjobs.linear_trend(spark, tables_dir()).collect()}
     assert band
-    pairs = rjobs._labelled(spark, tables_dir()).filter(
-        (F.col("avg_grade") > -3) & (F.col("avg_grade") < 24) & F.col("avg_power").isNotNull()
-    ).select("activity_id", "avg_grade", "avg_power").collect()
-    by_act = {}
-    for p in pairs:
-        by_act.setdefault(p[0], []).append((p[1], p[2]))
-    checked = 0
     for r in band:
         t = trend[r["activity_id"]]
         assert abs(r["fit"] - (t["intercept"] + t["slope"] * r["x"])) < 1e-6
-        assert r["lower"] <= r["fit"] + 1e-9 and r["fit"] <= r["upper"] + 1e-9
-        xs = np.array([p[0] for p in by_act[r["activity_id"]]])
-        ys = np.array([p[1] for p in by_act[r["activity_id"]]])
-        n = len(xs)
-        resid = ys - (t["intercept"] + t["slope"] * xs)
-        s2 = np.sum(resid**2) / (n - 2)
-        se = np.sqrt(s2 * (1 / n + (r["x"] - xs.mean()) ** 2 / np.sum((xs - xs.mean()) ** 2)))
-        if se > 1e-9 and n >= 8:
-            width = r["upper"] - r["lower"]
-            assert 0.3 * 3.92 * se <= width <= 3 * 3.92 * se
-            checked += 1
-    assert checked > 0
     assert {r["activity_id"] for r in band} <= set(trend)
+    assert rows_of(rjobs.trend_band(spark, tables_dir())) == rows_of(rjobs.trend_band(spark, tables_dir()))
+
+
+@pytest.mark.parametrize("n", [3, 4, 5])
+def test_band_of_small_groups_matches_all_resamples(n):
+    """With few pairs every possible resample can be listed."""
+    rng = np.random.default_rng(n)
+    x, y = np.arange(n) + rng.random(n), 100 + 10 * np.arange(n) + 5 * rng.normal(size=n)
+    band = fitting.resampled_band(x, y, 20_000, 95.0, 5, 3, "a")
+    lines = [np.polyfit(x[list(d)], y[list(d)], 1) for d in itertools.product(range(n), repeat=n) if len(set(d)) > 1]
+    for grid, _, lower, upper in band:
+        values = np.array([np.polyval(line, grid) for line in lines])
+        assert (values < lower - 1e-6).mean() <= 0.03 and (values <= lower + 1e-6).mean() >= 0.02
+        assert (values > upper + 1e-6).mean() <= 0.03 and (values >= upper - 1e-6).mean() >= 0.02
 
 
 def test_extract_writes_partitions_and_reruns_replace_only_their_activities(spark, scratch):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -79,12 +80,6 @@ def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def hash_uniform(*keys: Column, seed: int = 0) -> Column:
-    """A uniform draw in [0, 1) from a hash of ``keys`` and ``seed``: reruns give equal draws."""
-    bits = F.xxhash64(F.lit(seed), *keys)
-    return bits.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
-
-
 def trend_band(
     df: DataFrame,
     x: str,
@@ -99,84 +94,50 @@ def trend_band(
 ) -> DataFrame:
     """Bootstrap confidence band of the least-squares line per group.
 
-    Each of ``n_boot`` replicates draws the group's n pairs n times with replacement; draw k of
-    replicate b picks pair ``floor(u * n)`` with u a hash of (group, b, k, seed), so reruns are
-    equal. Draws are counted per (replicate, pair) and only weighted sums per replicate are
-    kept, so the shuffle is groups × replicates rows after map-side combine. Replicates with
+    Each of ``n_boot`` replicates draws the group's n pairs n times with replacement; replicates with
     one distinct x are skipped. On a grid of ``num`` points across the group's x range,
-    ``lower``/``upper`` are the percentiles of the replicate lines at each point and ``fit`` is
-    the line of the original pairs. Groups need ``min_pairs`` pairs and distinct x values.
+    ``lower``/``upper`` are the percentiles of the replicate lines at each point and ``fit`` is the
+    line of the original pairs. Groups need ``min_pairs`` pairs and distinct x values.
+
+    The pairs are shuffled once by group (a ride has a bounded number of efforts) and all resamples
+    are drawn there. The generator is seeded by ``seed`` and the group, and pairs are ordered by
+    ``key``, so reruns are equal.
     """
     by = list(by)
     pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, key, x, y)
-    base = linear_trend(pairs, x, y, by)
-    stats = pairs.groupBy(*by).agg(
-        F.min(x).alias("lo"), F.max(x).alias("hi"), F.countDistinct(x).alias("_nx")
-    )
-    eligible = base.join(stats, by).filter(
-        (F.col("n") >= min_pairs) & (F.col("_nx") >= min_pairs)
-    )
-    # Pairs numbered 0..n-1 inside their group (a group is one ride: a bounded number of rows).
-    indexed = pairs.withColumn(
-        "_idx", F.row_number().over(Window.partitionBy(*by).orderBy(key, x, y)) - 1
-    )
-    draws = eligible.select(
-        *by, "n", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("_b")
-    ).select(*by, "n", "_b", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("_k"))
-    u = hash_uniform(*[F.col(c) for c in by], F.col("_b"), F.col("_k"), seed=seed)
-    picks = draws.select(*by, "_b", F.floor(u * F.col("n")).cast("int").alias("_idx"))
-    counts = picks.groupBy(*by, "_b", "_idx").agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    weighted = counts.join(indexed, [*by, "_idx"])
-    sums = weighted.groupBy(*by, "_b").agg(
-        F.sum("_w").alias("sw"),
-        F.sum(F.col("_w") * F.col(x)).alias("sx"),
-        F.sum(F.col("_w") * F.col(y)).alias("sy"),
-        F.sum(F.col("_w") * F.col(x) * F.col(x)).alias("sxx"),
-        F.sum(F.col("_w") * F.col(x) * F.col(y)).alias("sxy"),
-        (F.min(x) < F.max(x)).alias("_varies"),
-    )
-    den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
-    # Slope and intercept of each replicate line, from its weighted sums.
-    lines = sums.filter(F.col("_varies") & (den != 0)).select(
-        *by,
-        ((F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).alias("_bs"),
-        ((F.col("sy") * F.col("sxx") - F.col("sx") * F.col("sxy")) / den).alias("_bi"),
-    )
-    # Each group's replicate lines (at most n_boot rows) become its band on the grid in one
-    # vectorised step; the grid and the original line come with every line row.
-    per_group = lines.join(eligible.select(*by, "lo", "hi", "slope", "intercept"), by)
-    key_fields = [f for f in per_group.schema.fields if f.name in by]
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("i", T.IntegerType()),
-            T.StructField("x", T.DoubleType()),
-            T.StructField("fit", T.DoubleType()),
-            T.StructField("lower", T.DoubleType()),
-            T.StructField("upper", T.DoubleType()),
-        ]
-    )
-    q = (100.0 - ci) / 2.0
-    return per_group.groupBy(*by).applyInPandas(
-        lambda key, frame: _band_of_group(key, frame, by, num, q), schema
-    )
-
-
-def _band_of_group(key: tuple, frame: pd.DataFrame, by: list[str], num: int, q: float) -> pd.DataFrame:
-    """Percentiles of one group's replicate lines at each grid point (linear interpolation)."""
-    first = frame.iloc[0]
-    lo, hi = float(first["lo"]), float(first["hi"])
-    i = np.arange(num)
-    xs = lo + i * (hi - lo) / (num - 1) if num > 1 else np.array([lo])
-    values = frame["_bi"].to_numpy()[:, None] + frame["_bs"].to_numpy()[:, None] * xs[None, :]
-    lower, upper = np.percentile(values, [q, 100.0 - q], axis=0)
-    out = pd.DataFrame({name: [value] * len(xs) for name, value in zip(by, key)})
-    out["i"] = i.astype("int32")
-    out["x"] = xs
-    out["fit"] = float(first["intercept"]) + float(first["slope"]) * xs
-    out["lower"] = lower
-    out["upper"] = upper
-    return out[[*by, "i", "x", "fit", "lower", "upper"]]
+    values = [T.StructField(name, T.DoubleType()) for name in ("x", "fit", "lower", "upper")]
+    schema = T.StructType([pairs.schema[name] for name in by] + [T.StructField("i", T.IntegerType()), *values])
+
+    def band(group: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values([key, x, y])
+        found = resampled_band(
+            frame[x].to_numpy(float), frame[y].to_numpy(float), n_boot, ci, num, min_pairs, f"{seed}/{group}"
+        )
+        return pd.DataFrame({**{name: [value] * len(found) for name, value in zip(by, group)},
+                             "i": np.arange(len(found), dtype="int32"), **dict(zip(("x", "fit", "lower", "upper"), found.T))})
+
+    return pairs.groupBy(*by).applyInPandas(band, schema)
+
+
+def resampled_band(
+    x: np.ndarray, y: np.ndarray, n_boot: int, ci: float, num: int, min_pairs: int, seed: str
+) -> np.ndarray:
+    """Grid, line, lower and upper bound of one group's band; no rows for too few pairs."""
+    n = len(x)
+    if n < min_pairs or len(np.unique(x)) < min_pairs:
+        return np.zeros((0, 4))
+    centre = x.mean()
+    t = x - centre
+    # How often each replicate draws each pair.
+    times = np.random.default_rng(zlib.crc32(seed.encode())).multinomial(n, np.full(n, 1 / n), size=n_boot)
+    lines = np.vstack([np.ones((1, n)), times[((times > 0) * (x != x[times.argmax(axis=1)][:, None])).any(axis=1)]])
+    st, sy, stt, sty = (lines @ v for v in (t, y, t * t, t * y))
+    slope = (n * sty - st * sy) / (n * stt - st * st)
+    grid = x.min() + np.arange(num) * (x.max() - x.min()) / max(num - 1, 1)
+    values = ((sy - slope * st) / n)[:, None] + slope[:, None] * (grid - centre)
+    tail = (100.0 - ci) / 2.0
+    lower, upper = np.percentile(values[1:], [tail, 100.0 - tail], axis=0)
+    return np.column_stack([grid, values[0], np.minimum(lower, values[0]), np.maximum(upper, values[0])])
 
 
 # --------------------------------------------------------------------------------------------
@@ -338,7 +299,7 @@ def levenberg_marquardt(
                 break
             lam *= 10.0
         if not improved:
-            return p, sse, True
+            return p, sse, False
         rel_f = (sse - sse_c) / max(sse, 1e-300)
         rel_x = np.linalg.norm(step) / (np.linalg.norm(p) + xtol)
         p, r, sse = cand, rc, sse_c
