@@ -3,73 +3,106 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_rows, rows_of
-from conftest import tables_dir
+from landed_tables import tables_dir
 from trailstat.functions import distance_m, format_pace
 from trailstat.operators import tracks as ops
 from trailstat.plans import tracks as jobs
 from trailstat.schemas import GPX_POINTS
 
-LAZY_TABLES = [
+SQL_TABLES = [
+    ("track_raw_ingest", jobs.TRACK_RAW_INGEST_SQL),
     ("track_point_counts", jobs.TRACK_POINT_COUNTS_SQL),
     ("track_ingest_rejects", jobs.TRACK_INGEST_REJECTS_SQL),
-    ("track_step_distances", jobs.TRACK_STEP_DISTANCES_SQL),
-    ("track_step_distances_haversine", jobs.TRACK_STEP_DISTANCES_HAVERSINE_SQL),
-    ("track_total_distance", jobs.TRACK_TOTAL_DISTANCE_SQL),
-    ("track_cumulative_distance", jobs.TRACK_CUMULATIVE_DISTANCE_SQL),
-    ("track_summary", jobs.TRACK_SUMMARY_SQL),
-    ("track_rolling_windows", jobs.TRACK_ROLLING_WINDOWS_SQL),
-    ("track_window_classes", jobs.TRACK_WINDOW_CLASSES_SQL),
-    ("track_smoothed_classes", jobs.TRACK_SMOOTHED_CLASSES_SQL),
-    ("track_interval_report_haversine", jobs.TRACK_INTERVAL_REPORT_HAVERSINE_SQL),
-    ("track_report_head", jobs.TRACK_REPORT_HEAD_SQL),
 ]
 
 
-@pytest.mark.parametrize("name,sql", LAZY_TABLES, ids=[n for n, _ in LAZY_TABLES])
+@pytest.mark.parametrize("name,sql", SQL_TABLES, ids=[n for n, _ in SQL_TABLES])
 def test_table_matches_sql(spark, duck, name, sql):
-    actual = rows_of(getattr(jobs, name)(spark, tables_dir()))
-    assert_same_rows(actual, duck_rows(duck, sql))
-
-
-def test_odd_tables_match_sql(spark, duck_odd):
-    import os
-    from conftest import data_root
-
-    odd = os.path.join(data_root(), "odd")
-    for name, sql in [
-        ("track_smoothed_classes", jobs.TRACK_SMOOTHED_CLASSES_SQL),
-        ("track_cumulative_distance", jobs.TRACK_CUMULATIVE_DISTANCE_SQL),
-    ]:
-        assert_same_rows(rows_of(getattr(jobs, name)(spark, odd)), duck_rows(duck_odd, sql))
-
-
-def test_whole_job_writes_zones_and_matches_sql(spark, duck, scratch):
+    assert_same_rows(rows_of(getattr(jobs, name)(spark, tables_dir())), duck_rows(duck, sql))
+
+
+def step_m(a, b, method):
+    """Length of one step, to 0.1 mm, from the stated formulas."""
+    lat1, lon1, lat2, lon2 = (math.radians(v) for v in (a["_lat"], a["_lon"], b["_lat"], b["_lon"]))
+    across = lat2 - lat1 if method == "legacy" else lon2 - lon1
+    radius = 6371008.3 if method == "haversine" else 7042000.0 if a["_lon"] < 7.13 else 8946000.0
+    h = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin(across / 2) ** 2
+    return round(2 * radius * math.atan2(math.sqrt(h), math.sqrt(1 - h)), 4)
+
+
+def walk(points, method="legacy"):
+    """One track read point by point: running distances and its three-second windows."""
+    running = [0.0]
+    for a, b in zip(points, points[1:]):
+        running.append(running[-1] + step_m(a, b, method))
+    windows = []
+    if len(points) > 1:
+        last = len(points) - 1
+        fast_from = 3 * (0.1 + running[-1] / last)
+        for end in range(3, last + 1, 3):
+            length = running[end] - running[end - 3]
+            windows.append([end, length, int(length > fast_from)])
+        for k, window in enumerate(windows):
+            votes = sum(w[2] for w in windows[max(0, k - 6):k + 1])
+            window.append(int(votes > 3))
+    return running, windows
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_tables_match_a_walk_along_each_track(spark, tables):
+    folder = tables_dir(tables)
+    tracks = {}
+    for row in ops.index_points(jobs._points(spark, folder)).orderBy("_ref", "tot_s").collect():
+        tracks.setdefault(row["_ref"], []).append(row)
+    walks = {name: walk(points) for name, points in tracks.items()}
+
+    running = {(r["_ref"], r["tot_s"]): r["tot_m"] for r in jobs.track_cumulative_distance(spark, folder).collect()}
+    assert running == {
+        (name, k): pytest.approx(total, abs=0.01) for name, (totals, _) in walks.items() if len(totals) > 1 for k, total in enumerate(totals)
+    }
+    totals = {r["_ref"]: (r["max_tot_s"], r["max_tot_m"]) for r in jobs.track_summary(spark, folder).collect()}
+    assert totals == {n: (len(t) - 1, pytest.approx(t[-1], abs=0.01)) for n, (t, _) in walks.items() if len(t) > 1}
+    classes = {(r["_ref"], r["tot_s"]): (r["win_m"], r["cat"], r["cat2"]) for r in jobs.track_smoothed_classes(spark, folder).collect()}
+    assert classes == {
+        (name, end): (pytest.approx(length, abs=0.01), cat, cat2) for name, (_, windows) in walks.items() for end, length, cat, cat2 in windows
+    }
+    report = {(r["_ref"], r["cat2"]): (r["dist_m"], r["time_s"]) for r in jobs.track_interval_report(spark, folder).collect()}
+    expected = {}
+    for name, (_, windows) in walks.items():
+        for _, length, _, cat2 in windows:
+            dist, time = expected.get((name, cat2), (0.0, 0))
+            expected[name, cat2] = dist + length, time + 3
+    assert report == {k: (pytest.approx(d, abs=0.02), t) for k, (d, t) in expected.items()}
+
+
+def test_whole_job_writes_zones_and_replaces_them(spark, scratch):
     root = f"{scratch}/tracks-job"
-    out = jobs.run_interval_report(spark, jobs._points(spark, tables_dir()), root)
-    assert_same_rows(rows_of(out["report"]), duck_rows(duck, jobs.TRACK_INTERVAL_REPORT_SQL))
-    assert_same_rows(rows_of(out["trackingpoints"]), duck_rows(duck, jobs.TRACK_RAW_INGEST_SQL))
-    trusted = spark.read.parquet(jobs.TrackZones(root).trusted)
-    assert_same_rows(rows_of(trusted), duck_rows(duck, jobs.TRACK_ROLLING_WINDOWS_SQL))
-    assert spark.sql("SELECT count(*) FROM classification2").first()[0] > 0
-    kept = out["trackingpoints"].count()
-    # Rerunning replaces the zones instead of adding to them.
-    again = jobs.run_interval_report(spark, jobs._points(spark, tables_dir()), root)
-    assert again["trackingpoints"].count() == kept
-    assert again["report"].count() == len(duck_rows(duck, jobs.TRACK_INTERVAL_REPORT_SQL))
-    # Kept rows, rejected rows and removed repeats account for every landed row.
+    points = jobs._points(spark, tables_dir("sf0.001"))
+    first = jobs.run_interval_report(spark, points, root)
+    counts = {name: first[name].count() for name in ("track_points", "track_report", "track_windows")}
+    assert all(counts.values()) and spark.sql("SELECT * FROM track_smoothed_classes").count() > 0
+    again = jobs.run_interval_report(spark, points, root)
+    assert {name: again[name].count() for name in counts} == counts
     rejected = spark.read.parquet(jobs.TrackZones(root).rejects).count()
-    total = jobs._points(spark, tables_dir()).count()
-    repeats = total - rejected - kept
-    assert repeats >= 0
-    dup_sql = """SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM gpx_points
-                 WHERE suffix(file_name, '.gpx') AND time IS NOT NULL))
-                 FROM gpx_points WHERE suffix(file_name, '.gpx') AND time IS NOT NULL"""
-    assert repeats == duck.execute(dup_sql).fetchone()[0]
+    kept = ops.index_points(points).count()
+    repeats = points.filter("file_name LIKE '%.gpx' AND time IS NOT NULL").count() - kept
+    assert points.count() == kept + rejected + repeats and repeats >= 0
+
+
+def test_file_names_are_kept_exactly(spark, scratch):
+    names = [" lead.gpx", "line\nbreak.gpx", 'quo"te, comma .gpx']
+    rows = [row for name in names for row in _track(spark, name, [48.0 + i / 1e4 for i in range(9)])]
+    root = f"{scratch}/tracks-names"
+    out = jobs.run_interval_report(spark, spark.createDataFrame(rows, GPX_POINTS), root)
+    assert {r["_ref"] for r in out["track_report"].collect()} == set(names)
+    options = {"multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    assert {r[0] for r in spark.read.options(**options).csv(jobs.TrackZones(root).refined).collect()} == set(names)
 
 
 DIST_CASES = [

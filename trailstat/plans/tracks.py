@@ -8,14 +8,12 @@ folder holding the landed tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailstat.operators import tracks as ops
-from trailstat.plans.sqltext import load_blocks, with_chain
 from trailstat.schemas import EXTENSIONS
 from trailstat.session import job, work_dir
 from trailstat.sources.tables import read_table
@@ -109,17 +107,17 @@ def run_interval_report(
     # The window table feeds both the trusted zone and the report: write it once.
     windows = windows.checkpoint(eager=True)
     write_zone(ops.rolling_windows(windows), zones.trusted)
-    write_report(ops.interval_report(windows, n=n), zones.refined)
-    report = spark.read.schema(REPORT_SCHEMA).csv(zones.refined)
+    report = ops.interval_report(windows, n=n)
+    write_report(report, zones.refined)
     tables = {
-        "trackingpoints": raw,
-        "distances": ops.step_distances(profile),
-        "cumultot": ops.cumulative_distance(profile),
-        "preagg": ops.track_summary(profile, bias=bias),
-        "cumulwin": spark.read.parquet(zones.trusted),
-        "classification": ops.window_classes(windows),
-        "classification2": ops.smoothed_classes(windows),
-        "report": report,
+        "track_points": raw,
+        "track_steps": ops.step_distances(profile),
+        "track_running_distance": ops.cumulative_distance(profile),
+        "track_totals": ops.track_summary(profile, bias=bias),
+        "track_windows": spark.read.parquet(zones.trusted),
+        "track_window_classes": ops.window_classes(windows),
+        "track_smoothed_classes": ops.smoothed_classes(windows),
+        "track_report": report,
     }
     if register_views:
         for name, df in tables.items():
@@ -151,7 +149,7 @@ def track_interval_report(spark: SparkSession, tables: str) -> DataFrame:
     tables_out = run_interval_report(
         spark, _points(spark, tables), work_dir(spark, "track_interval_report", fresh=True)
     )
-    return tables_out["report"]
+    return tables_out["track_report"]
 
 
 @job
@@ -224,24 +222,28 @@ def track_report_head(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# The same tables stated in SQL over the landed gpx_points table
+# Tables that SQL over the landed gpx_points table can state
 # --------------------------------------------------------------------------------------------
 
-_BLOCKS = load_blocks(Path(__file__).with_name("track_tables.sql"))
-_CHAIN = ["trackingpoints", "steps", "cumultot", "preagg", "cumulwin", "classification",
-          "classification2", "report"]
-
-
-def _track_sql(final: str, upto: str, method: str = "legacy") -> str:
-    names = _CHAIN[: _CHAIN.index(upto) + 1]
-    return with_chain(_BLOCKS, names, final, alias={"steps": f"steps_{method}"})
-
-
-TRACK_RAW_INGEST_SQL = _track_sql("SELECT * FROM trackingpoints", "trackingpoints")
-
-TRACK_POINT_COUNTS_SQL = _track_sql(
-    "SELECT _ref, count(*) AS count FROM trackingpoints GROUP BY _ref", "trackingpoints"
+TRACK_RAW_INGEST_SQL = """
+WITH usable AS (
+  SELECT DISTINCT file_name, trkseg, _lat, _lon, ele, time, extensions
+  FROM gpx_points
+  WHERE file_name LIKE '%.gpx' AND time IS NOT NULL
 )
+SELECT file_name AS _ref,
+       CAST(count(*) OVER earlier AS INTEGER) AS tot_s,
+       _lat, _lon, ele, time, extensions
+FROM usable
+WINDOW earlier AS (
+  PARTITION BY file_name
+  ORDER BY time, _lat NULLS FIRST, _lon NULLS FIRST, ele NULLS FIRST, trkseg NULLS FIRST,
+           extensions.TrackPointExtension.hr NULLS FIRST, extensions.TrackPointExtension.cad NULLS FIRST,
+           extensions NULLS FIRST
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+TRACK_POINT_COUNTS_SQL = f"SELECT _ref, count(*) AS count FROM ({TRACK_RAW_INGEST_SQL}) points GROUP BY _ref"
 
 TRACK_INGEST_REJECTS_SQL = """
 SELECT file_name, reason, count(*) AS rows
@@ -252,50 +254,3 @@ FROM (SELECT file_name,
 WHERE reason IS NOT NULL
 GROUP BY file_name, reason
 """
-
-_STEPS_FINAL = "SELECT _ref, tot_s, CAST(dist_m AS DOUBLE) AS dist_m, ele, ext FROM steps"
-TRACK_STEP_DISTANCES_SQL = _track_sql(_STEPS_FINAL, "steps")
-TRACK_STEP_DISTANCES_HAVERSINE_SQL = _track_sql(_STEPS_FINAL, "steps", "haversine")
-
-TRACK_TOTAL_DISTANCE_SQL = _track_sql(
-    "SELECT _ref, CAST(sum(dist_m) AS DOUBLE) AS dist_m FROM steps GROUP BY _ref", "steps"
-)
-
-TRACK_CUMULATIVE_DISTANCE_SQL = _track_sql(
-    """SELECT _ref, tot_s, CAST(dist_m AS DOUBLE) AS dist_m, CAST(tot_m AS DOUBLE) AS tot_m,
-              CASE WHEN tot_s = 0 THEN NULL ELSE CAST(tot_m AS DOUBLE) / tot_s END AS pace_m_s
-       FROM cumultot""",
-    "cumultot",
-)
-
-TRACK_SUMMARY_SQL = _track_sql(
-    "SELECT _ref, max_tot_s, CAST(max_tot_m AS DOUBLE) AS max_tot_m, mean_m_s FROM preagg",
-    "preagg",
-)
-
-TRACK_ROLLING_WINDOWS_SQL = _track_sql(
-    "SELECT _ref, tot_s, CAST(dist_m AS DOUBLE) AS dist_m, CAST(tot_m AS DOUBLE) AS tot_m FROM cumulwin",
-    "cumulwin",
-)
-
-TRACK_WINDOW_CLASSES_SQL = _track_sql(
-    """SELECT _ref, tot_s, CAST(tot_m AS DOUBLE) AS tot_m, CAST(win_m AS DOUBLE) AS win_m, cat
-       FROM classification""",
-    "classification",
-)
-
-TRACK_SMOOTHED_CLASSES_SQL = _track_sql(
-    """SELECT _ref, tot_s, CAST(tot_m AS DOUBLE) AS tot_m, CAST(win_m AS DOUBLE) AS win_m, cat,
-              CAST(weight AS BIGINT) AS weight, cat2
-       FROM classification2""",
-    "classification2",
-)
-
-TRACK_INTERVAL_REPORT_SQL = _track_sql("SELECT * FROM report", "report")
-TRACK_INTERVAL_REPORT_HAVERSINE_SQL = _track_sql("SELECT * FROM report", "report", "haversine")
-
-TRACK_REPORT_HEAD_SQL = _track_sql(
-    """SELECT CAST(row_number() OVER (ORDER BY _ref, cat2) AS INTEGER) AS position, *
-       FROM report ORDER BY _ref, cat2 LIMIT 20""",
-    "report",
-)

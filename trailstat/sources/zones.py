@@ -24,8 +24,13 @@ def write_zone(df: DataFrame, path: str) -> str:
 
 
 def write_report(df: DataFrame, path: str, header: bool = False) -> str:
-    """Replace the CSV dataset at ``path``; by default without a header line."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    """Replace the CSV dataset at ``path``; by default without a header line.
+
+    Outer white space stays, and every text is quoted, so names with quotes, commas or line breaks
+    can be read back (with the same options and ``multiLine``).
+    """
+    kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quoteAll": True, "escape": '"'}
+    df.write.mode("overwrite").options(header=header, **kept).csv(path)
     return path
 
 
