@@ -27,13 +27,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for written intermediate tables and zones.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when that setting is missing do we
-    pick a folder under the SQL warehouse, which on a cluster is shared storage as well, and
-    register it as the checkpoint folder so that ``DataFrame.checkpoint`` works too.
+    The cluster names it in ``spark.checkpoint.dir``; without that setting only a local master may
+    go on, with a folder under the SQL warehouse. It is registered as the checkpoint folder so that
+    ``DataFrame.checkpoint`` works too.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_trailstat_work"
     if not sc.getCheckpointDir():
