@@ -124,8 +124,8 @@ def test_blog_extract_and_report(spark, scratch, duck):
     assert_same_rows(rows_of(stats), duck_rows(duck, jobs.BLOG_STATS_EXTRACT_SQL))
     corpus = spark.read.text(f"{root}/corpus")
     assert corpus.count() == stats.count()
-    index = jobs.run_blog_report(spark, inputs, f"{scratch}/blog-report").collect()
-    top = spark.read.parquet(next(r["path"] for r in index if r["table"] == "top_terms"))
+    report = jobs.run_blog_report(spark, inputs, f"{scratch}/blog-report")
+    top = report.filter("result = 'top_terms'").select("blog_id", "rank", "term", "count", "weight")
     assert_same_rows(rows_of(top), rows_of(jobs.top_terms(spark, tables_dir())))
 
 
@@ -212,13 +212,9 @@ def test_collocations_match_direct_reading(spark):
     posts = spark.createDataFrame(bodies, "blog_id long, post_id string, content string")
     stop = spark.createDataFrame([("the",), ("of",), ("and",), ("again",)], "word string")
     got = {(r["blog_id"], r["term"]): r["count"] for r in terms.collocations(terms.post_words(posts), stop).collect()}
-    word_rows = terms.post_words(posts).orderBy("post_id", "pos").collect()
-    per_post = {}
-    for r in word_rows:
-        per_post.setdefault((r["blog_id"], r["post_id"]), []).append(r["word"])
     by_blog = {}
-    for (blog, _), ws in per_post.items():
-        by_blog.setdefault(blog, []).append(ws)
+    for r in terms.post_words(posts).collect():
+        by_blog.setdefault(r["blog_id"], []).append(r["words"])
     expected = _brute_terms(by_blog, {"the", "of", "and", "again"})
     assert got == expected
     assert (1, phrase) in got
@@ -236,3 +232,20 @@ def test_numeric_references(spark):
     rows = [("a&#233;b&#128578;c",), ("x&#1114112;y",), ("&#99999999999999999999;",), ("&#55296;",)]
     found = [r[0] for r in spark.createDataFrame(rows, "html string").select(text.html_to_text(F.col("html"))).collect()]
     assert found == ["aéb🙂c", "x&#1114112;y", "&#99999999999999999999;", "&#55296;"]
+
+
+def test_keywords(spark):
+    # Made-up posts of two blogs; one blog has a single post, one post is empty.
+    posts = [(1, "a", "Hill hill tempo"), (1, "b", "Tempo"), (2, "c", "alone"), (3, "d", "sea"), (3, "e", "")]
+    corpus = spark.createDataFrame(posts, "blog_id long, post_id string, text string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    found = terms.keywords(terms.post_words(corpus, F.col("text")), stop).orderBy("post_id").collect()
+    assert [tuple(r) for r in found] == [(1, "a", 1, "hill", 2, 1.386294), (3, "d", 1, "sea", 1, 0.693147)]
+
+
+def test_positions_of_one_large_blog(spark):
+    stats = spark.range(20_000).select(
+        F.lit(1).alias("blog_id"), F.format_string("%05d", F.col("id")).alias("post_id"), F.lit("007").alias("num"), F.lit(1).alias("wc")
+    )
+    found = pops.post_lengths(stats)
+    assert found.filter("position <> cast(post_id AS int) + 1").count() == 0 and found.count() == 20_000

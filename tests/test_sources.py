@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trailstat.operators import tracks as ops
 from trailstat.operators.tables import ordered_preview, union_tables
+from trailstat.sources.gpx import gpx_points
 from trailstat.sources.tables import read_corpus, read_landed_json, read_stopword_file
 from trailstat.sources.zones import read_gpx_files, write_by_key, write_text
 
@@ -83,3 +84,17 @@ def test_union_and_preview(spark):
     assert u.count() == 3
     prev = [(r["position"], r["k"]) for r in ordered_preview(u, ["k", "v"], 2).collect()]
     assert prev == [(1, 0), (2, 1)]
+
+
+def test_points_of_gpx_text(spark):
+    # Made-up files: prefixes, quotes, hidden points, an empty point and one that breaks off.
+    whole = """<gpx><wpt lat="9" lon="9"/><!-- <trkpt lat="8" lon="8"/> --><trk><trkseg>
+      <trkpt lon='7.5' lat='48.1'><ele>200.5</ele><time>2020-01-01T10:00:00+02:00</time><extensions>
+        <ns3:TrackPointExtension><ns3:hr>120</ns3:hr></ns3:TrackPointExtension></extensions></trkpt>
+      <trkpt lat="1" lon="2"/><desc><![CDATA[<trkpt lat="8" lon="8"/>]]></desc>
+      <trkpt lat="x" lon="3"><ele></ele><time> 2020-01-01T10:00:00.500 </time></trkpt><trkpt lat="5" lon="6"><ele>1</ele>"""
+    files = spark.createDataFrame([("a+b %20.gpx", whole), ("c.GPX", whole), ("d.gpx", "")], "file_name string, content string")
+    found = gpx_points(files).select("file_name", "_lat", "_lon", "ele", F.date_format("time", "HH:mm:ss.SSS"), "extensions.TrackPointExtension.hr").collect()
+    assert [tuple(r) for r in found] == [
+        ("a+b %20.gpx", 48.1, 7.5, 200.5, "08:00:00.000", 120), ("a+b %20.gpx", 1.0, 2.0, None, None, None),
+        ("a+b %20.gpx", None, 3.0, None, "10:00:00.500", None)]

@@ -178,7 +178,7 @@ def test_short_tracks(spark):
     assert [(r["_ref"], r["cat2"], r["time_s"]) for r in report] == [("four.gpx", 0, 3)]
     counts = {r["_ref"]: r["count"] for r in ops.point_counts(pts).collect()}
     assert counts == {"one.gpx": 1, "three.gpx": 3, "four.gpx": 4}
-    assert ops.total_distance(ops.point_profile(pts)).count() == 2
+    assert ops.total_distance(ops.track_totals(pts)).count() == 2
 
 
 def test_chunks_and_blocks_do_not_change_results(spark):

@@ -4,38 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_positions(
-    df: DataFrame,
-    group: Sequence[str],
-    chunk: Sequence[Column],
-    order: Sequence[Column],
-    name: str = "position",
-) -> DataFrame:
-    """Number the rows of each group 1, 2, ... in ``order``.
+def dense_positions(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number the rows of each group 1, 2, ... in ascending ``order`` (NULL first).
 
-    ``chunk`` are expressions that never decrease along ``order`` (for example the leading sort
-    key, or a prefix of it). Rows are numbered inside each (group, chunk) piece, and a small
-    table with one row per piece gives every piece its offset, so one very large group is
-    spread over many tasks.
+    Rows are dealt out as sorted ranges of similar size, so a large group spans several ranges.
+    They are numbered within their range, and a table with one row per group and range gives every
+    range its first number. The ranges are written to the checkpoint folder, as both steps must
+    see the same ones.
     """
-    group = list(group)
-    keyed = df.select("*", *[c.alias(f"_c{i}") for i, c in enumerate(chunk)])
-    pieces = group + [f"_c{i}" for i in range(len(chunk))]
-    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(*pieces).orderBy(*order)))
-    sizes = keyed.groupBy(*pieces).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*group).orderBy(*[F.col(p).asc_nulls_first() for p in pieces[len(group):]])
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_size")
-    # Chunk values may be NULL (they sort first), so pieces are matched null-safely.
-    o = offsets.select(*[F.col(p).alias(f"_o_{p}") for p in pieces], "_offset")
-    cond = [local[p].eqNullSafe(o[f"_o_{p}"]) for p in pieces]
-    joined = local.join(o, cond).drop(*[f"_o_{p}" for p in pieces])
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_local", "_offset", *pieces[len(group):]
+    ranges = df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    firsts = sizes.withColumn("_first", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    inside = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(*order))
+    return (
+        ranges.withColumn("_inside", inside)
+        .join(firsts, [*group, "_range"])
+        .withColumn(name, (F.col("_first") + F.col("_inside")).cast("int"))
+        .drop("_range", "_first", "_inside")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailstat.functions.text import html_to_text, post_number, post_number_value, published_utc, word_count
@@ -10,10 +10,6 @@ from trailstat.operators.ordering import dense_positions
 from trailstat.operators.versions import latest_version
 
 
-# Characters of the post id that split a post-number piece when positions are numbered.
-POST_ID_PREFIX = 14
-
-
 def listing_items(listings: DataFrame) -> DataFrame:
     """One row per post id: its entry from the most recently fetched listing page."""
     items = listings.select(
@@ -43,27 +39,25 @@ def post_text(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", html_to_text(F.col("content")).alias("text"))
 
 
-def post_stats(posts: DataFrame) -> DataFrame:
-    """Per post: its number, UTC publication time and word count."""
+def post_stats(posts: DataFrame, *extra: str, text: Column | None = None) -> DataFrame:
+    """Per post: its number, UTC publication time and word count, and the ``extra`` columns as they are.
+
+    ``text`` is the plain text if it is known; otherwise the HTML body is read.
+    """
+    text = html_to_text(F.col("content")) if text is None else text
     return posts.select(
         "blog_id",
         "post_id",
         post_number(F.col("title")).alias("num"),
         published_utc(F.col("published")).alias("date"),
-        word_count(html_to_text(F.col("content"))).alias("wc"),
+        word_count(text).alias("wc"),
+        *extra,
     )
 
 
 def post_lengths(stats: DataFrame) -> DataFrame:
     """Word counts per blog in post-number order (as text, NULL first), then post id."""
-    # Pieces: one post number, split further by a prefix of the post id (ids sort as text), so
-    # many posts sharing a number, or having none, still spread over several tasks.
-    ranked = dense_positions(
-        stats,
-        ["blog_id"],
-        chunk=[F.col("num"), F.substring("post_id", 1, POST_ID_PREFIX)],
-        order=[F.col("num").asc_nulls_first(), F.col("post_id").asc_nulls_first()],
-    )
+    ranked = dense_positions(stats, ["blog_id"], ["num", "post_id"])
     return ranked.select("blog_id", "position", "post_id", "num", "wc")
 
 

@@ -1,12 +1,13 @@
 """Term jobs behind a blog's word cloud: stopwords, term counts, variants and collocations.
 
-Words are extracted per post with array expressions; every count is a grouped aggregation with
-map-side combine, so a blog with a very large vocabulary or many posts never gathers in one
-task. Only the stopword set, a fixed small list, is broadcast.
+Words stay in one array per post until they are counted; every count is a grouped aggregation with
+map-side combine, so a blog with a very large vocabulary or many posts never gathers in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,26 +24,26 @@ def stopword_set(lists: DataFrame, names: tuple[str, ...] = DEFAULT_LISTS) -> Da
     return picked.select(F.explode(F.split(flat, ",", -1)).alias("word")).distinct()
 
 
-def _stop_keys(stopwords: DataFrame) -> DataFrame:
-    # The stopword files are a fixed, small set: broadcasting them is bounded.
-    return F.broadcast(stopwords.select(F.lower("word").alias("_stop")).distinct())
+def _is_stopword(stopwords: DataFrame) -> Callable[[Column], Column]:
+    # The stopword files are a fixed, small set: their entries become constants of the plan.
+    entries = [r[0] for r in stopwords.select(F.lower("word")).distinct().collect()]
+    return lambda word: F.lower(word).isin(entries)
 
 
-def post_words(posts: DataFrame) -> DataFrame:
-    """Words of each post's text in order: ``(blog_id, post_id, pos, word)`` before stopwords."""
-    return posts.select(
-        "blog_id", "post_id", F.posexplode(words(html_to_text(F.col("content")))).alias("pos", "word")
-    )
+def post_words(posts: DataFrame, text: Column | None = None) -> DataFrame:
+    """The words of each post's text in order, before stopwords: ``(blog_id, post_id, words)``.
 
+    ``text`` is the plain text if it is known; otherwise the HTML body is read.
+    """
+    text = html_to_text(F.col("content")) if text is None else text
+    return posts.select("blog_id", "post_id", words(text).alias("words"))
 
-def remove_stopwords(post_word_rows: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Words whose lowercase form is not a lowercased stopword, renumbered 0.. per post.
 
-    A post is one text, so numbering inside a post keeps a bounded group per task.
-    """
-    kept = post_word_rows.join(_stop_keys(stopwords), F.lower(F.col("word")) == F.col("_stop"), "left_anti")
-    w = Window.partitionBy("post_id").orderBy("pos")
-    return kept.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
+def remove_stopwords(word_lists: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Words whose lowercase form is not a lowercased stopword, numbered 0.. per post."""
+    is_stop = _is_stopword(stopwords)
+    kept = F.filter("words", lambda w: ~is_stop(w))
+    return word_lists.select("blog_id", "post_id", F.posexplode(kept).alias("position", "word"))
 
 
 def term_frequencies(kept_words: DataFrame, by: tuple[str, ...] = ("blog_id",)) -> DataFrame:
@@ -113,8 +114,29 @@ def _same(df: DataFrame) -> DataFrame:
     return df
 
 
+def _terms_and_pairs(word_lists: DataFrame, stopwords: DataFrame, by: list[str]) -> DataFrame:
+    """Counts of single words (``pair`` false) and of adjacent words (``pair`` true), no stopwords.
+
+    Both come from one pass over each post's array of words and are counted before the shuffle.
+    """
+    is_stop = _is_stopword(stopwords)
+
+    def entries(found: Column, pair: bool) -> Column:
+        return F.transform(found, lambda t: F.struct(F.lit(pair).alias("pair"), t.alias("term")))
+
+    following = F.slice("words", F.lit(2), F.size("words"))
+    pairs = F.zip_with("words", following, lambda a, b: F.when(
+        b.isNotNull() & ~is_stop(a) & ~is_stop(b), F.concat_ws(" ", a, b)))
+    found = F.concat(
+        entries(F.filter("words", lambda w: ~is_stop(w)), False), entries(F.filter(pairs, lambda t: t.isNotNull()), True)
+    )
+    return word_lists.select(*by, F.explode(found).alias("t")).groupBy(*by, "t.pair", "t.term").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+
 def collocations(
-    post_word_rows: DataFrame,
+    word_lists: DataFrame,
     stopwords: DataFrame,
     threshold: float = 30.0,
     by: tuple[str, ...] = ("blog_id",),
@@ -127,19 +149,12 @@ def collocations(
     term with its count, which is taken off both of its words' terms; scores use the counts
     before subtraction. Terms left at 0 or below are dropped.
 
-    Several intermediate tables feed more than one branch of the plan; ``materialize`` (for
+    Several tables of counts feed more than one branch of the plan; ``materialize`` (for
     example a reliable checkpoint) is applied to them so each is computed once.
     """
     by = list(by)
-    stops = _stop_keys(stopwords)
-    flagged = materialize(
-        post_word_rows.join(stops, F.lower(F.col("word")) == F.col("_stop"), "left").select(
-            *by, "post_id", "pos", "word", F.col("_stop").isNotNull().alias("_is_stop")
-        )
-    )
-    counts = flagged.filter(~F.col("_is_stop")).groupBy(*by, F.col("word").alias("term")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    counted = materialize(_terms_and_pairs(word_lists, stopwords, by))
+    counts = counted.filter(~F.col("pair")).drop("pair")
     unigram = materialize(_merged_groups(counts, by))  # by, term, count, _group, _spelling
     terms = materialize(_pick_spelling(unigram, by))  # by, _group, term, count
     total = terms.groupBy(*by).agg(F.sum("count").alias("_n"))
@@ -149,15 +164,7 @@ def collocations(
         .join(terms.select(*by, "_group", F.col("count").alias("_c")), [*by, "_group"])
     )
 
-    w = Window.partitionBy("post_id").orderBy("pos")
-    nxt = flagged.select(
-        *by, "word", "_is_stop",
-        F.lead("word").over(w).alias("_w2"),
-        F.lead("_is_stop").over(w).alias("_s2"),
-    )
-    pair_counts = nxt.filter(F.col("_w2").isNotNull() & ~F.col("_is_stop") & ~F.col("_s2")).groupBy(
-        *by, F.concat_ws(" ", "word", "_w2").alias("term")
-    ).agg(F.count(F.lit(1)).alias("count"))
+    pair_counts = counted.filter("pair").drop("pair")
     pair_groups = _pick_spelling(_merged_groups(pair_counts, by), by)
     split = pair_groups.select(
         *by, "term", F.col("count").alias("_c12"),
@@ -194,3 +201,23 @@ def top_terms(counts: DataFrame, k: int = 50, by: tuple[str, ...] = ("blog_id",)
         F.col("count").cast("long").alias("count"),
         (F.col("count") / largest).cast("double").alias("weight"),
     )
+
+
+def keywords(word_lists: DataFrame, stopwords: DataFrame, k: int = 5, materialize=_same) -> DataFrame:
+    """The ``k`` words that set each post apart from its blog, by tf * ln(posts / posts with the word).
+
+    Words are lowercased and stopwords left out; ties go to the smaller word. Words that every post
+    of the blog holds score 0 and are no keywords.
+    """
+    word = F.lower("word").alias("word")
+    tf = materialize(
+        remove_stopwords(word_lists, stopwords).groupBy("blog_id", "post_id", word).agg(F.count(F.lit(1)).alias("tf"))
+    )
+    held = tf.groupBy("blog_id", "word").agg(F.count(F.lit(1)).alias("_df"))
+    posts = word_lists.groupBy("blog_id").agg(F.count(F.lit(1)).alias("_posts"))
+    score = F.round(F.col("tf") * F.log(F.col("_posts") / F.col("_df")), 6)
+    scored = tf.join(held, ["blog_id", "word"]).join(posts, "blog_id").withColumn("score", score).filter("score > 0")
+    rank = F.row_number().over(Window.partitionBy("post_id").orderBy(F.col("score").desc(), "word"))
+    return scored.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k).select(
+        "blog_id", "post_id", "rank", "word", "tf", "score"
+    )

@@ -146,12 +146,11 @@ def _entry(prev_last: Column, first: Column, method: str) -> Column:
     return distance_m(prev_last["_lat"], prev_last["_lon"], first["_lat"], first["_lon"], method)
 
 
-def _chunk_offsets(local: DataFrame, method: str, group_chunks: int) -> DataFrame:
-    """One row per chunk: its point offset, its distance offset, the step into its first point
-    and the track's totals.
+def _chunk_sums(local: DataFrame, method: str, group_chunks: int) -> tuple[DataFrame, DataFrame]:
+    """One row per chunk and one per group of ``group_chunks`` consecutive chunks.
 
-    Prefix sums run on two levels so that no window holds all chunks of a long track: over the
-    chunks of a group of ``group_chunks`` consecutive chunks, then over the groups of a track.
+    Prefix sums run on these two levels so that no window holds all chunks of a long track: over
+    the chunks of a group, then over the groups of a track.
     """
     per_chunk = local.groupBy("_ref", "_chunk").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -175,20 +174,26 @@ def _chunk_offsets(local: DataFrame, method: str, group_chunks: int) -> DataFram
         F.max_by("_last", "_chunk").alias("_glast"),
     )
     wt = Window.partitionBy("_ref").orderBy("_group")
-    before_t = wt.rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("_gentry", _entry(F.lag("_glast").over(wt), F.col("_gfirst"), method)).withColumn(
+        "_gtotal", F.col("_gt") + F.coalesce(F.col("_gentry"), F.lit(0).cast(DEC))
+    )
+    return chunks, groups
+
+
+def _chunk_offsets(local: DataFrame, method: str, group_chunks: int) -> DataFrame:
+    """One row per chunk: its point offset, its distance offset, the step into its first point
+    and the track's totals."""
+    chunks, groups = _chunk_sums(local, method, group_chunks)
+    before_t = Window.partitionBy("_ref").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("_ref")
-    groups = (
-        groups.withColumn("_gentry", _entry(F.lag("_glast").over(wt), F.col("_gfirst"), method))
-        .withColumn("_gtotal", F.col("_gt") + F.coalesce(F.col("_gentry"), F.lit(0).cast(DEC)))
-        .select(
-            "_ref",
-            "_group",
-            "_gentry",
-            F.coalesce(F.sum("_gn").over(before_t), F.lit(0)).alias("_gpoint_off"),
-            F.coalesce(F.sum("_gtotal").over(before_t), F.lit(0).cast(SUM_DEC)).alias("_gdist_off"),
-            F.sum("_gn").over(whole).alias("_track_points"),
-            F.sum("_gtotal").over(whole).alias("_track_m"),
-        )
+    groups = groups.select(
+        "_ref",
+        "_group",
+        "_gentry",
+        F.coalesce(F.sum("_gn").over(before_t), F.lit(0)).alias("_gpoint_off"),
+        F.coalesce(F.sum("_gtotal").over(before_t), F.lit(0).cast(SUM_DEC)).alias("_gdist_off"),
+        F.sum("_gn").over(whole).alias("_track_points"),
+        F.sum("_gtotal").over(whole).alias("_track_m"),
     )
     joined = chunks.join(groups, ["_ref", "_group"])
     first = F.col("_is_first")
@@ -249,6 +254,23 @@ def point_profile(
     )
 
 
+def track_totals(
+    points: DataFrame,
+    method: str = "legacy",
+    chunk_seconds: int = CHUNK_SECONDS,
+    numbered: bool = False,
+    group_chunks: int = GROUP_CHUNKS,
+) -> DataFrame:
+    """``(_ref, max_tot_s, max_tot_m)`` of every track, added up from its chunks.
+
+    Takes the points that ``point_profile`` takes, and agrees with its last two columns.
+    """
+    _, groups = _chunk_sums(_local_profile(points, chunk_seconds, method, numbered), method, group_chunks)
+    return groups.groupBy("_ref").agg(
+        (F.sum("_gn") - 1).cast("int").alias("max_tot_s"), F.sum("_gtotal").cast(SUM_DEC).alias("max_tot_m")
+    )
+
+
 def index_points(points: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """The raw zone: kept points numbered 0, 1, 2, ... in time order within each track."""
     return point_profile(points, "legacy", chunk_seconds).select(*POINT_COLUMNS)
@@ -265,13 +287,9 @@ def step_distances(profile: DataFrame) -> DataFrame:
     )
 
 
-def total_distance(profile: DataFrame) -> DataFrame:
+def total_distance(totals: DataFrame) -> DataFrame:
     """Sum of step distances per track with at least one step."""
-    return (
-        profile.filter(F.col("tot_s") == 0)
-        .filter(F.col("max_tot_s") >= 1)
-        .select("_ref", F.col("max_tot_m").cast("double").alias("dist_m"))
-    )
+    return totals.filter(F.col("max_tot_s") >= 1).select("_ref", F.col("max_tot_m").cast("double").alias("dist_m"))
 
 
 def cumulative_distance(profile: DataFrame) -> DataFrame:
@@ -290,10 +308,10 @@ def mean_speed(max_tot_m: Column, max_tot_s: Column, bias: float = 0.1) -> Colum
     return F.lit(bias) + F.try_divide(max_tot_m.cast("double"), max_tot_s.cast("double"))
 
 
-def track_summary(profile: DataFrame, bias: float = 0.1) -> DataFrame:
+def track_summary(totals: DataFrame, bias: float = 0.1) -> DataFrame:
     """Per track with a step: ``max_tot_s``, ``max_tot_m`` and the biased ``mean_m_s``."""
     return (
-        profile.filter((F.col("tot_s") == 0) & (F.col("max_tot_s") >= 1))
+        totals.filter(F.col("max_tot_s") >= 1)
         .select(
             "_ref",
             "max_tot_s",

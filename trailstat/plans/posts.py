@@ -14,12 +14,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailstat.functions.text import html_to_text
 from trailstat.operators import posts as ops
 from trailstat.operators import terms
 from trailstat.plans.sqltext import load_blocks, with_chain
 from trailstat.session import job, work_dir
 from trailstat.sources.tables import read_table
-from trailstat.sources.zones import write_by_key, write_text, write_zone
+from trailstat.sources.zones import gathered, named_results, write_by_key, write_text, write_zone
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def run_blog_extract(spark: SparkSession, inputs: BlogInputs, root: str) -> Data
     return the stored statistics."""
     posts = inputs.posts()
     stats = ops.post_stats(posts)
-    write_by_key(stats.repartition("blog_id"), f"{root}/post_stats", "blog_id")
+    write_by_key(gathered(stats, "blog_id"), f"{root}/post_stats", "blog_id")
     write_text(ops.post_text(posts).select(F.col("text").alias("value")), f"{root}/corpus")
     return read_post_stats(spark, f"{root}/post_stats")
 
@@ -59,33 +60,36 @@ def read_post_stats(spark: SparkSession, path: str) -> DataFrame:
     return df.select("blog_id", "post_id", "num", "date", "wc")
 
 
-def final_terms(inputs: BlogInputs) -> DataFrame:
-    """Per blog, the terms of the word cloud with their counts.
+def _checkpointed(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
 
-    The word rows and the small term tables feed several branches of the collocation plan; each
-    is written once to the checkpoint folder, so the HTML is parsed once and no branch repeats.
-    """
-    return terms.collocations(
-        terms.post_words(inputs.posts()), inputs.stopwords(),
-        materialize=lambda df: df.checkpoint(eager=True),
-    )
+
+def final_terms(word_lists: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Per blog, the terms of the word cloud with their counts; tables of counts are stored once."""
+    return terms.collocations(word_lists, stopwords, materialize=_checkpointed)
+
+
+def store_corpus(spark: SparkSession, posts: DataFrame, path: str) -> DataFrame:
+    """Write the plain text of every post with its listing entry, and read it back."""
+    text = html_to_text(F.col("content")).alias("text")
+    return spark.read.parquet(write_zone(posts.select("blog_id", "post_id", "title", "published", text), path))
 
 
 def run_blog_report(spark: SparkSession, inputs: BlogInputs, root: str) -> DataFrame:
-    """Post lengths, weekly counts and weighted top terms of every blog, written under ``root``;
-    returns one row per written table with its location."""
-    stats = ops.post_stats(inputs.posts()).checkpoint(eager=True)
+    """Post lengths, weekly counts, number ranges and weighted top terms of every blog, written under
+    ``root`` from the stored corpus. Returns the rows of all of them, named by ``result``; columns
+    that a result lacks are NULL."""
+    corpus = store_corpus(spark, inputs.posts(), f"{root}/corpus")
+    stats = ops.post_stats(corpus, text=F.col("text")).checkpoint(eager=True)
     outputs = {
         "post_lengths": ops.post_lengths(stats),
         "posts_per_week": ops.posts_per_week(stats),
         "post_number_range": ops.number_range(stats),
-        "top_terms": terms.top_terms(final_terms(inputs)),
+        "top_terms": terms.top_terms(final_terms(terms.post_words(corpus, F.col("text")), inputs.stopwords())),
     }
-    written = []
     for name, df in outputs.items():
         write_zone(df, f"{root}/{name}")
-        written.append((name, f"{root}/{name}"))
-    return spark.createDataFrame(written, "table string, path string")
+    return named_results(spark, root, list(outputs))
 
 
 # --------------------------------------------------------------------------------------------
@@ -161,12 +165,21 @@ def merge_term_variants(spark: SparkSession, tables: str) -> DataFrame:
 
 @job
 def collocations(spark: SparkSession, tables: str) -> DataFrame:
-    return final_terms(BlogInputs.read(spark, tables))
+    i = BlogInputs.read(spark, tables)
+    return final_terms(terms.post_words(i.posts()), i.stopwords())
 
 
 @job
 def top_terms(spark: SparkSession, tables: str) -> DataFrame:
-    return terms.top_terms(final_terms(BlogInputs.read(spark, tables)))
+    return terms.top_terms(collocations(spark, tables))
+
+
+@job
+def post_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    """Five keywords per post as tag suggestions, from the stored corpus."""
+    i = BlogInputs.read(spark, tables)
+    corpus = store_corpus(spark, i.posts(), work_dir(spark, "post_keywords", fresh=True) + "/corpus")
+    return terms.keywords(terms.post_words(corpus, F.col("text")), i.stopwords(), materialize=_checkpointed)
 
 
 @job

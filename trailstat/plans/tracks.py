@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from trailstat.operators import tracks as ops
 from trailstat.schemas import EXTENSIONS
 from trailstat.session import job, work_dir
+from trailstat.sources.gpx import gpx_points
 from trailstat.sources.tables import read_table
 from trailstat.sources.zones import write_report, write_zone, zone_path
 
@@ -113,7 +114,7 @@ def run_interval_report(
         "track_points": raw,
         "track_steps": ops.step_distances(profile),
         "track_running_distance": ops.cumulative_distance(profile),
-        "track_totals": ops.track_summary(profile, bias=bias),
+        "track_totals": ops.track_summary(ops.track_totals(raw, method, numbered=True), bias=bias),
         "track_windows": spark.read.parquet(zones.trusted),
         "track_window_classes": ops.window_classes(windows),
         "track_smoothed_classes": ops.smoothed_classes(windows),
@@ -137,6 +138,12 @@ def _profile(spark: SparkSession, tables: str, method: str = "legacy") -> DataFr
     return ops.point_profile(_points(spark, tables), method=method)
 
 
+@job
+def gpx_file_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Points of landed GPX files, the rows that every track job starts from."""
+    return gpx_points(read_table(spark, tables, "gpx_files"))
+
+
 @job
 def track_raw_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Numbered raw zone of the landed points, written under the shared work folder."""
@@ -185,7 +192,7 @@ def track_step_distances_haversine(spark: SparkSession, tables: str) -> DataFram
 
 @job
 def track_total_distance(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.total_distance(_profile(spark, tables))
+    return ops.total_distance(ops.track_totals(_points(spark, tables)))
 
 
 @job
@@ -195,7 +202,7 @@ def track_cumulative_distance(spark: SparkSession, tables: str) -> DataFrame:
 
 @job
 def track_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.track_summary(_profile(spark, tables))
+    return ops.track_summary(ops.track_totals(_points(spark, tables)))
 
 
 @job

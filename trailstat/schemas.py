@@ -135,7 +135,10 @@ EFFORTS = T.StructType(
     ]
 )
 
+GPX_FILES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("content", T.StringType())])
+
 TABLES = {
+    "gpx_files": GPX_FILES,
     "gpx_points": GPX_POINTS,
     "activities": ACTIVITIES,
     "effort_details": EFFORT_DETAILS,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailstat.operators.tables import union_tables
 from trailstat.schemas import GPX_POINTS, GPX_TRKPT
 
 
@@ -23,6 +24,11 @@ def write_zone(df: DataFrame, path: str) -> str:
     return path
 
 
+def named_results(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """Rows of several datasets under ``root``, each named in ``result``; missing columns are NULL."""
+    return union_tables(*(spark.read.parquet(f"{root}/{n}").select(F.lit(n).alias("result"), "*") for n in names))
+
+
 def write_report(df: DataFrame, path: str, header: bool = False) -> str:
     """Replace the CSV dataset at ``path``; by default without a header line.
 
@@ -45,6 +51,11 @@ def write_by_key(df: DataFrame, path: str, *keys: str) -> str:
     return path
 
 
+def gathered(df: DataFrame, key: str) -> DataFrame:
+    """Rows of one ``key`` together, but a key with very many rows spread over several tasks."""
+    return df.hint("rebalance", F.col(key))
+
+
 def write_text(df: DataFrame, path: str, column: str = "value") -> str:
     """Replace the text dataset at ``path``: one line per row of ``column``."""
     df.select(column).write.mode("overwrite").text(path)
