@@ -303,12 +303,47 @@ def test_versions_out_of_order(spark, scratch, duck):
     assert_same_rows(rows_of(rjobs.read_stored_efforts(spark, path)), duck_rows(duck, rjobs.RIDE_EFFORT_UPSERT_SQL))
 
 
-def test_power_report_writes_every_table(spark):
-    index = pjobs.ride_power_report(spark, tables_dir()).collect()
-    names = {r["table"] for r in index}
+def test_power_report_returns_every_result(spark):
+    report = pjobs.ride_power_report(spark, tables_dir())
+    names = {r["result"] for r in report.select("result").distinct().collect()}
     assert {"power_distribution", "polynomial_curve", "logistic_curve", "power_outliers"} <= names
-    for r in index:
-        spark.read.parquet(r["path"]).limit(1).collect()
+    boxes = pjobs.power_distribution(spark, tables_dir())
+    assert rows_of(report.filter("result = 'power_distribution'").select(*boxes.columns)) == rows_of(boxes)
+
+
+def test_model_comparison(spark):
+    rows = {(r["category"], r["model"]): r for r in pjobs.effort_model_comparison(spark, tables_dir()).collect()}
+    fits = {r["category"]: r for r in pjobs.logistic_fit(spark, tables_dir()).collect()}
+    assert len(rows) == 5 * len(fits)
+    for category, fit in fits.items():
+        found = rows[category, "logistic"]
+        assert found["n"] == fit["n"] and np.isclose(found["rmse"] ** 2 * fit["n"], fit["sse"])
+        r2 = [rows[category, f"degree {d}"]["r2"] for d in (1, 2, 3)]
+        assert 0 <= r2[0] <= r2[1] <= r2[2] <= 1
+
+
+def test_personal_records(spark):
+    # Made-up efforts: one is listed twice, one ties with the record, one has no date.
+    times = [(1, "2020-01-01", 300), (2, "2020-01-02", 310), (3, "2020-01-03", 290), (3, "2020-01-03", 290),
+             (4, "2020-01-04", 290), (5, "2020-01-05", 280), (6, None, 1)]
+    efforts = spark.createDataFrame([(7, 8, *t) for t in times], "athlete_id long, segment_id long, effort_id long, date string, duration_s long")
+    found = eops.personal_records(efforts.withColumn("date", F.col("date").cast("timestamp_ntz"))).orderBy("record_no").collect()
+    assert [(r["record_no"], r["effort_id"], r["duration_s"], r["gain_s"]) for r in found] == [(1, 1, 300, None), (2, 3, 290, 10), (3, 5, 280, 10)]
+
+
+def test_summaries_read_back(spark):
+    # Made-up rides: names with line breaks, outer spaces and a false date line; missing values.
+    rows = [(1, " Lunch\nDate: 2001-01-01 \nhome ", "2020-06-01 10:00:00", 12.345678, 10.0, 93605, 25.0, None),
+            (2, None, None, 0.0, 0.0, 0, 0.0, 199.96)]
+    summary = spark.createDataFrame(
+        rows, "activity_id long, name string, date string, dist_km double, elevation_m double, moving_time_s long, speed_kmh double, power_w double"
+    ).withColumn("date", F.col("date").cast("timestamp_ntz"))
+    found = eops.read_summaries(eops.summary_text(summary))
+    first, second = found.orderBy("activity_id").collect()
+    assert (first["name"], first["dist_km"], first["moving_time_s"], first["power_w"]) == (rows[0][1], 12.35, 93605, None)
+    assert (second["name"], second["date"], second["power_w"]) == (None, None, 200.0)
+    assert eops.summary_differences(found, summary).count() == 0
+    assert eops.summary_differences(found, summary.withColumn("name", F.lit("other"))).count() == 2
 
 
 def test_athlete_polynomials_match_numpy(spark):

@@ -150,6 +150,51 @@ def summary_dates(texts: DataFrame) -> DataFrame:
     )
 
 
+def read_summaries(texts: DataFrame) -> DataFrame:
+    """Typed rows from stored summaries ``(activity_id, value)``; ``None`` comes back as NULL.
+
+    The name is everything up to the last ``Date:`` line, so it may hold line breaks.
+    """
+    pattern = (
+        r"(?s)^Name: (.*)\nDate: ([^\n]*)\nDist: (\S+) km\nElevation: (\S+) m"
+        r"\nTime: (\S+)\nSpeed: (\S+) km/h\nPower: (\S+) w\s*$"
+    )
+
+    def part(i: int) -> Column:
+        return F.regexp_extract("value", pattern, i)
+
+    clock = F.split(part(5), ":")
+    hours, minutes, seconds = (F.get(clock, F.lit(i)).try_cast("long") for i in range(3))
+    return texts.select(
+        F.col("activity_id").cast("long").alias("activity_id"),
+        F.nullif(part(1), F.lit("None")).alias("name"),
+        part(2).try_cast("timestamp_ntz").alias("date"),
+        part(3).try_cast("double").alias("dist_km"),
+        part(4).try_cast("double").alias("elevation_m"),
+        (hours * 3600 + minutes * 60 + seconds).alias("moving_time_s"),
+        part(6).try_cast("double").alias("speed_kmh"),
+        part(7).try_cast("double").alias("power_w"),
+    )
+
+
+def summary_differences(read_back: DataFrame, summary: DataFrame) -> DataFrame:
+    """Activities whose summary read back differs from the table by more than rounding."""
+    def close(name: str, step: float) -> Column:
+        near = F.abs(F.col(f"r.{name}") - F.col(f"s.{name}")) <= step * 0.5000001
+        return F.coalesce(near, F.col(f"r.{name}").isNull() & F.col(f"s.{name}").isNull())
+
+    same = (
+        F.col("r.name").eqNullSafe(F.nullif(F.col("s.name"), F.lit("None")))
+        & F.col("r.date").eqNullSafe(F.date_trunc("second", "s.date").cast("timestamp_ntz"))
+        & F.col("r.moving_time_s").eqNullSafe(F.col("s.moving_time_s"))
+        & close("dist_km", 0.01) & close("elevation_m", 0.01) & close("speed_kmh", 0.01) & close("power_w", 0.1)
+    )
+    both = read_back.alias("r").join(summary.alias("s"), F.col("r.activity_id") == F.col("s.activity_id"), "full")
+    return both.filter(~F.coalesce(same, F.lit(False)) | F.col("r.activity_id").isNull() | F.col("s.activity_id").isNull()).select(
+        F.coalesce("r.activity_id", "s.activity_id").alias("activity_id"), F.struct("r.*").alias("text"), F.struct("s.*").alias("table")
+    )
+
+
 # --------------------------------------------------------------------------------------------
 # Efforts
 # --------------------------------------------------------------------------------------------
@@ -238,3 +283,22 @@ def upsert_efforts(activities: DataFrame, details: DataFrame, segments: DataFram
     return built.withColumn("_newest", newest).filter(F.col("fetched_at") == F.col("_newest")).select(
         *EFFORT_COLUMNS, F.col("fetched_at").alias("_version")
     )
+
+
+def personal_records(efforts: DataFrame) -> DataFrame:
+    """Efforts that beat all earlier times of their athlete on their segment, numbered from 1.
+
+    ``gain_s`` is the time gained on the record before. An effort listed in several activities
+    counts once; equal times are no record. Efforts without a date are left out.
+    """
+    by = ["athlete_id", "segment_id"]
+    timed = efforts.filter(F.col("date").isNotNull()).groupBy(*by, "effort_id").agg(
+        F.min("date").alias("date"), F.min("duration_s").alias("duration_s")
+    )
+    order = Window.partitionBy(*by).orderBy("date", "effort_id")
+    best = F.min("duration_s").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    records = timed.withColumn("_best", best).filter(F.col("_best").isNull() | (F.col("duration_s") < F.col("_best")))
+    return records.select(
+        *by, F.row_number().over(order).cast("int").alias("record_no"), "effort_id", "date", "duration_s",
+        (F.col("_best") - F.col("duration_s")).alias("gain_s"),
+    )

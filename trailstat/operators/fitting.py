@@ -11,6 +11,7 @@ import math
 import sys
 import zlib
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -364,3 +365,35 @@ def logistic_curve(models: DataFrame, lo: Column, hi: Column, by: Sequence[str],
     g = models.select(*by, "amplitude", "x0", "k", "offset", F.posexplode(linear_grid(lo, hi, num)).alias("i", "x"))
     y_hat = F.col("amplitude") / (1.0 + F.exp(-F.col("k") * (F.col("x") - F.col("x0")))) + F.col("offset")
     return g.select(*by, F.col("i").cast("int").alias("i"), "x", y_hat.alias("y_hat"))
+
+
+def model_comparison(df: DataFrame, best: DataFrame, x: str, y: str, best_y: str, by: Sequence[str]) -> DataFrame:
+    """How well each curve explains ``y``: one row per group and model with n, rmse and r2.
+
+    The polynomials of degree 1 to 3 are fitted to all rows, the logarithmic and the logistic curve
+    to the rows of ``best``. A model that could not be fitted has NULL errors.
+    """
+    at = F.col("_x")
+    logs, logistics = log_fit(best, x, best_y, by), logistic_fit(best, x, best_y, by)
+    polynomials = polynomial_fit(df, x, y, by)
+    curve = F.col("amplitude") / (1 + F.exp(-F.col("k") * (at - F.col("x0")))) + F.col("offset")
+    fits = [
+        (df, y, polynomials.withColumn("model", F.concat(F.lit("degree "), F.col("degree").cast("string"))), horner(F.col("coefs"), at)),
+        (best, best_y, logs.withColumn("model", F.lit("logarithmic")), F.col("a") + F.col("b") * F.log(at - F.col("x_min") + 1)),
+        (best, best_y, logistics.withColumn("model", F.lit("logistic")), curve),
+    ]
+
+    def errors(points: DataFrame, value: str, models: DataFrame, fitted: Column) -> DataFrame:
+        pairs = points.filter(F.col(value).isNotNull()).select(*by, F.col(x).alias("_x"), F.col(value).alias("_y"))
+        miss = F.col("_y") - fitted
+        return pairs.join(models.drop("n"), list(by)).groupBy(*by, "model").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(miss * miss).alias("_sse"),
+            F.when(F.min("_y") < F.max("_y"), F.var_pop("_y") * F.count(F.lit(1))).alias("_sst"),
+        )
+
+    found = reduce(DataFrame.unionByName, (errors(*fit) for fit in fits))
+    names = F.array(*map(F.lit, ("degree 1", "degree 2", "degree 3", "logarithmic", "logistic")))
+    return df.select(*by).distinct().withColumn("model", F.explode(names)).join(found, [*by, "model"], "left").select(
+        *by, "model", F.coalesce("n", F.lit(0)).alias("n"),
+        F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"), (1 - F.col("_sse") / F.col("_sst")).alias("r2"),
+    )

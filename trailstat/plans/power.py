@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from trailstat.operators import efforts as eops
 from trailstat.operators import fitting
 from trailstat.operators import power as ops
-from trailstat.plans.rides import RideInputs, ride_efforts, ride_sql
+from trailstat.plans.rides import RideInputs, read_efforts, ride_efforts, ride_sql
 from trailstat.session import job, work_dir
 from trailstat.sources.tables import read_table
-from trailstat.sources.zones import write_zone
+from trailstat.sources.zones import named_results, write_zone
 
 CAT = ["category"]
 X, Y = "avg_grade", "avg_power"
@@ -164,7 +164,8 @@ def logistic_curve(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_power_report(spark: SparkSession, efforts: DataFrame, root: str) -> DataFrame:
     """The whole analysis over a stored effort table: every distribution, fit and curve is
-    written under ``root``; returns one row per written table with its row count."""
+    written under ``root``. Returns the rows of all of them but the efforts, named by ``result``;
+    columns that a result lacks are NULL."""
     rows = ops.analysis_efforts(efforts)
     rows = rows.checkpoint(eager=True)
     by = ["category", "grade_bucket"]
@@ -191,20 +192,35 @@ def run_power_report(spark: SparkSession, efforts: DataFrame, root: str) -> Data
         ),
     }
     tables["power_outliers"] = ops.outliers(b, tables["power_distribution_by_category"], by, bounded_groups=True)
-    counts = []
     for name, df in tables.items():
-        path = f"{root}/{name}"
-        write_zone(df, path)
-        counts.append((name, path))
-    index = spark.createDataFrame(counts, "table string, path string")
-    return index
+        write_zone(df, f"{root}/{name}")
+    return named_results(spark, root, [name for name in tables if name != "analysis_efforts"])
+
+
+def stored_efforts(spark: SparkSession, tables: str, root: str) -> DataFrame:
+    """The effort table, stored under ``root`` and read back."""
+    return read_efforts(spark, write_zone(efforts_of(spark, tables), f"{root}/efforts"))
 
 
 @job
 def ride_power_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every distribution, fit and curve of the stored efforts."""
     root = work_dir(spark, "ride_power_report", fresh=True)
-    index = run_power_report(spark, efforts_of(spark, tables), root)
-    return index
+    return run_power_report(spark, stored_efforts(spark, tables, root), f"{root}/report")
+
+
+@job
+def effort_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each fitted curve explains power, per effort category."""
+    root = work_dir(spark, "effort_model_comparison", fresh=True)
+    rows = ops.analysis_efforts(stored_efforts(spark, tables, root))
+    return fitting.model_comparison(rows, ops.best_efforts(rows), X, Y, "best_power", CAT)
+
+
+@job
+def athlete_segment_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Each athlete's personal records on every segment of their road rides."""
+    return eops.personal_records(with_athlete(spark, tables, efforts_of(spark, tables)))
 
 
 # --------------------------------------------------------------------------------------------

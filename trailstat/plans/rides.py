@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,12 @@ from trailstat.sources.store import read_if_exists
 from trailstat.sources.tables import read_table
 from trailstat.sources.zones import write_by_key, write_text_by_key, write_zone
 
-STORED_EFFORTS = T.StructType(EFFORTS.fields + [T.StructField("_version", T.TimestampType())])
+STORED_EFFORTS = T.StructType(
+    EFFORTS.fields + [T.StructField("_version", T.TimestampType()), T.StructField("_bucket", T.IntegerType())]
+)
+
+# Files of the effort table that is kept current; choose more for a table beyond some 30 GB.
+EFFORT_BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -144,25 +149,32 @@ def merge_current_activities(spark: SparkSession, incoming: DataFrame, path: str
 
 
 def apply_versions(
-    spark: SparkSession, versions: DataFrame, details: DataFrame, segments: DataFrame, path: str
+    spark: SparkSession, versions: DataFrame, details: DataFrame, segments: DataFrame, path: str,
+    buckets: int = EFFORT_BUCKETS,
 ) -> None:
     """Apply landed activity versions to the effort table at ``path``.
 
     The newest writing version of each activity (a road ride with at least one effort) replaces
     that activity's stored rows, unless the stored rows come from a newer version already.
-    Only the activities that change are rewritten, so the step is idempotent and its result does
-    not depend on how the versions are split into calls or in which order they come.
+    The table is stored by a hash of the activity, and only buckets with a changed activity are read
+    and rewritten. The step is idempotent, and its result does not depend on how the versions are
+    split into calls or in which order they come. A table keeps the ``buckets`` it began with.
     """
-    candidates = ops.upsert_efforts(versions, details, segments)
+    bucket = F.pmod(F.hash("activity_id"), F.lit(buckets)).cast("int")
+    rows = ops.upsert_efforts(versions, details, segments).withColumn("_bucket", bucket)
     stored = read_if_exists(spark, path, STORED_EFFORTS)
     if stored is not None:
-        stored_version = stored.groupBy("activity_id").agg(F.max("_version").alias("_stored"))
-        candidates = candidates.join(stored_version, "activity_id", "left").filter(
-            F.col("_stored").isNull() | (F.col("_version") > F.col("_stored"))
-        ).drop("_stored")
-        # Materialise before replacing partitions of the table that the comparison reads.
-        candidates = candidates.checkpoint(eager=True)
-    write_by_key(candidates.repartition("activity_id"), path, "activity_id")
+        rows = rows.checkpoint(eager=True)
+        touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]  # at most `buckets`
+        both = rows.withColumn("_old", F.lit(False)).unionByName(
+            stored.filter(F.col("_bucket").isin(touched)).withColumn("_old", F.lit(True))
+        )
+        # An activity has few efforts. Rows of equal version are the same, and the stored ones stay.
+        newest = F.max(F.struct("_version", "_old")).over(Window.partitionBy("activity_id"))
+        rows = both.withColumn("_newest", newest).filter(F.struct("_version", "_old") == F.col("_newest"))
+        # Materialise before replacing the buckets that the merge reads.
+        rows = rows.drop("_old", "_newest").checkpoint(eager=True)
+    write_by_key(rows.repartition("_bucket"), path, "_bucket")
 
 
 def read_stored_efforts(spark: SparkSession, path: str) -> DataFrame:
@@ -195,12 +207,15 @@ def run_resumable_extract(
     done_df = read_if_exists(spark, progress)
     done = set() if done_df is None else {r["batch"] for r in done_df.collect()}
     processed = 0
-    for b in batch_bounds(inputs.activities, unit):
+    bounds = batch_bounds(inputs.activities, unit)
+    for b, following in zip(bounds, [*bounds[1:], None]):
         if b in done:
             continue
         if max_batches is not None and processed >= max_batches:
             break
-        rows = inputs.activities.filter(F.date_trunc(unit, "fetched_at") == F.lit(b))
+        rows = inputs.activities.filter(F.col("fetched_at") >= F.lit(b))
+        if following is not None:
+            rows = rows.filter(F.col("fetched_at") < F.lit(following))
         apply_versions(spark, rows, inputs.details, inputs.segments, store)
         mark = spark.createDataFrame([(b,)], "batch timestamp")
         mark.write.mode("append").parquet(progress)
@@ -274,6 +289,17 @@ def activity_summary_lines(spark: SparkSession, tables: str) -> DataFrame:
     return ops.summary_lines(ride_summaries(RideInputs.read(spark, tables)))
 
 
+@job
+def activity_summary_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
+    """Summaries written as text and read back; rows that differ from the table are stored beside them."""
+    summary = ride_summaries(RideInputs.read(spark, tables))
+    root = work_dir(spark, "activity_summary_roundtrip", fresh=True)
+    write_summaries(summary, f"{root}/summaries")
+    read_back = ops.read_summaries(spark.read.text(f"{root}/summaries", wholetext=True))
+    write_zone(ops.summary_differences(read_back, summary), f"{root}/differences")
+    return read_back
+
+
 def label_with_summaries(efforts: DataFrame, summary_texts: DataFrame) -> DataFrame:
     """Efforts with the activity date read from their activity's seven-line summary (stored
     summaries from ``spark.read.text(path, wholetext=True)``, or ``summary_text`` rows)."""

@@ -9,6 +9,8 @@ Each job reads a landing folder as a file stream and handles every micro-batch w
 2. only the entities touched by the batch are recomputed from their landed rows, and their
    partitions of the output table are replaced (dynamic partition overwrite).
 
+Post statistics depend on one body each, so that job just stores a version per arriving body.
+
 Progress lives in the stream's checkpoint folder, so a stopped job resumes where it stopped and
 the final tables do not depend on batch sizes, arrival order or restarts.
 """
@@ -26,7 +28,7 @@ from trailstat.plans.rides import apply_versions, read_stored_efforts
 from trailstat.plans.tracks import RAW_SCHEMA, REPORT_SCHEMA
 from trailstat.schemas import ACTIVITIES, GPX_POINTS, POST_BODIES
 from trailstat.sources.store import read_if_exists
-from trailstat.sources.zones import write_by_key
+from trailstat.sources.zones import gathered, write_by_key
 
 
 def _file_stream(spark: SparkSession, landing: str, schema, files_per_batch: int) -> DataFrame:
@@ -44,9 +46,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
 
 
 def _touched(batch: DataFrame, column: str) -> DataFrame:
-    # The distinct keys of one micro-batch, a table bounded by the batch size; a semi join on a
-    # partition column lets Spark prune the landed store to the touched partitions.
-    return F.broadcast(batch.select(column).distinct())
+    return batch.select(column).distinct()
 
 
 # --------------------------------------------------------------------------------------------
@@ -63,7 +63,7 @@ def track_batch(spark: SparkSession, batch: DataFrame, root: str, report: bool)
     touched = _touched(batch, "file_name")
     landed = spark.read.schema(GPX_POINTS).parquet(landed_path).join(touched, "file_name", "left_semi")
     raw = track_ops.index_points(landed)
-    write_by_key(raw.repartition("_ref"), f"{root}/raw", "_ref")
+    write_by_key(gathered(raw, "_ref"), f"{root}/raw", "_ref")
     if report:
         refs = touched.withColumnRenamed("file_name", "_ref")
         profile = track_ops.point_profile(spark.read.schema(RAW_SCHEMA).parquet(f"{root}/raw")
@@ -118,19 +118,14 @@ def read_effort_store(spark: SparkSession, store: str) -> DataFrame:
 STATS_SCHEMA = "blog_id bigint, post_id string, num string, date timestamp, wc int"
 
 
-def blog_batch(spark: SparkSession, batch: DataFrame, items: DataFrame, root: str) -> None:
-    """Land one batch of post bodies under their blog and recompute the touched blogs' stats."""
-    keyed = batch.join(items.select("selfLink", "blog_id").distinct(), "selfLink")
-    if keyed.isEmpty():
-        return
-    keyed.write.mode("append").partitionBy("blog_id").parquet(f"{root}/bodies")
-    touched = _touched(keyed, "blog_id")
-    bodies = spark.read.schema(
-        "selfLink string, fetched_at timestamp, content string, blog_id bigint"
-    ).parquet(f"{root}/bodies").join(touched, "blog_id", "left_semi").drop("blog_id")
-    current = latest_version(bodies, "selfLink")
-    posts = post_ops.attach_bodies(items.join(touched, "blog_id", "left_semi"), current)
-    write_by_key(post_ops.post_stats(posts).repartition("blog_id"), f"{root}/stats", "blog_id")
+def blog_batch(batch: DataFrame, number: int, items: DataFrame, root: str) -> None:
+    """Store the statistics of the posts whose bodies are in this batch, as new versions.
+
+    No other post is read or parsed. A repeated batch replaces its own versions.
+    """
+    bodies = latest_version(batch, "selfLink").withColumn("has_body", F.col("content").isNotNull())
+    stats = post_ops.post_stats(items.join(bodies, "selfLink"), "fetched_at", "has_body")
+    stats.write.mode("overwrite").parquet(f"{root}/versions/batch={number}")
 
 
 def start_blog_stream(
@@ -140,11 +135,13 @@ def start_blog_stream(
     """Keep post statistics current while post bodies arrive; listings are read as they stand."""
     items = post_ops.listing_items(listings)
     stream = _file_stream(spark, landing, POST_BODIES, files_per_batch)
-    return _run(stream, lambda b, _id: blog_batch(spark, b, items, root), checkpoint)
+    return _run(stream, lambda batch, number: blog_batch(batch, number, items, root), checkpoint)
 
 
 def read_blog_stats(spark: SparkSession, root: str) -> DataFrame:
-    stats = read_if_exists(spark, f"{root}/stats", STATS_SCHEMA)
-    if stats is None:
+    """Current statistics: the version of each post with the newest body; without a body it drops out."""
+    versions = read_if_exists(spark, f"{root}/versions")
+    if versions is None:
         return spark.createDataFrame([], STATS_SCHEMA)
-    return stats.select("blog_id", "post_id", "num", "date", "wc")
+    current = latest_version(versions.drop("batch"), "post_id").filter("has_body")
+    return current.select("blog_id", "post_id", "num", "date", "wc")
