@@ -12,6 +12,7 @@ from trailstat.llm.packing import cut, pack_documents, place_lengths
 
 def test_round_trip_of_all_tokens(spark):
     rows = odd_documents()
+    rows.append((9001, "spelt out  <|endoftext|>  twice<|endoftext|>", *rows[0][2:]))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     found = pack_documents(spark.createDataFrame(rows, SCHEMA), length=256, with_tokens=True).collect()
     texts = {r[0]: r[1] or "" for r in rows}

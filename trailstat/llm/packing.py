@@ -30,6 +30,9 @@ from trailstat.llm.tables import number_within, stored
 # Split pattern of the byte-level vocabulary, written with possessive repeats.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+# Tokens of the vocabulary that a text may spell out.
+SPECIAL = {"<|endoftext|>": 50256}
+
 _encoders: dict = {}
 
 
@@ -40,7 +43,7 @@ def encoder(path: str):
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encoders[path] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        _encoders[path] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
     return _encoders[path]
 
 
@@ -57,11 +60,11 @@ def tokenised_pieces(
                         ("ids_crc32", pa.int64())] + [("tokens", pa.list_(pa.int32()))] * with_tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_ordinary
+        encode = encoder(vocabulary).encode
         for batch in batches:
             rows = []
             for identifier, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), end_token], dtype="<u4")
+                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_token], dtype="<u4")
                 starts = cut(len(ids), length)
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     part = ids[start:end]
