@@ -21,6 +21,7 @@ Null identifiers and repeated rows form classes like others. An empty table give
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,14 +34,20 @@ from trailstat.llm.hashed_words import mix, shingle_hashes, word_hashes
 from trailstat.llm.tables import small, stored
 
 SKETCH = 64
-# Least share of a sketch that linked documents have in common; at similarity 0.8 a pair falls
-# below it about once in a thousand, at 0.85 about once in a million.
-COMMON = 0.62
 BLOCK_SHINGLES = 500_000
 BLOCK_ROWS = 1024
 CELLS = 1 << 22  # of an incidence matrix at a time
 
 
+def common_share(percent: int) -> float:
+    """Least share of a sketch that documents linked at ``percent`` have in common.
+
+    It lies five standard deviations below the similarity, so about one pair in a million falls short.
+    """
+    similarity = percent / 100
+    return similarity - 5 * math.sqrt(similarity * (1 - similarity) / SKETCH)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, rows)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([*rows, np.zeros(0, np.uint64)]).view(np.int64))
@@ -78,7 +85,7 @@ def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
     return docs.mapInArrow(run, "id long, shingles array<long>")
 
 
-def rare_values(classes: DataFrame) -> DataFrame:
+def rare_values(classes: DataFrame, percent: int) -> DataFrame:
     """(value, id, n_shingles): for every class the rarest values of its sketch that others share.
 
     As many values are looked at as two linked documents can differ in, plus one; those that no
@@ -88,7 +95,7 @@ def rare_values(classes: DataFrame) -> DataFrame:
     shared = postings.groupBy("value").agg(F.count("*").alias("lists")).filter("lists > 1")
     found = postings.join(shared, "value")
     of_class = Window.partitionBy("id")
-    needed = F.col("kept") - F.ceil(F.col("kept") * COMMON) + 1 - (F.col("kept") - F.count("*").over(of_class))
+    needed = F.col("kept") - F.ceil(F.col("kept") * common_share(percent)) + 1 - (F.col("kept") - F.count("*").over(of_class))
     nth = F.row_number().over(of_class.orderBy("lists", "value"))
     central = F.sum("lists").over(of_class)
     return (
@@ -133,7 +140,7 @@ def compare_blocks(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarra
 
     values, ends = column("sketch")
     kept = np.diff(ends)
-    likely = overlaps(values, ends, rows, others) >= COMMON * np.minimum(kept[rows][:, None], kept[others][None, :])
+    likely = overlaps(values, ends, rows, others) >= common_share(percent) * np.minimum(kept[rows][:, None], kept[others][None, :])
     likely &= ids[rows][:, None] != ids[others][None, :]
     rows, others = rows[likely.any(axis=1)], others[likely.any(axis=0)]
     if not len(rows):
@@ -161,7 +168,7 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str
     classes = stored(
         filled.groupBy(*same_set).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "near_copies_classes"
     )
-    lists = stored(rare_values(classes), "near_copies_lists")
+    lists = stored(rare_values(classes, percent), "near_copies_lists")
     heads = lists.groupBy("value").agg(F.max_by("id", F.struct("central", -F.col("id"))).alias("head"), F.count("*").alias("held"))
     groups = stored(lists.join(heads.filter("held > 1"), "value").select("head", "id", "n_shingles").distinct(), "near_copies_groups")
 
