@@ -181,6 +181,40 @@ def test_short_tracks(spark):
     assert ops.total_distance(ops.track_totals(pts)).count() == 2
 
 
+def stretches_of(windows, points):
+    """Runs of equal class read window by window, with the start time and heart rates of their points."""
+    found = []
+    for end, length, _, cat2 in windows:
+        if not found or found[-1][0] != cat2:
+            found.append([cat2, end - 3, end, 0.0])
+        found[-1][2] = end
+        found[-1][3] += length
+    result = []
+    for number, (cat2, start, end, dist) in enumerate(found, start=1):
+        rates = [p["extensions"]["TrackPointExtension"]["hr"] for p in points[start + 1:end + 1]
+                 if p["extensions"] and p["extensions"]["TrackPointExtension"]]
+        rates = [rate for rate in rates if rate is not None]
+        mean = pytest.approx(sum(rates) / len(rates)) if rates else None
+        result.append((number, cat2, start, end, points[start]["time"], pytest.approx(dist, abs=0.02), end - start, mean))
+    return result
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_stretches_match_a_walk_along_each_track(spark, tables):
+    points = {}
+    for row in ops.index_points(jobs._points(spark, tables_dir(tables))).orderBy("_ref", "tot_s").collect():
+        points.setdefault(row["_ref"], []).append(row)
+    expected = {name: stretches_of(walk(track)[1], track) for name, track in points.items() if len(track) > 3}
+    profile = ops.point_profile(jobs._points(spark, tables_dir(tables))).checkpoint()
+    for block_windows in (ops.BLOCK_WINDOWS, 9):
+        found = {}
+        rows = ops.interval_stretches(profile, ops.window_table(profile), block_windows=block_windows)
+        for r in rows.orderBy("_ref", "stretch_no").collect():
+            found.setdefault(r["_ref"], []).append(
+                (r["stretch_no"], r["cat2"], r["from_s"], r["to_s"], r["started_at"], r["dist_m"], r["time_s"], r["avg_hr"]))
+        assert found == expected
+
+
 def test_chunks_and_blocks_do_not_change_results(spark):
     """Small chunks and blocks split every track; the tables must not change."""
     pts = jobs._points(spark, tables_dir("sf0.001"))

@@ -453,6 +453,70 @@ def interval_report(windows: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+def _merged_runs(rows: DataFrame, group: list[str]) -> DataFrame:
+    """One row per longest run of consecutive rows of equal ``cat2`` within each group, in ``tot_s`` order.
+
+    ``_run`` numbers the runs of a group from 1.
+    """
+    w = Window.partitionBy(*group).orderBy("tot_s")
+    starts = (F.row_number().over(w) == 1) | ~F.col("cat2").eqNullSafe(F.lag("cat2").over(w))
+    return (
+        rows.withColumn("_starts", starts.cast("int"))
+        .withColumn("_run", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*group, "_run")
+        .agg(
+            F.first("cat2").alias("cat2"),
+            F.max("tot_s").alias("tot_s"),
+            F.max_by("time", "tot_s").alias("time"),
+            F.sum("win_m").alias("win_m"),
+            F.sum("_hr_sum").alias("_hr_sum"),
+            F.sum("_hr_count").alias("_hr_count"),
+        )
+    )
+
+
+def interval_stretches(
+    profile: DataFrame, windows: DataFrame, n: int = 3, block_windows: int = BLOCK_WINDOWS
+) -> DataFrame:
+    """Every fast and slow stretch of a track in order: its start, distance, pace and heart rate.
+
+    A stretch is a longest run of consecutive windows with equal ``cat2``. Runs are found within
+    blocks of windows first and joined across blocks afterwards, so only rows of whole runs, not
+    windows, are ordered along a track. ``avg_hr`` covers the stretch's points after its first
+    one and is NULL without heart rates.
+    """
+    heart_rate = F.col("extensions.TrackPointExtension.hr")
+    ends = profile.groupBy("_ref", (F.ceil(F.col("tot_s") / n) * n).cast("int").alias("tot_s")).agg(
+        F.max("time").alias("time"),
+        F.sum(heart_rate).alias("_hr_sum"),
+        F.count(heart_rate).alias("_hr_count"),
+    )
+    block = F.floor(F.col("tot_s") / (n * block_windows))
+    rows = windows.select("_ref", "tot_s", "win_m", "cat2").join(ends, ["_ref", "tot_s"]).withColumn("_block", block)
+    # The track's first point is a run of its own, number 1, and gives the first stretch its start.
+    runs = _merged_runs(_merged_runs(rows, ["_ref", "_block"]).drop("_run", "_block"), ["_ref"])
+    w = Window.partitionBy("_ref").orderBy("_run")
+    dist = F.round("win_m", 2)
+    time_s = (F.col("tot_s") - F.col("from_s")).cast("long")
+    return (
+        runs.withColumn("from_s", F.lag("tot_s").over(w))
+        .withColumn("started_at", F.lag("time").over(w))
+        .filter(F.col("_run") > 1)
+        .select(
+            "_ref",
+            (F.col("_run") - 1).cast("int").alias("stretch_no"),
+            "cat2",
+            "from_s",
+            F.col("tot_s").alias("to_s"),
+            "started_at",
+            dist.cast("double").alias("dist_m"),
+            time_s.alias("time_s"),
+            format_pace(dist, time_s).alias("pace_min_km"),
+            F.try_divide("_hr_sum", "_hr_count").alias("avg_hr"),
+        )
+    )
+
+
 def report_head(report: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` report rows in ``(_ref, cat2)`` order, numbered from 1."""
     top = report.orderBy("_ref", "cat2").limit(n)

@@ -223,6 +223,14 @@ def track_smoothed_classes(spark: SparkSession, tables: str) -> DataFrame:
     return ops.smoothed_classes(ops.window_table(_profile(spark, tables)))
 
 
+@job
+def track_interval_stretches(spark: SparkSession, tables: str) -> DataFrame:
+    """Every single fast and slow stretch of each track, in order."""
+    # Both the windows and the heart rates come from the profile: number the points once.
+    profile = _profile(spark, tables).checkpoint(eager=True)
+    return ops.interval_stretches(profile, ops.window_table(profile))
+
+
 @job
 def track_report_head(spark: SparkSession, tables: str) -> DataFrame:
     return ops.report_head(ops.interval_report(ops.window_table(_profile(spark, tables))))
