@@ -1,10 +1,12 @@
 import random
 
+import pyarrow as pa
 from odd_documents import SCHEMA, odd_documents, sentence
 from pyspark.sql import functions as F
 
+from trailstat.llm.hashed_words import word_hashes
 from trailstat.llm.labelled import label_sample
-from trailstat.llm.toxicity import toxicity_scorer
+from trailstat.llm.toxicity import Keys, corpus_contexts, toxicity_scorer
 
 
 def corpus(seed=1, n=400):
@@ -47,3 +49,16 @@ def test_without_labels_or_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     score = toxicity_scorer(empty, label_sample(none, F.col("toxic"), 10))
     assert empty.select(score(F.col("text"))).count() == 0
+
+
+def test_different_predecessors_are_counted_without_limit(spark):
+    texts = [f"p{i} often" for i in range(5000)] + [f"p{i} seldom" for i in range(700)] * 2
+    texts += ["often", "often", "seller p1", "selling p1", None, ""]
+    known = next(word_hashes(pa.array(["often seldom sellers"])))
+    words, stems = Keys(known.hashes[:2]), Keys(known.stems()[2:])
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    found = {r.unit: r.contexts for r in corpus_contexts(docs, words, stems).collect()}
+    often, seldom = words.find(known.hashes[:2])
+    # "often" also starts a text; the rest are p0 to p4999 at a start and p1 after two words.
+    # "seller" begins like the third known word, "selling" does not.
+    assert found == {often: 5001, seldom: 700, 2: 1, 3: 5000 + 2 + 1}

@@ -2,13 +2,15 @@
 
 Each class (toxic and ordinary labelled texts) has a model of words with absolute discounting. What
 the discount frees backs off to the class's model of word beginnings, and from there to counts
-shared by both classes: in how many different contexts a word follows, over all documents. So a
+shared by both classes: after how many different words a word stands, over all documents. So a
 word that a class has hardly seen costs both classes the same, and only well-attested expressions
 speak for one of them. A document's score compares its two log-likelihoods, normalised by its
 length, and a logistic curve fitted on the labelled texts turns the comparison into a probability.
 
-Counts are kept in a fixed number of hashed cells, so the model's size does not grow with the corpus.
-Labels come from a bounded sample (``rows``, 20,000 by default); the shared counts cover every document.
+Labels come from a bounded sample (``rows``, 20,000 by default), and so do the words that can tell the
+classes apart: those that a class holds more often than the discount. The different predecessors of
+these words are counted over every document. All other words cost both classes the same, so one
+total for the others of each beginning, and one for the rest, complete the shared distribution.
 Null, empty and blank texts get the score of an even comparison. With labels of one class only, every
 score is the share of toxic labels (0.5 without labels).
 """
@@ -22,80 +24,150 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailstat.llm.hashed_words import word_hashes
+from trailstat.llm.hashed_words import mix, word_hashes
+from trailstat.llm.tables import stored
 
-CELLS = 1 << 19  # for words, and as many for their beginnings
-CONTEXTS = 64
 DISCOUNT = 3.0
 MARKED = 1.6  # a word five times as likely under one class speaks for it
 LABELLED_ROWS = 20_000
+BLOCK_BITS = 12
+KEY_BYTES = 7  # hold what BLOCK_BITS leave of 64 bits
+HELD_PAIRS = 1 << 22
+TOTAL, WORD, STEM = range(3)
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _cells(words) -> tuple[np.ndarray, np.ndarray]:
-    mask = np.uint64(CELLS - 1)
-    return (words.hashes & mask).astype(np.int64), (words.stems() & mask).astype(np.int64) + CELLS
+class Keys:
+    """Sorted hashes and where a hash stands among them; ``len(keys)`` stands for all others."""
 
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.append(np.sort(hashes), np.uint64(2**64 - 1))
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """(cell, toxic, ordinary, contexts) over all rows of text and _label.
+    def __len__(self) -> int:
+        return len(self.hashes) - 1
 
-    ``contexts`` is a bit set of the hashed words that come before, which merges across tasks.
-    """
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.hashes, hashes)
+        return np.where(self.hashes[at] == hashes, at, len(self))
+
+
+def sample_counts(sample: DataFrame) -> DataFrame:
+    """(kind, key, stem, ordinary, toxic): how often each class of ``sample`` (text, _label) holds a word or
+    a beginning of words, if one does more often than DISCOUNT, and the number of its words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2 * CELLS), dtype=np.int64)
-        seen = np.zeros(2 * CELLS * CONTEXTS, dtype=bool)
         for batch in batches:
-            labels = batch.column(1).fill_null(-1).to_numpy(zero_copy_only=False)
+            labels = batch.column(1).to_numpy(zero_copy_only=False)
             for words in word_hashes(batch.column(0)):
-                if not len(words.hashes):
-                    continue
-                before = np.roll(words.hashes, 1) >> np.uint64(58)
-                before[words.bounds[:-1][words.bounds[:-1] < len(before)]] = 0
-                for cells in _cells(words):
-                    seen[cells * CONTEXTS + before.astype(np.int64)] = True
-                for i in np.flatnonzero(labels[words.first:words.first + len(words.bounds) - 1] >= 0):
-                    start, end = words.bounds[i], words.bounds[i + 1]
-                    for cells in _cells(words):
-                        np.add.at(counts[labels[words.first + i]], cells[start:end], 1)
-        bits = np.packbits(seen.reshape(-1, CONTEXTS), axis=1, bitorder="little").view(np.int64).ravel()
-        used = np.flatnonzero(bits)
-        for part in np.array_split(used, len(used) // 50_000 + 1):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part.astype(np.int32)), pa.array(counts[1, part]), pa.array(counts[0, part]), pa.array(bits[part])],
-                names=["cell", "toxic", "ordinary", "contexts"],
-            )
-
-    parts = docs.mapInArrow(run, "cell int, toxic long, ordinary long, contexts long")
-    return parts.groupBy("cell").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.bit_or("contexts").alias("contexts")
+                length = np.diff(words.bounds)
+                toxic = np.repeat(labels[words.first:words.first + len(length)], length)
+                stems = words.stems()
+                for kind, keys in ((TOTAL, np.zeros_like(stems)), (WORD, words.hashes), (STEM, stems)):
+                    keys, first, where = np.unique(keys, return_index=True, return_inverse=True)
+                    counts = [np.bincount(where[toxic == c], minlength=len(keys)) for c in (0, 1)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)),
+                         pa.array(stems[first].view(np.int64)), *map(pa.array, counts)],
+                        names=["kind", "key", "stem", "ordinary", "toxic"],
+                    )
+
+    parts = sample.mapInArrow(run, "kind int, key long, stem long, ordinary long, toxic long")
+    sums = parts.groupBy("kind", "key").agg(
+        F.min("stem").alias("stem"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")
     )
+    return sums.filter((F.col("kind") == TOTAL) | (F.greatest("ordinary", "toxic") > DISCOUNT))
+
+
+def corpus_contexts(texts: DataFrame, words: Keys, stems: Keys) -> DataFrame:
+    """(unit, contexts): the number of different pairs of a word and the word before it.
+
+    Units are the ``words``, then for each of ``stems`` all other words that begin so, then the rest.
+    Every task sends its different pairs once, packed by blocks of their hashes, so that a word with
+    any number of predecessors is spread over all blocks.
+    """
+    bits = (len(words) + len(stems)).bit_length()
+    rest = np.uint64(64 - BLOCK_BITS - bits)
+    known = texts.sparkSession.sparkContext.broadcast((words, stems))
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = np.unique(np.concatenate(held))
+        blocks, starts = np.unique(pairs >> np.uint64(64 - BLOCK_BITS), return_index=True)
+        data = pairs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+        ends = [*(starts[1:] * KEY_BYTES).tolist(), len(data)]
+        parts = [data[start:end] for start, end in zip((starts * KEY_BYTES).tolist(), ends)]
+        return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array(parts, pa.binary())], names=["block", "pairs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, stems = known.value
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for found in word_hashes(batch.column(0)):
+                if not len(found.hashes):
+                    continue
+                before = np.roll(found.hashes, 1)
+                before[found.bounds[:-1][found.bounds[:-1] < len(before)]] = 0
+                unit = words.find(found.hashes)
+                other = unit == len(words)
+                unit[other] += stems.find(found.stems()[other])
+                pair = mix(before * _FACTOR + found.hashes)
+                block = pair >> np.uint64(64 - BLOCK_BITS) << np.uint64(64 - BLOCK_BITS)
+                held.append(block | unit.astype(np.uint64) << rest | pair & ((np.uint64(1) << rest) - np.uint64(1)))
+                if sum(map(len, held)) >= HELD_PAIRS:
+                    yield packed(held)
+                    held = []
+        if held:
+            yield packed(held)
+
+    def count(block: pa.Table) -> pa.Table:
+        data = np.frombuffer(b"".join(block["pairs"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+        pairs = np.zeros((len(data), 8), np.uint8)
+        pairs[:, :KEY_BYTES] = data
+        pairs = np.unique(pairs.view("<u8").ravel() & np.uint64(2**(64 - BLOCK_BITS) - 1))
+        units, contexts = np.unique(pairs >> rest, return_counts=True)
+        return pa.table({"unit": units.astype(np.int32), "contexts": contexts.astype(np.int64)})
+
+    blocks = texts.select("text").mapInArrow(run, "block int, pairs binary").groupBy("block")
+    return blocks.applyInArrow(count, "unit int, contexts long").groupBy("unit").agg(F.sum("contexts").alias("contexts"))
 
 
 class Model:
-    """Counts by cell, index 1 the toxic class, and the shared distribution they back off to."""
-
-    def __init__(self, cell: np.ndarray, counts: np.ndarray, contexts: np.ndarray):
-        self.counts = np.zeros((2, 2 * CELLS), dtype=np.float32)
-        self.counts[:, cell] = counts
-        zeros = np.full(2 * CELLS, CONTEXTS, dtype=float)
-        zeros[cell] -= np.unpackbits(contexts.astype(np.int64).view(np.uint8).reshape(-1, 8), axis=1).sum(axis=1)
-        shared = CONTEXTS * np.log(CONTEXTS / np.maximum(zeros, 0.5)) + 0.5  # linear counting
-        words, stems = slice(0, CELLS), slice(CELLS, None)
-        for half in (words, stems):
-            shared[half] /= shared[half].sum()
-        self.shared = shared.astype(np.float32)
-        self.total = np.maximum(self.counts[:, words].sum(axis=1, dtype=float), 1.0)
-        kept = np.maximum(self.counts - DISCOUNT, 0)
-        self.free_words, self.free_stems = (
-            np.maximum(1 - kept[:, half].sum(axis=1, dtype=float) / self.total, 1e-6) for half in (words, stems)
-        )
+    """Class counts, index 1 the toxic class, and the shared distribution they back off to.
+
+    Both are kept by place among the known words and beginnings; the last place stands for all others.
+    """
+
+    def __init__(self, sample: pa.Table):
+        column = {name: sample[name].to_numpy() for name in sample.column_names}
+        both = np.stack([column["ordinary"], column["toxic"]]).astype(float)
+        self.total = np.maximum(both[:, column["kind"] == TOTAL].sum(axis=1), 1.0)
+        self.keys, self.counts, self.free, self.shared = [], [], [], []
+        for kind in (WORD, STEM):
+            own = np.flatnonzero(column["kind"] == kind)
+            own = own[np.argsort(column["key"][own].view(np.uint64))]
+            if kind == WORD:
+                stems = column["stem"][own].view(np.uint64)
+            self.keys.append(Keys(column["key"][own].view(np.uint64)))
+            self.counts.append(np.column_stack([both[:, own], np.zeros(2)]))
+            self.free.append(np.maximum(1 - self.kept(self.counts[-1]).sum(axis=1) / self.total, 1e-6))
+        self.stem_of = self.keys[1].find(stems)
+
+    @staticmethod
+    def kept(counts: np.ndarray) -> np.ndarray:
+        return np.maximum(counts - DISCOUNT, 0)
+
+    def share(self, contexts: pa.Table) -> None:
+        """Set the shared distribution from the result of ``corpus_contexts``."""
+        words, stems = map(len, self.keys)
+        found = np.zeros(words + stems + 1)
+        found[contexts["unit"].to_numpy()] = contexts["contexts"].to_numpy()
+        begins = found[words:] + np.bincount(self.stem_of, found[:words], stems + 1)
+        # What no class holds costs both the same, whatever its share.
+        self.shared = [np.append(np.maximum(n, 1) / max(found.sum(), 1), 1) for n in (found[:words], begins[:-1])]
 
     def log_likelihood(self, c: int, word: np.ndarray, stem: np.ndarray, own: list[np.ndarray]) -> np.ndarray:
-        """Per word under class ``c``, without the counts ``own`` of the text itself."""
-        begins = np.maximum(self.counts[c][stem] - own[1] - DISCOUNT, 0) / self.total[c]
-        begins = begins / self.shared[stem] + self.free_stems[c]
-        whole = np.maximum(self.counts[c][word] - own[0] - DISCOUNT, 0) / self.total[c]
-        return np.log(whole + self.free_words[c] * begins * self.shared[word])
+        """Per word under class ``c``, relative to its share, without the counts ``own`` of the text itself."""
+        begins = self.kept(self.counts[1][c][stem] - own[1]) / self.total[c] / self.shared[1][stem] + self.free[1][c]
+        whole = self.kept(self.counts[0][c][word] - own[0]) / self.total[c] / self.shared[0][word]
+        return np.log(whole + self.free[0][c] * begins)
 
     def compare(self, texts: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
         """Per text, the difference of its log-likelihoods over its length, then how far marked
@@ -105,13 +177,15 @@ class Model:
         """
         result = np.zeros((len(texts), 3))
         for words in word_hashes(texts):
-            word, stem = _cells(words)
+            word, stem = self.keys[0].find(words.hashes), self.keys[1].find(words.stems())
             length = np.diff(words.bounds)
             own = [[0, 0], [0, 0]]
             if labels is not None:
                 row = np.repeat(np.arange(len(length)), length)
-                for k, cells in enumerate((word, stem)):
-                    _, where, counts = np.unique(row * 2 * CELLS + cells, return_inverse=True, return_counts=True)
+                for k, places in enumerate((word, stem)):
+                    _, where, counts = np.unique(
+                        row * (len(self.keys[k]) + 1) + places, return_inverse=True, return_counts=True
+                    )
                     for c in (0, 1):
                         own[c][k] = np.where(labels[words.first + row] == c, counts[where], 0)
             marks = self.log_likelihood(1, word, stem, own[1]) - self.log_likelihood(0, word, stem, own[0])
@@ -145,18 +219,17 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     spark = docs.sparkSession
     texts = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("_label_id"))
     labelled = F.broadcast(labels)  # bounded by the size of the sample
-    counts = corpus_counts(texts.join(labelled, "_label_id", "left").select("text", "_label")).toArrow()  # at most 2 * CELLS rows
-    column = {name: counts[name].to_numpy() for name in counts.column_names}
-    model = spark.sparkContext.broadcast(
-        Model(column["cell"], np.stack([column["ordinary"], column["toxic"]]), column["contexts"])
-    )
+    sample = stored(texts.join(labelled, "_label_id").select("text", "_label"), "toxicity_sample")
+    fitted = Model(sample_counts(sample).toArrow())
+    contexts = stored(corpus_contexts(texts, *fitted.keys), "toxicity_contexts")
+    fitted.share(contexts.toArrow())  # a row per known word or beginning of the sample
+    model = spark.sparkContext.broadcast(fitted)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = model.value.compare(batch.column(0), batch.column(1).to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), batch.column(1)], names=["mean", "root", "marked", "label"])
 
-    sample = texts.join(labelled, "_label_id").select("text", "_label")
     known = sample.mapInArrow(features, "mean double, root double, marked double, label int").toArrow()
     toxic = known["label"].to_numpy().astype(float)
     if len(set(toxic)) < 2:
