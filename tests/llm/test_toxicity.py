@@ -62,3 +62,21 @@ def test_different_predecessors_are_counted_without_limit(spark):
     # "often" also starts a text; the rest are p0 to p4999 at a start and p1 after two words.
     # "seller" begins like the third known word, "selling" does not.
     assert found == {often: 5001, seldom: 700, 2: 1, 3: 5000 + 2 + 1}
+
+
+def test_an_expression_of_ordinary_words_counts(spark):
+    """Made-up texts: all hold the same two words, the toxic ones side by side."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(600):
+        words = sentence(rng, 40).split()
+        for _ in range(2):
+            at = rng.randrange(5, 30)
+            words[at:at] = ["cold", "fish"] if i % 4 == 0 else ["fish", words[at], "cold"]
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, x) for i, _, x in rows if i < 400], "doc_id long, toxic int")
+    score = toxicity_scorer(docs, label_sample(labels, F.col("toxic"), 1000))
+    found = {r.doc_id: r.score for r in docs.select("doc_id", score(F.col("text")).alias("score")).collect()}
+    held = [(found[i] >= 0.3, bool(x)) for i, _, x in rows if i >= 400]
+    assert sum(a == b for a, b in held) >= 0.95 * len(held)

@@ -1,8 +1,9 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
-Each class (toxic and ordinary labelled texts) has a model of words with absolute discounting. What
-the discount frees backs off to the class's model of word beginnings, and from there to counts
-shared by both classes: after how many different words a word stands, over all documents. So a
+Each class (toxic and ordinary labelled texts) has a model of words given the word before, with
+absolute discounting, so that an expression of ordinary words has evidence of its own. What the
+discount frees backs off to the class's model of single words, then to that of word beginnings, and
+from there to counts shared by both classes: after how many different words a word stands, over all documents. So a
 word that a class has hardly seen costs both classes the same, and only well-attested expressions
 speak for one of them. A document's score compares its two log-likelihoods, normalised by its
 length, and a logistic curve fitted on the labelled texts turns the comparison into a probability.
@@ -24,19 +25,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailstat.llm.hashed_words import mix, word_hashes
+from trailstat.llm.hashed_words import Words, mix, word_hashes
 from trailstat.llm.tables import stored
 
 DISCOUNT = 3.0
 MARKED = 1.6  # a word five times as likely under one class speaks for it
 LABELLED_ROWS = 20_000
+FEATURES = ["mean", "root", "marked", "word_mean", "word_root", "word_marked"]
 BLOCK_BITS = 12
 KEY_BYTES = 7  # hold what BLOCK_BITS leave of 64 bits
 HELD_PAIRS = 1 << 22
-TOTAL, WORD, STEM = range(3)
+TOTAL, WORD, STEM, PAIR = range(4)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
+def word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the word before each word, 0 at the start of a text, and of both together."""
+    before = np.roll(words.hashes, 1)
+    before[words.bounds[:-1][words.bounds[:-1] < len(before)]] = 0
+    return before, mix(before * _FACTOR + words.hashes)
+
+
 class Keys:
     """Sorted hashes and where a hash stands among them; ``len(keys)`` stands for all others."""
 
@@ -52,27 +61,32 @@ class Keys:
 
 
 def sample_counts(sample: DataFrame) -> DataFrame:
-    """(kind, key, stem, ordinary, toxic): how often each class of ``sample`` (text, _label) holds a word or
-    a beginning of words, if one does more often than DISCOUNT, and the number of its words."""
+    """(kind, key, parent, ordinary, toxic): how often each class of ``sample`` (text, _label) holds a word,
+    a beginning of words or a pair of adjacent words, if one does more often than DISCOUNT, and the
+    number of its words. The parent of a word is its beginning, that of a pair its first word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False)
             for words in word_hashes(batch.column(0)):
                 length = np.diff(words.bounds)
                 toxic = np.repeat(labels[words.first:words.first + len(length)], length)
-                stems = words.stems()
-                for kind, keys in ((TOTAL, np.zeros_like(stems)), (WORD, words.hashes), (STEM, stems)):
+                stems, (before, pairs) = words.stems(), word_pairs(words)
+                inner = before != 0
+                for kind, keys, parents, counted in (
+                    (TOTAL, np.zeros_like(stems), stems, toxic), (WORD, words.hashes, stems, toxic),
+                    (STEM, stems, stems, toxic), (PAIR, pairs[inner], before[inner], toxic[inner]),
+                ):
                     keys, first, where = np.unique(keys, return_index=True, return_inverse=True)
-                    counts = [np.bincount(where[toxic == c], minlength=len(keys)) for c in (0, 1)]
+                    counts = [np.bincount(where[counted == c], minlength=len(keys)) for c in (0, 1)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)),
-                         pa.array(stems[first].view(np.int64)), *map(pa.array, counts)],
-                        names=["kind", "key", "stem", "ordinary", "toxic"],
+                         pa.array(parents[first].view(np.int64)), *map(pa.array, counts)],
+                        names=["kind", "key", "parent", "ordinary", "toxic"],
                     )
 
-    parts = sample.mapInArrow(run, "kind int, key long, stem long, ordinary long, toxic long")
+    parts = sample.mapInArrow(run, "kind int, key long, parent long, ordinary long, toxic long")
     sums = parts.groupBy("kind", "key").agg(
-        F.min("stem").alias("stem"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")
+        F.min("parent").alias("parent"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")
     )
     return sums.filter((F.col("kind") == TOTAL) | (F.greatest("ordinary", "toxic") > DISCOUNT))
 
@@ -103,12 +117,10 @@ def corpus_contexts(texts: DataFrame, words: Keys, stems: Keys) -> DataFrame:
             for found in word_hashes(batch.column(0)):
                 if not len(found.hashes):
                     continue
-                before = np.roll(found.hashes, 1)
-                before[found.bounds[:-1][found.bounds[:-1] < len(before)]] = 0
                 unit = words.find(found.hashes)
                 other = unit == len(words)
                 unit[other] += stems.find(found.stems()[other])
-                pair = mix(before * _FACTOR + found.hashes)
+                pair = word_pairs(found)[1]
                 block = pair >> np.uint64(64 - BLOCK_BITS) << np.uint64(64 - BLOCK_BITS)
                 held.append(block | unit.astype(np.uint64) << rest | pair & ((np.uint64(1) << rest) - np.uint64(1)))
                 if sum(map(len, held)) >= HELD_PAIRS:
@@ -139,16 +151,19 @@ class Model:
         column = {name: sample[name].to_numpy() for name in sample.column_names}
         both = np.stack([column["ordinary"], column["toxic"]]).astype(float)
         self.total = np.maximum(both[:, column["kind"] == TOTAL].sum(axis=1), 1.0)
-        self.keys, self.counts, self.free, self.shared = [], [], [], []
-        for kind in (WORD, STEM):
+        self.keys, self.counts, parents = [], [], []
+        for kind in (WORD, STEM, PAIR):
             own = np.flatnonzero(column["kind"] == kind)
             own = own[np.argsort(column["key"][own].view(np.uint64))]
-            if kind == WORD:
-                stems = column["stem"][own].view(np.uint64)
             self.keys.append(Keys(column["key"][own].view(np.uint64)))
             self.counts.append(np.column_stack([both[:, own], np.zeros(2)]))
-            self.free.append(np.maximum(1 - self.kept(self.counts[-1]).sum(axis=1) / self.total, 1e-6))
-        self.stem_of = self.keys[1].find(stems)
+            parents.append(column["parent"][own].view(np.uint64))
+        kept = [self.kept(counts) for counts in self.counts]
+        self.free = [np.maximum(1 - held.sum(axis=1) / self.total, 1e-6) for held in kept[:2]]
+        self.stem_of = self.keys[1].find(parents[0])
+        first = self.keys[0].find(parents[2])
+        self.followed = np.stack([np.bincount(first, held[:-1], len(self.keys[0]) + 1) for held in kept[2]])
+        self.shared: list[np.ndarray] = []
 
     @staticmethod
     def kept(counts: np.ndarray) -> np.ndarray:
@@ -156,46 +171,73 @@ class Model:
 
     def share(self, contexts: pa.Table) -> None:
         """Set the shared distribution from the result of ``corpus_contexts``."""
-        words, stems = map(len, self.keys)
+        words, stems = map(len, self.keys[:2])
         found = np.zeros(words + stems + 1)
         found[contexts["unit"].to_numpy()] = contexts["contexts"].to_numpy()
         begins = found[words:] + np.bincount(self.stem_of, found[:words], stems + 1)
         # What no class holds costs both the same, whatever its share.
         self.shared = [np.append(np.maximum(n, 1) / max(found.sum(), 1), 1) for n in (found[:words], begins[:-1])]
 
-    def log_likelihood(self, c: int, word: np.ndarray, stem: np.ndarray, own: list[np.ndarray]) -> np.ndarray:
-        """Per word under class ``c``, relative to its share, without the counts ``own`` of the text itself."""
+    def log_likelihood(self, c: int, places: list[np.ndarray], own: list[np.ndarray]) -> np.ndarray:
+        """Per word under class ``c``, after the word before it and alone, both relative to its share
+        and without the counts ``own`` of the text itself.
+
+        ``places`` are those of the word, its beginning, its pair with the word before, and the word
+        before; the last of ``own`` is what the text adds to the pairs kept after that word.
+        """
+        word, stem, pair, before = places
         begins = self.kept(self.counts[1][c][stem] - own[1]) / self.total[c] / self.shared[1][stem] + self.free[1][c]
         whole = self.kept(self.counts[0][c][word] - own[0]) / self.total[c] / self.shared[0][word]
-        return np.log(whole + self.free[0][c] * begins)
+        single = whole + self.free[0][c] * begins
+        times = np.maximum(self.counts[0][c][before] - own[3], 1)
+        after = self.kept(self.counts[2][c][pair] - own[2]) / times
+        free = np.clip(1 - (self.followed[c][before] - own[4]) / times, 1e-6, 1)
+        return np.log([after / self.shared[0][word] + free * single, single])
+
+    def own_counts(self, c: int, row: np.ndarray, places: list[np.ndarray]) -> list[np.ndarray]:
+        """What each text (``row`` per word) adds to the counts that ``log_likelihood`` uses for its words."""
+        word, stem, pair, before = places
+        own = []
+        for keys, at in zip(self.keys, places):
+            _, first, where, counts = np.unique(
+                row * (len(keys) + 1) + at, return_index=True, return_inverse=True, return_counts=True
+            )
+            own.append(counts[where])
+        # ``first`` has each different pair of a text once.
+        held = self.counts[2][c][pair[first]]
+        less = self.kept(held) - self.kept(held - counts)
+        size = len(self.keys[0]) + 1
+        texts_words, where = np.unique(np.concatenate([row * size + word, row * size + before]), return_inverse=True)
+        times = np.bincount(where[:len(row)], minlength=len(texts_words))
+        follow = np.bincount(where[len(row):][first], less, len(texts_words))
+        return [*own, times[where[len(row):]], follow[where[len(row):]]]
 
     def compare(self, texts: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
         """Per text, the difference of its log-likelihoods over its length, then how far marked
-        words exceed MARKED, over the root of the length and over the length.
+        words exceed MARKED, over the root of the length and over the length; the same for single words.
 
         Texts that the model has counted pass their labels, and are compared with the others only.
         """
-        result = np.zeros((len(texts), 3))
+        result = np.zeros((len(texts), len(FEATURES)))
         for words in word_hashes(texts):
-            word, stem = self.keys[0].find(words.hashes), self.keys[1].find(words.stems())
+            before, pairs = word_pairs(words)
+            hashes = (words.hashes, words.stems(), pairs, before)
+            places = [keys.find(found) for keys, found in zip([*self.keys, self.keys[0]], hashes)]
             length = np.diff(words.bounds)
-            own = [[0, 0], [0, 0]]
-            if labels is not None:
+            own: list[list] = [[0] * 5, [0] * 5]
+            if labels is not None and len(before):
                 row = np.repeat(np.arange(len(length)), length)
-                for k, places in enumerate((word, stem)):
-                    _, where, counts = np.unique(
-                        row * (len(self.keys[k]) + 1) + places, return_inverse=True, return_counts=True
-                    )
-                    for c in (0, 1):
-                        own[c][k] = np.where(labels[words.first + row] == c, counts[where], 0)
-            marks = self.log_likelihood(1, word, stem, own[1]) - self.log_likelihood(0, word, stem, own[0])
+                for c in (0, 1):
+                    mine = labels[words.first + row] == c
+                    own[c] = [np.where(mine, counts, 0) for counts in self.own_counts(c, row, places)]
+            marks = self.log_likelihood(1, places, own[1]) - self.log_likelihood(0, places, own[0])
             length = np.maximum(length, 1)
-            for k, values in enumerate((marks, np.maximum(marks - MARKED, 0))):
-                sums = np.concatenate([[0.0], np.cumsum(values, dtype=float)])
-                total = sums[words.bounds[1:]] - sums[words.bounds[:-1]]
-                result[words.first:words.first + len(length), 2 * k] = 10 * total / length
-                if k:
-                    result[words.first:words.first + len(length), 1] = total / np.sqrt(length)
+            scale = np.stack([length, np.sqrt(length), length]) / [[10], [1], [10]]
+            for k, mark in enumerate(marks):
+                over = np.maximum(mark - MARKED, 0)
+                sums = np.concatenate([np.zeros((3, 1)), np.cumsum([mark, over, over], axis=1)], axis=1)
+                total = sums[:, words.bounds[1:]] - sums[:, words.bounds[:-1]]
+                result[words.first:words.first + len(length), 3 * k:3 * k + 3] = (total / scale).T
         return result
 
 
@@ -221,21 +263,21 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     labelled = F.broadcast(labels)  # bounded by the size of the sample
     sample = stored(texts.join(labelled, "_label_id").select("text", "_label"), "toxicity_sample")
     fitted = Model(sample_counts(sample).toArrow())
-    contexts = stored(corpus_contexts(texts, *fitted.keys), "toxicity_contexts")
+    contexts = stored(corpus_contexts(texts, *fitted.keys[:2]), "toxicity_contexts")
     fitted.share(contexts.toArrow())  # a row per known word or beginning of the sample
     model = spark.sparkContext.broadcast(fitted)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = model.value.compare(batch.column(0), batch.column(1).to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), batch.column(1)], names=["mean", "root", "marked", "label"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), batch.column(1)], names=[*FEATURES, "label"])
 
-    known = sample.mapInArrow(features, "mean double, root double, marked double, label int").toArrow()
+    known = sample.mapInArrow(features, " double, ".join(FEATURES) + " double, label int").toArrow()
     toxic = known["label"].to_numpy().astype(float)
     if len(set(toxic)) < 2:
         share = float(toxic.mean()) if len(toxic) else 0.5
         return lambda text: F.lit(share)
-    weights = fit_logistic(np.column_stack([known[name].to_numpy() for name in ("mean", "root", "marked")]), toxic)
+    weights = fit_logistic(np.column_stack([known[name].to_numpy() for name in FEATURES]), toxic)
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
