@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token pieces with their place in sequences of 1,024 tokens."""
-    return pack_documents(docs)
+    """Token pieces, each with its tokens and its place in sequences of 1,024 tokens."""
+    return pack_documents(docs, with_tokens=True)
 
 
 STAGES = [

@@ -1,3 +1,6 @@
+import zlib
+
+import numpy as np
 from odd_documents import odd_documents
 
 import corpus_pipeline
@@ -14,3 +17,4 @@ def test_all_stages_on_odd_documents(spark, tmp_path):
         assert kept.columns == docs.columns
     packed = corpus_pipeline.run(spark, tables).collect()
     assert packed and max(r.offset + r.length for r in packed) <= 1024
+    assert all(len(r.tokens) == r.length and r.ids_crc32 == zlib.crc32(np.array(r.tokens, "<u4").tobytes()) for r in packed)
