@@ -34,3 +34,17 @@ def test_repeats_are_reported_each(spark):
     text = "All rights reserved. " * 3
     found = find_licences(spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")).collect()
     assert [(r.first_word, r.end_word) for r in found] == [(0, 3), (3, 6), (6, 9)] * 2
+
+
+def test_changed_short_notices_and_added_passages_are_found(spark):
+    words = TEMPLATES["MIT"].split()
+    middle = len(words) // 2
+    texts = {
+        "MIT notice": "Released under our MIT License.",
+        "CC-BY-4.0 notice": "Licensed under CC BY 4.1",
+        "MIT": " ".join([*words[:middle], *sentence(random.Random(3), 15).split(), *words[middle:]]),
+    }
+    rows = [(i, f"before {text} after") for i, text in enumerate(texts.values())]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("id").collect()
+    assert [r.licence for r in found] == list(texts)
+    assert found[2].coverage == 1 and found[2].end_word - found[2].first_word > len(words)

@@ -1,10 +1,11 @@
 """Finding licence texts inside documents.
 
-The templates' runs of three words are hashed and winnowed: of every few consecutive hashes the
-smallest is kept. These fingerprints form a small inverted index. Every run of three words of every
-document is looked up in it; a hit proposes a template and where it would start. There, the document
-is aligned with the template within a band around that diagonal, so that missing, added and changed
-words are allowed for, and the match is reported if it covers enough of the template.
+All runs of three words of the templates form an inverted index, and the pairs of words of short
+templates too, in which one changed word can break every longer run. Every run of every document is
+looked up in it. What a document shares with a template are stretches of equal words; stretches that
+follow each other in both are joined, however many words were added, changed or left out between
+them, as long as they have more words than the gap costs. The words between joined stretches are
+compared one by one, and the match is reported if it covers enough of the template.
 
 Words are letters and digits; case and punctuation are ignored. Of matches that overlap, the one with
 the most matched words is reported. Null and empty texts match nothing, a
@@ -25,76 +26,136 @@ from trailstat.llm.hashed_words import LOWER, mix, word_hashes
 from trailstat.llm.licence_texts import TEMPLATES
 
 RUN = 3
-WINDOW = 4
-BAND = 6
+SHORT = 12  # words of a template whose pairs are indexed
+GAP = 0.5  # cost of a word that only one side has
 
 _BETWEEN = np.ones(256, dtype=bool)
 _BETWEEN[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)]] = False
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
-def runs(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of RUN words."""
-    found = hashes[:max(0, len(hashes) - RUN + 1)]
-    for step in range(1, RUN):
+def runs(hashes: np.ndarray, size: int = RUN) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    found = hashes[:max(0, len(hashes) - size + 1)]
+    for step in range(1, size):
         found = mix(found * _FACTOR + hashes[step:step + len(found)])
     return found
 
 
-def winnow(hashes: np.ndarray) -> list[int]:
-    """Positions of the smallest hash of every window, the last one of equals."""
-    kept = set()
-    for start in range(max(1, len(hashes) - WINDOW + 1)):
-        window = hashes[start:start + WINDOW]
-        if len(window):
-            kept.add(start + len(window) - 1 - int(window[::-1].argmin()))
-    return sorted(kept)
-
-
-def align(template: np.ndarray, text: np.ndarray, diagonal: int) -> tuple[int, int, int]:
-    """Matched words, and start and end in ``text``, of the best alignment near ``diagonal``.
-
-    A match scores 1; a changed, missing or added word costs a half. Only cells within BAND of the
-    diagonal are filled.
-    """
-    best = (0.0, 0, 0, 0)
-    row: dict[int, tuple[float, int, int]] = {}  # end in text: score, matched words, start in text
-    for i, word in enumerate(template):
-        new: dict[int, tuple[float, int, int]] = {}
-        for j in range(max(0, diagonal + i - BAND), min(len(text), diagonal + i + BAND + 1)):
-            score, matched, start = row.get(j - 1, (0.0, 0, j))
-            options = [(score + 1, matched + 1, start) if text[j] == word else (score - 0.5, matched, start)]
-            for gap in (row.get(j), new.get(j - 1)):
-                if gap:
-                    options.append((gap[0] - 0.5, gap[1], gap[2]))
-            cell = max(options)
-            if cell[0] > 0:
-                new[j] = cell
-                if cell[0] > best[0]:
-                    best = (*cell, j + 1)
-        row = new
-    return best[1:]
+def stretches(hits: np.ndarray, size: int) -> np.ndarray:
+    """Join hits (place in text, place in template) on one diagonal to rows (text, template, words)."""
+    hits = hits[np.lexsort((hits[:, 0], hits[:, 0] - hits[:, 1]))]
+    new = np.ones(len(hits), dtype=bool)
+    new[1:] = (np.diff(hits[:, 0]) > size) | (np.diff(hits[:, 0] - hits[:, 1]) != 0)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(hits)) - 1
+    found = np.column_stack([hits[first], hits[last, 0] + size - hits[first, 0]])
+    return found[np.lexsort((found[:, 1], found[:, 0]))]
+
+
+def chains(found: np.ndarray, words: int) -> list[list[int]]:
+    """Stretches joined in the order of text and template, the best chain first; each is used once."""
+    text, template, length = found.T
+    score, before = length.astype(float), np.full(len(found), -1)
+    low = np.searchsorted(text, text - 4 * words)  # a longer gap costs more than the template has words
+    for k in range(1, len(found)):
+        earlier = slice(low[k], k)
+        apart = np.stack([text[k] - text[earlier] - length[earlier], template[k] - template[earlier] - length[earlier]])
+        shared = np.maximum(-apart.min(axis=0), 0) if apart.size else apart[0]
+        gain = score[earlier] - shared - GAP * np.abs(apart[0] - apart[1])
+        gain[(shared >= length[k]) | (template[earlier] >= template[k])] = 0
+        if len(gain) and gain.max() > 0:
+            before[k] = low[k] + int(gain.argmax())
+            score[k] += gain.max()
+    used, result = np.zeros(len(found), dtype=bool), []
+    for k in np.argsort(-score, kind="stable").tolist():
+        chain = []
+        while k >= 0 and not used[k]:
+            used[k] = True
+            chain.append(k)
+            k = int(before[k])
+        if chain:
+            result.append(chain[::-1])
+    return result
+
+
+def common(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest common subsequence."""
+    row = np.zeros(len(b) + 1, dtype=np.int64)
+    for word in a if len(b) else ():
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == word)))
+    return int(row[-1])
+
+
+def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """How many words two texts go on together, and how many of them are equal; a changed word costs GAP."""
+    n = min(len(a), len(b))
+    equal = a[:n] == b[:n]
+    score = np.cumsum(np.where(equal, 1, -GAP))
+    if not n or score.max() <= 0:
+        return 0, 0
+    end = int(score.argmax()) + 1
+    return end, int(equal[:end].sum())
+
+
+def measure(template: np.ndarray, text: np.ndarray, chain: np.ndarray) -> tuple[int, int, int]:
+    """Matched words, and start and end in ``text``, of a chain of stretches."""
+    at, place, length = chain[0].tolist()
+    more, matched = extend(template[:place][::-1], text[max(0, at - place):at][::-1])
+    start, matched, at, place = at - more, matched + length, at + length, place + length
+    for next_at, next_place, length in chain[1:].tolist():
+        skip = max(at - next_at, place - next_place, 0)
+        matched += common(template[place:next_place + skip], text[at:next_at + skip]) + length - skip
+        at, place = next_at + length, next_place + length
+    more, equal = extend(template[place:], text[at:at + len(template) - place])
+    return matched + equal, start, at + more
 
 
 class Index:
-    """Fingerprints of the templates and where they stand."""
+    """The templates' runs of words and where they stand."""
 
     def __init__(self, templates: Mapping[str, str]):
         self.names = list(templates)
-        self.words = [next(word_hashes(pa.array([t]), LOWER, _BETWEEN)).hashes for t in templates.values()]
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for k, words in enumerate(self.words):
-            hashes = runs(words)
-            for at in winnow(hashes):
-                self.places[int(hashes[at])].append((k, at))
-        self.keys = np.array(sorted(self.places), dtype=np.uint64)
-        self.low = np.zeros(1 << 16, dtype=bool)
-        self.low[self.keys & np.uint64(0xFFFF)] = True
-
-    def hits(self, hashes: np.ndarray) -> np.ndarray:
-        """Positions of the runs that are in the index."""
-        maybe = np.flatnonzero(self.low[hashes & np.uint64(0xFFFF)])
-        return maybe[np.isin(hashes[maybe], self.keys)]
+        self.words = [
+            np.concatenate([w.hashes for w in word_hashes(pa.array([t]), LOWER, _BETWEEN)]) for t in templates.values()
+        ]
+        self.size = [RUN - 1 if RUN < len(words) <= SHORT else min(RUN, len(words)) for words in self.words]
+        self.places: dict[int, dict[int, list[tuple[int, int]]]] = {size: defaultdict(list) for size in set(self.size)}
+        for k, (words, size) in enumerate(zip(self.words, self.size)):
+            for at, run in enumerate(runs(words, size).tolist()):
+                self.places[size][run].append((k, at))
+        self.keys = {size: np.array(sorted(places), dtype=np.uint64) for size, places in self.places.items()}
+        self.low = {size: np.zeros(1 << 16, dtype=bool) for size in self.keys}
+        for size, keys in self.keys.items():
+            self.low[size][keys & np.uint64(0xFFFF)] = True
+
+    def hits(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int]]]:
+        """By document and template, the places in the document and in the template of equal runs."""
+        found = defaultdict(list)
+        for size, keys in self.keys.items():
+            hashes = runs(words, size)
+            at = np.flatnonzero(self.low[size][hashes & np.uint64(0xFFFF)])
+            at = at[np.isin(hashes[at], keys)]
+            docs = np.searchsorted(bounds, at, side="right") - 1
+            inside = at + size <= bounds[docs + 1]
+            for place, d in zip(at[inside].tolist(), docs[inside].tolist()):
+                for template, offset in self.places[size][int(hashes[place])]:
+                    found[d, template].append((place - int(bounds[d]), offset))
+        return found
+
+    def matches(self, template: int, text: np.ndarray, hits: list[tuple[int, int]], coverage: float) -> Iterator[tuple[int, int, int]]:
+        """Matched words, start and end of every place where ``text`` covers enough of a template."""
+        expected, size = self.words[template], self.size[template]
+        # Even if changed words lie as badly as they can, runs hold this share of the template.
+        if len({offset for _, offset in hits}) + size - 1 < (2 * coverage - 1) / 2 * len(expected):
+            return
+        found = stretches(np.array(hits), size)
+        taken: list[tuple[int, int]] = []
+        for chain in chains(found, len(expected)):
+            matched, start, end = measure(expected, text, found[chain])
+            if matched >= coverage * len(expected) and all(end <= a or b <= start for a, b in taken):
+                taken.append((start, end))
+                yield matched, start, end
 
 
 def without_overlaps(matches: list[tuple]) -> list[tuple]:
@@ -116,24 +177,11 @@ def find_licences(
         for batch in batches:
             found = []
             for words in word_hashes(batch.column(1), LOWER, _BETWEEN):
-                hashes = runs(words.hashes)
-                at = index.hits(hashes)
                 matches = defaultdict(list)
-                reached: dict[tuple[int, int], int] = {}
-                for place, d in zip(at.tolist(), (np.searchsorted(words.bounds, at, side="right") - 1).tolist()):
-                    start, end = int(words.bounds[d]), int(words.bounds[d + 1])
-                    if place + RUN > end:
-                        continue
-                    for template, offset in index.places[int(hashes[place])]:
-                        begin = reached.get((d, template), start)  # a template matches each word once
-                        if place < begin:
-                            continue
-                        expected = index.words[template]
-                        matched, first, last = align(expected, words.hashes[begin:end], place - begin - offset)
-                        if matched >= coverage * len(expected):
-                            reached[d, template] = begin + last
-                            share = matched / len(expected)
-                            matches[d].append((matched, share, template, d, first + begin - start, last + begin - start))
+                for (d, template), hits in index.hits(words.hashes, words.bounds).items():
+                    text = words.hashes[words.bounds[d]:words.bounds[d + 1]]
+                    for matched, first, last in index.matches(template, text, hits, coverage):
+                        matches[d].append((matched, matched / len(index.words[template]), template, d, first, last))
                 for d, own in matches.items():
                     text, start = batch.column(1)[words.first + d].as_py().encode(), words.bounds[d]
                     for _, share, template, _, first, last in without_overlaps(own):
