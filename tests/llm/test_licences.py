@@ -48,3 +48,15 @@ def test_changed_short_notices_and_added_passages_are_found(spark):
     found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("id").collect()
     assert [r.licence for r in found] == list(texts)
     assert found[2].coverage == 1 and found[2].end_word - found[2].first_word > len(words)
+
+
+def test_whole_licences_are_matched_to_their_end(spark):
+    ends = {
+        "MIT": "DEALINGS IN THE SOFTWARE", "ISC": "PERFORMANCE OF THIS SOFTWARE", "BSD-2-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "BSD-3-Clause": "POSSIBILITY OF SUCH DAMAGE", "Apache-2.0": "limitations under the License",
+        "GPL-3.0": "licenses/why-not-lgpl.html",
+    }
+    rows = [(i, f"Copyright (c) 2020 A. Writer\n\n{TEMPLATES[name]}\nmain") for i, name in enumerate(ends)]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("id").collect()
+    assert [(r.licence, r.coverage) for r in found] == [(name, 1.0) for name in ends]
+    assert all(r.matched_text.endswith(end) for r, end in zip(found, ends.values()))

@@ -147,11 +147,14 @@ class Index:
         """Matched words, start and end of every place where ``text`` covers enough of a template."""
         expected, size = self.words[template], self.size[template]
         # Even if changed words lie as badly as they can, runs hold this share of the template.
-        if len({offset for _, offset in hits}) + size - 1 < (2 * coverage - 1) / 2 * len(expected):
+        least = (2 * coverage - 1) / 2 * len(expected)
+        if len({offset for _, offset in hits}) * size < least:
             return
         found = stretches(np.array(hits), size)
         taken: list[tuple[int, int]] = []
         for chain in chains(found, len(expected)):
+            if found[chain, 2].sum() < least:
+                continue
             matched, start, end = measure(expected, text, found[chain])
             if matched >= coverage * len(expected) and all(end <= a or b <= start for a, b in taken):
                 taken.append((start, end))
