@@ -56,5 +56,10 @@ def test_runs_place_every_piece_once():
         assert sum(held[-1]) <= 64
 
 
+def test_a_gap_is_filled_before_the_next_of_its_size():
+    runs = place_lengths({600: 2, 200: 2, 141: 3}, 1024)
+    assert {first + k for _, start, end, first, _ in runs for k in range(end - start)} == {0, 1}
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -102,15 +102,18 @@ def place_lengths(counts: dict[int, int], length: int) -> list[tuple[int, int, i
                 heapq.heappush(rooms, length)
             room = rooms[0]
             first, held = gaps[room].pop()
-            used = min(held, count - rank)
-            runs.append((size, rank, rank + used, first, length - room))
+            # A gap that has taken a piece is the smallest, so it is filled before the next one is used.
+            each = room // size
+            used, pieces = min(held, (count - rank) // each), each
+            if not used:
+                used, pieces = 1, count - rank
+            for k in range(pieces):
+                runs.append((size, rank, rank + used, first, length - room + k * size))
+                rank += used
             if held > used:
                 gaps[room].append((first + used, held - used))
-            if room > size:
-                gaps[room - size].append((first, used))
-                if room - size >= size:
-                    heapq.heappush(rooms, room - size)
-            rank += used
+            if room > pieces * size:
+                gaps[room - pieces * size].append((first, used))
     return runs
 
 
