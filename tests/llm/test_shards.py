@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 from odd_documents import SCHEMA, odd_documents
 
-from trailstat.llm.shards import assign_shards, shard_documents
+from trailstat.llm.shards import assign_shards, shard_documents, write_shards
 
 
 def test_counts_differ_by_one_and_slots_have_no_gaps(spark):
@@ -33,3 +33,11 @@ def test_one_more_shard_moves_few_rows(spark):
 
 def test_empty_table(spark):
     assert shard_documents(spark.createDataFrame([], SCHEMA), 24).count() == 0
+
+
+def test_shards_hold_every_document_in_files_of_limited_size(spark, tmp_path):
+    rows = odd_documents()
+    found = write_shards(spark.createDataFrame(rows, SCHEMA), 3, str(tmp_path / "shards"), file_rows=10).collect()
+    assert Counter(tuple(r.document) for r in found) == Counter(rows)
+    for shard in range(3):
+        assert len(list((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))) >= len(rows) // 3 // 10

@@ -17,10 +17,11 @@ import zlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailstat.llm.tables import stored
+from trailstat.session import work_dir
 
 RING_CELLS = 1 << 14
 POINTS_PER_SHARD = 64
+FILE_ROWS = 10_000
 
 
 def ring_owners(shards: int, points: int = POINTS_PER_SHARD, cells: int = RING_CELLS) -> list[int]:
@@ -92,12 +93,27 @@ def assign_shards(docs: DataFrame, key: list[str], shards: int, cells: int = RIN
     )
 
 
-def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Shards of ``docs`` with the size (UTF-8 bytes of the text and 8) and CRC-32 of every row."""
+def write_shards(
+    docs: DataFrame, shards: int, path: str, id_col: str = "doc_id", text_col: str = "text", file_rows: int = FILE_ROWS
+) -> DataFrame:
+    """Store ``docs`` under a new folder ``path``, one folder per shard, and return the stored rows.
+
+    A row has its id, the size (UTF-8 bytes of the text and 8) and CRC-32 of its text, its place, and
+    all columns of the document in ``document``. Files hold at most ``file_rows`` rows.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.col(id_col).alias("id"),
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document"),
     )
-    return assign_shards(stored(rows, "shard_rows"), ["id", "text_crc32", "size"], shards)
+    placed = assign_shards(rows, ["id", "text_crc32", "size"], shards)
+    files = placed.withColumn("_file", F.floor(F.col("slot") / file_rows)).repartition("shard", "_file").drop("_file")
+    files.write.partitionBy("shard").option("maxRecordsPerFile", file_rows).parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The places of ``docs`` in shards that are written to the shared working folder."""
+    return write_shards(docs, shards, work_dir(docs.sparkSession, "shards", fresh=True), id_col, text_col).drop("document")
