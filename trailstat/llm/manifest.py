@@ -80,10 +80,12 @@ def _with_proofs(nodes: DataFrame) -> DataFrame:
         more = F.col("total") > step  # the group has several nodes on this level
         node = F.col("node")
         rows = (
-            rows.withColumn("before_2", F.when(slot == 2, F.lag("node", 2 * step).over(block)))
-            .withColumn("before_1", F.when(slot >= 1, F.lag("node", step).over(block)))
-            .withColumn("after_1", F.when(slot <= 1, F.lead("node", step).over(block)))
-            .withColumn("after_2", F.when(slot == 0, F.lead("node", 2 * step).over(block)))
+            rows.withColumns({
+                "before_2": F.when(slot == 2, F.lag("node", 2 * step).over(block)),
+                "before_1": F.when(slot >= 1, F.lag("node", step).over(block)),
+                "after_1": F.when(slot <= 1, F.lead("node", step).over(block)),
+                "after_2": F.when(slot == 0, F.lead("node", 2 * step).over(block)),
+            })
             .withColumn("before", F.concat_ws("", "before_2", "before_1"))
             .withColumn("after", F.concat_ws("", "after_1", "after_2"))
             .withColumn("beside", F.when(more & node.isNotNull(), F.struct("before", "after")))

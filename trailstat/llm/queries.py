@@ -16,6 +16,7 @@ from trailstat.llm import (
     near_copies,
     near_vectors,
     packing,
+    personal_data,
     quality,
     shards,
     toxicity,
@@ -129,3 +130,18 @@ def quality_grades(spark: SparkSession, tables: str) -> DataFrame:
     ratings = label_sample(labels, grade, quality.RATED_ROWS)
     graded = quality.grade_documents(read(spark, tables, "documents").select("doc_id", "text"), ratings)
     return graded.select("doc_id", "expected_grade", "tail", (F.col("tail") >= 0.5).alias("kept"))
+
+
+@job
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict spans, and all spans as text."""
+    found = personal_data.find_personal_data(read(spark, tables, "documents"))
+    strict = F.filter("spans", lambda span: span.strict)
+    kinds = F.transform(strict, lambda span: span.kind)
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS
+    ]
+    return found.select(
+        F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.listed_spans(strict), 256).alias("base_sha256"),
+        personal_data.listed_spans(F.col("spans")).alias("spans"),
+    )
