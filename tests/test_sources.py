@@ -98,3 +98,13 @@ def test_points_of_gpx_text(spark):
     assert [tuple(r) for r in found] == [
         ("a+b %20.gpx", 48.1, 7.5, 200.5, "08:00:00.000", 120), ("a+b %20.gpx", 1.0, 2.0, None, None, None),
         ("a+b %20.gpx", None, 3.0, None, "10:00:00.500", None)]
+
+
+def test_altitude_and_time_are_those_of_the_point_itself(spark):
+    # Made-up points whose extensions hold elements of the same names.
+    other = "<extensions><x:ele>9</x:ele><x:time>2001-01-01T00:00:00Z</x:time></extensions>"
+    text = f"""<trkpt lat="1" lon="1">{other}<ele>5</ele><time>2020-01-01T10:00:00Z</time></trkpt>
+      <trkpt lat="2" lon="2">{other}</trkpt><trkpt lat="3" lon="3"><extensions/><ele>7</ele></trkpt>"""
+    files = spark.createDataFrame([("a.gpx", text)], "file_name string, content string")
+    found = gpx_points(files).select("_lat", "ele", F.year("time")).collect()
+    assert [tuple(r) for r in found] == [(1.0, 5.0, 2020), (2.0, None, None), (3.0, 7.0, None)]

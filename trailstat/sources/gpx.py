@@ -11,6 +11,9 @@ HIDDEN = r"(?s)<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)"
 POINT = r"""(?s)<trkpt(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?:(?<=/)>|(?<!/)>.*?</trkpt\s*>)"""
 SENSORS = r"(?s)<(?:[\w.-]+:)?TrackPointExtension\b[^>]*>(.*?)</(?:[\w.-]+:)?TrackPointExtension\s*>"
 
+# What devices add to a point; it may hold elements named like the point's own.
+ADDED = r"(?s)<((?:[\w.-]+:)?extensions)\b[^>]*?(?:/>|>.*?</\1\s*>)"
+
 
 def _attribute(point: Column, name: str) -> Column:
     return F.regexp_extract(point, rf"""^<trkpt[^>]*?\s{name}\s*=\s*["']([^"']*)["']""", 1)
@@ -32,12 +35,13 @@ def gpx_points(files: DataFrame) -> DataFrame:
         "file_name", F.explode(F.regexp_extract_all(visible, F.lit(POINT), F.lit(0))).alias("point")
     )
     point = F.col("point")
+    own = F.regexp_replace(point, ADDED, "")
     parts = points.select(
         "file_name",
         _attribute(point, "lat").try_cast("double").alias("_lat"),
         _attribute(point, "lon").try_cast("double").alias("_lon"),
-        _element(point, "ele").try_cast("double").alias("ele"),
-        _element(point, "time").try_cast("timestamp").alias("time"),
+        _element(own, "ele").try_cast("double").alias("ele"),
+        _element(own, "time").try_cast("timestamp").alias("time"),
         F.regexp_extract(point, SENSORS, 1).alias("sensors"),
     )
     hr, cad = (_element(F.col("sensors"), name).try_cast("int").alias(name) for name in ("hr", "cad"))
