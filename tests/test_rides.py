@@ -17,6 +17,7 @@ from trailstat.operators import fitting
 from trailstat.operators import power as pops
 from trailstat.plans import power as pjobs
 from trailstat.plans import rides as rjobs
+from trailstat.sources.zones import read_zone
 
 SQL_TABLES = [
     (rjobs, "activity_latest_versions", rjobs.ACTIVITY_LATEST_VERSIONS_SQL, 9),
@@ -258,7 +259,7 @@ def test_extract_writes_partitions_and_reruns_replace_only_their_activities(spar
     from_files = rjobs.label_with_summaries(second, stored).select("activity_id", "effort_id", "activity_date")
     from_text = rjobs._labelled(spark, tables_dir()).select("activity_id", "effort_id", "activity_date")
     assert rows_of(from_files) == rows_of(from_text)
-    failures = spark.read.parquet(rjobs.ExtractOutputs(root).failures)
+    failures = read_zone(spark, rjobs.ExtractOutputs(root).failures)
     assert failures.count() > 0
 
 

@@ -14,6 +14,7 @@ from trailstat.functions import distance_m, format_pace
 from trailstat.operators import tracks as ops
 from trailstat.plans import tracks as jobs
 from trailstat.schemas import GPX_POINTS
+from trailstat.sources.zones import read_zone
 
 SQL_TABLES = [
     ("track_raw_ingest", jobs.TRACK_RAW_INGEST_SQL),
@@ -89,7 +90,7 @@ def test_whole_job_writes_zones_and_replaces_them(spark, scratch):
     assert all(counts.values()) and spark.sql("SELECT * FROM track_smoothed_classes").count() > 0
     again = jobs.run_interval_report(spark, points, root)
     assert {name: again[name].count() for name in counts} == counts
-    rejected = spark.read.parquet(jobs.TrackZones(root).rejects).count()
+    rejected = read_zone(spark, jobs.TrackZones(root).rejects).count()
     kept = ops.index_points(points).count()
     repeats = points.filter("file_name LIKE '%.gpx' AND time IS NOT NULL").count() - kept
     assert points.count() == kept + rejected + repeats and repeats >= 0

@@ -233,8 +233,17 @@ def _power(watts: Column) -> Column:
     return F.when(F.isnan(watts), F.lit(None).cast("double")).otherwise(watts)
 
 
-def attach_details(listed: DataFrame, details: DataFrame, segments: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Inner lookups of each listed effort: its current detail, then its segment's grade."""
+def details_of(activities: DataFrame, details: DataFrame) -> DataFrame:
+    """Detail rows of the efforts that the given activities list."""
+    listed = activities.select(F.explode("segment_efforts.id").alias("id")).distinct()
+    return details.join(listed, "id", "left_semi")
+
+
+def look_up(listed: DataFrame, details: DataFrame, segments: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every listed effort with its current detail and its segment's grade, as far as they exist.
+
+    ``missing`` tells what could not be found: ``no_detail``, ``no_segment`` or NULL.
+    """
     d = current_details(details).select(
         F.col("id").alias("effort_id"),
         "segment_id",
@@ -245,27 +254,34 @@ def attach_details(listed: DataFrame, details: DataFrame, segments: DataFrame, e
         F.col("elapsed_time").alias("duration_s"),
     )
     s = unique_segments(segments).select(
-        F.col("id").alias("segment_id"), F.col("average_grade").alias("avg_grade")
+        F.col("id").alias("segment_id"), F.col("average_grade").alias("avg_grade"), F.lit(True).alias("_segment")
+    )
+    missing = F.when(F.col("segment_id").isNull(), "no_detail").when(F.col("_segment").isNull(), "no_segment")
+    looked = listed.join(d, "effort_id", "left").join(s, "segment_id", "left")
+    return looked.select(*extra, *EFFORT_COLUMNS, missing.alias("missing"), "_segment")
+
+
+def found(looked: DataFrame) -> DataFrame:
+    """The looked-up efforts that have both a detail and a segment."""
+    return looked.filter(F.col("_segment").isNotNull()).drop("missing", "_segment")
+
+
+def not_found(looked: DataFrame) -> DataFrame:
+    """The other looked-up efforts, with the ``reason``."""
+    return looked.filter(F.col("missing").isNotNull()).select(
+        "activity_id", "effort_id", "segment_id", F.col("missing").alias("reason")
     )
-    return listed.join(d, "effort_id").join(s, "segment_id").select(*extra, *EFFORT_COLUMNS)
 
 
 def build_efforts(activities: DataFrame, details: DataFrame, segments: DataFrame) -> DataFrame:
     """The effort table of the given (current) activities."""
-    return attach_details(listed_efforts(activities), details, segments)
+    return found(look_up(listed_efforts(activities), details, segments))
 
 
 def lookup_failures(activities: DataFrame, details: DataFrame, segments: DataFrame) -> DataFrame:
     """Listed efforts that ``build_efforts`` drops, with ``reason`` ``no_detail`` or
     ``no_segment`` and the detail's ``segment_id``."""
-    listed = listed_efforts(activities)
-    d = current_details(details).select(F.col("id").alias("effort_id"), "segment_id")
-    s = unique_segments(segments).select(F.col("id").alias("segment_id"), F.lit(True).alias("_seg"))
-    looked = listed.join(d, "effort_id", "left").join(s, "segment_id", "left")
-    reason = F.when(F.col("segment_id").isNull(), "no_detail").when(F.col("_seg").isNull(), "no_segment")
-    return looked.select(
-        "activity_id", "effort_id", "segment_id", reason.alias("reason")
-    ).filter(F.col("reason").isNotNull())
+    return not_found(look_up(listed_efforts(activities), details, segments))
 
 
 def upsert_efforts(activities: DataFrame, details: DataFrame, segments: DataFrame) -> DataFrame:
@@ -277,7 +293,7 @@ def upsert_efforts(activities: DataFrame, details: DataFrame, segments: DataFram
     """
     versions = activities.dropDuplicates(["id", "fetched_at"]).filter(is_road_ride())
     listed = listed_efforts(versions, extra=("fetched_at",))
-    built = attach_details(listed, details, segments, extra=("fetched_at",))
+    built = found(look_up(listed, details, segments, extra=("fetched_at",)))
     # An activity has few efforts, so the newest writing version is found with a window.
     newest = F.max("fetched_at").over(Window.partitionBy("activity_id"))
     return built.withColumn("_newest", newest).filter(F.col("fetched_at") == F.col("_newest")).select(

@@ -119,17 +119,19 @@ def _chunked(points: DataFrame, chunk_seconds: int, numbered: bool) -> DataFrame
 def _local_profile(
     points: DataFrame, chunk_seconds: int, method: str, numbered: bool
 ) -> DataFrame:
+    """Measured chunks of ``points``. Points that are already numbered keep their order."""
+    return _measured(_chunked(points, chunk_seconds, numbered), ["time", "tot_s"] if numbered else POINT_ORDER, method)
+
+
+def _measured(chunked: DataFrame, order: list[str], method: str) -> DataFrame:
     """Deduplicated points of each chunk in order, with local rank, local step distance and the
-    running sum of local steps. The first point of a chunk has no local step. Points that are
-    already numbered keep their order.
+    running sum of local steps. The first point of a chunk has no local step.
 
     All window functions share one partitioning and one ordering, so the chunk is sorted once.
     """
-    order = ["time", "tot_s"] if numbered else POINT_ORDER
     w = Window.partitionBy("_ref", "_chunk").orderBy(*order)
     ranked = (
-        _chunked(points, chunk_seconds, numbered)
-        .withColumn("_rk", F.dense_rank().over(w))
+        chunked.withColumn("_rk", F.dense_rank().over(w))
         .withColumn("_prev_rk", F.lag("_rk").over(w))
         .filter(F.col("_prev_rk").isNull() | (F.col("_prev_rk") != F.col("_rk")))
         .drop("_prev_rk")
@@ -146,18 +148,23 @@ def _entry(prev_last: Column, first: Column, method: str) -> Column:
     return distance_m(prev_last["_lat"], prev_last["_lon"], first["_lat"], first["_lon"], method)
 
 
-def _chunk_sums(local: DataFrame, method: str, group_chunks: int) -> tuple[DataFrame, DataFrame]:
+def chunk_totals(local: DataFrame) -> DataFrame:
+    """One row per measured chunk: its points, the distance inside it, its first and last point."""
+    return local.groupBy("_ref", "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.sum("_step"), F.lit(0).cast(SUM_DEC)).alias("_inner"),
+        F.min_by(F.struct("_lat", "_lon"), "_rk").alias("_first"),
+        F.max_by(F.struct("_lat", "_lon"), "_rk").alias("_last"),
+    )
+
+
+def _chunk_sums(totals: DataFrame, method: str, group_chunks: int) -> tuple[DataFrame, DataFrame]:
     """One row per chunk and one per group of ``group_chunks`` consecutive chunks.
 
     Prefix sums run on these two levels so that no window holds all chunks of a long track: over
     the chunks of a group, then over the groups of a track.
     """
-    per_chunk = local.groupBy("_ref", "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.coalesce(F.sum("_step"), F.lit(0).cast(SUM_DEC)).alias("_inner"),
-        F.min_by(F.struct("_lat", "_lon"), "_rk").alias("_first"),
-        F.max_by(F.struct("_lat", "_lon"), "_rk").alias("_last"),
-    ).withColumn("_group", F.expr(f"_chunk div {int(group_chunks)}"))
+    per_chunk = totals.withColumn("_group", F.expr(f"_chunk div {int(group_chunks)}"))
     wg = Window.partitionBy("_ref", "_group").orderBy("_chunk")
     before_g = wg.rowsBetween(Window.unboundedPreceding, -1)
     chunks = (
@@ -180,10 +187,10 @@ def _chunk_sums(local: DataFrame, method: str, group_chunks: int) -> tuple[DataF
     return chunks, groups
 
 
-def _chunk_offsets(local: DataFrame, method: str, group_chunks: int) -> DataFrame:
+def _chunk_offsets(totals: DataFrame, method: str, group_chunks: int) -> DataFrame:
     """One row per chunk: its point offset, its distance offset, the step into its first point
     and the track's totals."""
-    chunks, groups = _chunk_sums(local, method, group_chunks)
+    chunks, groups = _chunk_sums(totals, method, group_chunks)
     before_t = Window.partitionBy("_ref").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("_ref")
     groups = groups.select(
@@ -231,8 +238,22 @@ def point_profile(
     apply, or with ``numbered=True`` rows of the raw zone, whose ``tot_s`` is kept.
     """
     local = _local_profile(points, chunk_seconds, method, numbered)
-    offsets = _chunk_offsets(local, method, group_chunks)
-    joined = local.join(offsets, ["_ref", "_chunk"])
+    return profile_of_chunks(local, chunk_totals(local), method, group_chunks)
+
+
+def measured_chunks(points: DataFrame, earlier: DataFrame | None = None, method: str = "legacy") -> DataFrame:
+    """Landed points, joined by the points of ``earlier`` measured chunks, measured chunk by chunk."""
+    chunked = _chunked(points, CHUNK_SECONDS, numbered=False)
+    if earlier is not None:
+        chunked = chunked.unionByName(earlier.select(*chunked.columns))
+    return _measured(chunked, POINT_ORDER, method)
+
+
+def profile_of_chunks(
+    local: DataFrame, totals: DataFrame, method: str = "legacy", group_chunks: int = GROUP_CHUNKS
+) -> DataFrame:
+    """The columns of ``point_profile`` from measured chunks and their totals."""
+    joined = local.join(_chunk_offsets(totals, method, group_chunks), ["_ref", "_chunk"])
     first = F.col("_rk") == 1
     step = F.when(first, F.coalesce(F.col("_entry"), F.lit(0).cast(DEC))).otherwise(
         F.col("_step")
@@ -265,7 +286,8 @@ def track_totals(
 
     Takes the points that ``point_profile`` takes, and agrees with its last two columns.
     """
-    _, groups = _chunk_sums(_local_profile(points, chunk_seconds, method, numbered), method, group_chunks)
+    local = _local_profile(points, chunk_seconds, method, numbered)
+    _, groups = _chunk_sums(chunk_totals(local), method, group_chunks)
     return groups.groupBy("_ref").agg(
         (F.sum("_gn") - 1).cast("int").alias("max_tot_s"), F.sum("_gtotal").cast(SUM_DEC).alias("max_tot_m")
     )

@@ -72,7 +72,7 @@ def final_terms(word_lists: DataFrame, stopwords: DataFrame) -> DataFrame:
 def store_corpus(spark: SparkSession, posts: DataFrame, path: str) -> DataFrame:
     """Write the plain text of every post with its listing entry, and read it back."""
     text = html_to_text(F.col("content")).alias("text")
-    return spark.read.parquet(write_zone(posts.select("blog_id", "post_id", "title", "published", text), path))
+    return write_zone(posts.select("blog_id", "post_id", "title", "published", text), path)
 
 
 def run_blog_report(spark: SparkSession, inputs: BlogInputs, root: str) -> DataFrame:

@@ -199,7 +199,7 @@ def run_power_report(spark: SparkSession, efforts: DataFrame, root: str) -> Data
 
 def stored_efforts(spark: SparkSession, tables: str, root: str) -> DataFrame:
     """The effort table, stored under ``root`` and read back."""
-    return read_efforts(spark, write_zone(efforts_of(spark, tables), f"{root}/efforts"))
+    return write_zone(efforts_of(spark, tables), f"{root}/efforts")
 
 
 @job

@@ -18,17 +18,16 @@ from pyspark.sql import types as T
 from trailstat.operators import efforts as ops
 from trailstat.operators import fitting
 from trailstat.operators.power import grade_band
-from trailstat.operators.versions import latest_version, merge_latest
+from trailstat.operators.versions import merge_latest
 from trailstat.plans.sqltext import load_blocks, with_chain
 from trailstat.schemas import ACTIVITIES, EFFORTS
 from trailstat.session import job, work_dir
+from trailstat.sources.current import CurrentTable
 from trailstat.sources.store import read_if_exists
 from trailstat.sources.tables import read_table
 from trailstat.sources.zones import write_by_key, write_text_by_key, write_zone
 
-STORED_EFFORTS = T.StructType(
-    EFFORTS.fields + [T.StructField("_version", T.TimestampType()), T.StructField("_bucket", T.IntegerType())]
-)
+STORED_EFFORTS = T.StructType([*EFFORTS.fields, T.StructField("_version", T.TimestampType())])
 
 # Files of the effort table that is kept current; choose more for a table beyond some 30 GB.
 EFFORT_BUCKETS = 64
@@ -119,10 +118,11 @@ def run_extract(
     out = ExtractOutputs(root)
     batch = extraction_batch(inputs.activities, after, before, n)
     rides = ops.road_rides(batch)
-    efforts = ops.build_efforts(rides, inputs.details, inputs.segments)
-    write_by_key(efforts.repartition("activity_id"), out.efforts, "activity_id")
+    # Efforts are looked up once; the outcome decides where each is written.
+    looked = ops.look_up(ops.listed_efforts(rides), inputs.details, inputs.segments).checkpoint(eager=True)
+    write_by_key(ops.found(looked).repartition("activity_id"), out.efforts, "activity_id")
+    write_zone(ops.not_found(looked), out.failures)
     write_summaries(ops.activity_summary(rides), out.summaries)
-    write_zone(ops.lookup_failures(rides, inputs.details, inputs.segments), out.failures)
     return read_efforts(spark, out.efforts)
 
 
@@ -138,14 +138,9 @@ def read_efforts(spark: SparkSession, *paths: str) -> DataFrame:
 
 def merge_current_activities(spark: SparkSession, incoming: DataFrame, path: str) -> DataFrame:
     """Merge landed activity rows into the current-activity table at ``path``; newest fetch wins."""
-    stored = read_if_exists(spark, path, ACTIVITIES)
-    if stored is None:
-        merged = latest_version(incoming, "id")
-    else:
-        # Materialise before replacing the table that the merge reads.
-        merged = merge_latest(stored, incoming, "id").checkpoint(eager=True)
-    write_zone(merged, path)
-    return spark.read.schema(ACTIVITIES).parquet(path)
+    current = CurrentTable(spark, path, ACTIVITIES)
+    current.replace(merge_latest(current.read(), incoming, "id"))
+    return current.read()
 
 
 def apply_versions(
@@ -161,27 +156,23 @@ def apply_versions(
     split into calls or in which order they come. A table keeps the ``buckets`` it began with.
     """
     bucket = F.pmod(F.hash("activity_id"), F.lit(buckets)).cast("int")
-    rows = ops.upsert_efforts(versions, details, segments).withColumn("_bucket", bucket)
-    stored = read_if_exists(spark, path, STORED_EFFORTS)
-    if stored is not None:
+    own = ops.details_of(versions, details)
+    rows = ops.upsert_efforts(versions, own, segments).withColumn("_bucket", bucket)
+    table = CurrentTable(spark, path, STORED_EFFORTS)
+    if table.folders():
         rows = rows.checkpoint(eager=True)
-        touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]  # at most `buckets`
-        both = rows.withColumn("_old", F.lit(False)).unionByName(
-            stored.filter(F.col("_bucket").isin(touched)).withColumn("_old", F.lit(True))
-        )
+        touched = {r["_bucket"] for r in rows.select("_bucket").distinct().collect()}  # at most `buckets`
+        stored = table.read(touched).withColumn("_bucket", bucket)
+        both = rows.withColumn("_old", F.lit(False)).unionByName(stored.withColumn("_old", F.lit(True)))
         # An activity has few efforts. Rows of equal version are the same, and the stored ones stay.
         newest = F.max(F.struct("_version", "_old")).over(Window.partitionBy("activity_id"))
         rows = both.withColumn("_newest", newest).filter(F.struct("_version", "_old") == F.col("_newest"))
-        # Materialise before replacing the buckets that the merge reads.
-        rows = rows.drop("_old", "_newest").checkpoint(eager=True)
-    write_by_key(rows.repartition("_bucket"), path, "_bucket")
+        rows = rows.drop("_old", "_newest")
+    table.replace_parts(rows.repartition("_bucket"), "_bucket")
 
 
 def read_stored_efforts(spark: SparkSession, path: str) -> DataFrame:
-    stored = read_if_exists(spark, path, STORED_EFFORTS)
-    if stored is None:
-        return spark.createDataFrame([], EFFORTS)
-    return stored.select(*ops.EFFORT_COLUMNS)
+    return CurrentTable(spark, path, STORED_EFFORTS).read().select(*ops.EFFORT_COLUMNS)
 
 
 def batch_bounds(activities: DataFrame, unit: str = "month") -> list:

@@ -32,15 +32,6 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
-TRUSTED_SCHEMA = T.StructType(
-    [
-        T.StructField("_ref", T.StringType()),
-        T.StructField("tot_s", T.IntegerType()),
-        T.StructField("dist_m", T.DoubleType()),
-        T.StructField("tot_m", T.DoubleType()),
-    ]
-)
-
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("_ref", T.StringType()),
@@ -79,8 +70,7 @@ def ingest(spark: SparkSession, points: DataFrame, root: str) -> DataFrame:
     """Write rejected rows and the numbered raw zone under ``root``; return the raw zone."""
     zones = TrackZones(root)
     write_zone(ops.rejected_points(points), zones.rejects)
-    write_zone(ops.index_points(points), zones.raw)
-    return spark.read.schema(RAW_SCHEMA).parquet(zones.raw)
+    return write_zone(ops.index_points(points), zones.raw)
 
 
 def run_interval_report(
@@ -107,7 +97,7 @@ def run_interval_report(
     windows = ops.window_table(profile, n=n, lookback=lookback, min_votes=min_votes, bias=bias)
     # The window table feeds both the trusted zone and the report: write it once.
     windows = windows.checkpoint(eager=True)
-    write_zone(ops.rolling_windows(windows), zones.trusted)
+    trusted = write_zone(ops.rolling_windows(windows), zones.trusted)
     report = ops.interval_report(windows, n=n)
     write_report(report, zones.refined)
     tables = {
@@ -115,7 +105,7 @@ def run_interval_report(
         "track_steps": ops.step_distances(profile),
         "track_running_distance": ops.cumulative_distance(profile),
         "track_totals": ops.track_summary(ops.track_totals(raw, method, numbered=True), bias=bias),
-        "track_windows": spark.read.parquet(zones.trusted),
+        "track_windows": trusted,
         "track_window_classes": ops.window_classes(windows),
         "track_smoothed_classes": ops.smoothed_classes(windows),
         "track_report": report,
@@ -175,8 +165,7 @@ def track_point_counts(spark: SparkSession, tables: str) -> DataFrame:
 def track_ingest_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected rows are stored apart from the raw zone, then counted per file and reason."""
     path = TrackZones(work_dir(spark, "track_ingest_rejects", fresh=True)).rejects
-    write_zone(ops.rejected_points(_points(spark, tables)), path)
-    rejected = spark.read.parquet(path)
+    rejected = write_zone(ops.rejected_points(_points(spark, tables)), path)
     return rejected.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -209,8 +198,7 @@ def track_summary(spark: SparkSession, tables: str) -> DataFrame:
 def track_rolling_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Every third point with its window distance, written as the trusted zone."""
     path = TrackZones(work_dir(spark, "track_rolling_windows", fresh=True)).trusted
-    write_zone(ops.rolling_windows(ops.window_table(_profile(spark, tables))), path)
-    return spark.read.schema(TRUSTED_SCHEMA).parquet(path)
+    return write_zone(ops.rolling_windows(ops.window_table(_profile(spark, tables))), path)
 
 
 @job

@@ -1,8 +1,8 @@
 """Writers of the storage zones and keyed datasets.
 
 Zones are folders under a root the caller supplies. A zone write replaces the earlier content of
-that zone (Spark's overwrite mode); a keyed write replaces only the keys present in the written
-rows (dynamic partition overwrite), so reruns over a subset of keys leave the others intact.
+that zone at one moment, so readers never find half of it; a keyed write replaces only the keys present
+in the written rows (dynamic partition overwrite), so reruns over a subset of keys leave the others intact.
 """
 
 from __future__ import annotations
@@ -12,21 +12,28 @@ from pyspark.sql import functions as F
 
 from trailstat.operators.tables import union_tables
 from trailstat.schemas import GPX_POINTS, GPX_TRKPT
+from trailstat.sources.current import CurrentTable
 
 
 def zone_path(root: str, zone: str, table: str) -> str:
     return f"{root.rstrip('/')}/{zone}/{table}"
 
 
-def write_zone(df: DataFrame, path: str) -> str:
-    """Replace the Parquet dataset at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+def write_zone(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the content of the zone at ``path`` and return it as stored."""
+    zone = CurrentTable(df.sparkSession, path, df.schema)
+    zone.replace(df)
+    return zone.read()
+
+
+def read_zone(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of the zone at ``path``."""
+    return CurrentTable(spark, path).read()
 
 
 def named_results(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """Rows of several datasets under ``root``, each named in ``result``; missing columns are NULL."""
-    return union_tables(*(spark.read.parquet(f"{root}/{n}").select(F.lit(n).alias("result"), "*") for n in names))
+    return union_tables(*(read_zone(spark, f"{root}/{n}").select(F.lit(n).alias("result"), "*") for n in names))
 
 
 def write_report(df: DataFrame, path: str, header: bool = False) -> str:

@@ -1,15 +1,9 @@
 """Structured Streaming jobs that keep the stored tables current while landed rows keep arriving.
 
 Each job reads a landing folder as a file stream and handles every micro-batch with
-``foreachBatch``:
-
-1. the batch's rows are appended to a landed store partitioned by the entity they belong to
-   (track file, activity, blog), so a replayed batch only adds exact repeats, which every rule
-   downstream removes;
-2. only the entities touched by the batch are recomputed from their landed rows, and their
-   partitions of the output table are replaced (dynamic partition overwrite).
-
-Post statistics depend on one body each, so that job just stores a version per arriving body.
+``foreachBatch``. A batch adds versions of what it changes (the hours of a track, the statistics of a
+post) under its own number; the newest version counts when the table is read, and a repeated batch
+replaces its own versions. Efforts replace the parts of their table that a batch changes.
 
 Progress lives in the stream's checkpoint folder, so a stopped job resumes where it stopped and
 the final tables do not depend on batch sizes, arrival order or restarts.
@@ -17,7 +11,7 @@ the final tables do not depend on batch sizes, arrival order or restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +22,6 @@ from trailstat.plans.rides import apply_versions, read_stored_efforts
 from trailstat.plans.tracks import RAW_SCHEMA, REPORT_SCHEMA
 from trailstat.schemas import ACTIVITIES, GPX_POINTS, POST_BODIES
 from trailstat.sources.store import read_if_exists
-from trailstat.sources.zones import gathered, write_by_key
 
 
 def _file_stream(spark: SparkSession, landing: str, schema, files_per_batch: int) -> DataFrame:
@@ -45,31 +38,56 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
     )
 
 
-def _touched(batch: DataFrame, column: str) -> DataFrame:
-    return batch.select(column).distinct()
-
-
 # --------------------------------------------------------------------------------------------
 # GPS tracks
 # --------------------------------------------------------------------------------------------
 
-def track_batch(spark: SparkSession, batch: DataFrame, root: str, report: bool) -> None:
-    """Land one batch of GPX points and renumber the tracks it touches; with ``report`` also
-    recompute their interval reports."""
-    landed_path = f"{root}/landed"
-    if batch.isEmpty():
+KEY = ["_ref", "_chunk"]
+
+
+def _save(df: DataFrame, root: str, name: str, number: int) -> DataFrame:
+    """Store what one batch adds to a table; a repeated batch replaces its own rows only."""
+    path = f"{root}/{name}/batch={number}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _current_chunks(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """Totals of every chunk as its newest batch left it, with the number of that ``batch``."""
+    totals = read_if_exists(spark, f"{root}/chunks")
+    if totals is None:
+        return None
+    return latest_version(totals if before is None else totals.filter(F.col("batch") < before), KEY, order="batch")
+
+
+def _stored_points(spark: SparkSession, root: str, chunks: DataFrame) -> DataFrame:
+    """Measured points of the given chunks; only batches that hold one of them are read."""
+    batches = [r["batch"] for r in chunks.select("batch").distinct().collect()]  # at most one per batch run
+    points = spark.read.parquet(f"{root}/points").filter(F.col("batch").isin(batches))
+    return points.join(chunks.select(*KEY, "batch"), [*KEY, "batch"], "left_semi").drop("batch")
+
+
+def track_batch(spark: SparkSession, batch: DataFrame, number: int, root: str, report: bool) -> None:
+    """Add one batch of GPX points to the stored tracks.
+
+    Points are kept by track and hour, measured within the hour. A late point makes a new version of
+    its own hour; the numbers of all later points follow from the counts of the hours when the zone is
+    read. The totals of the hours are written last and decide which version counts. With ``report`` the
+    interval reports of the touched tracks are worked out again, from the measured hours.
+    """
+    points = track_ops.measured_chunks(batch)
+    if points.isEmpty():
         return
-    batch.write.mode("append").partitionBy("file_name").parquet(landed_path)
-    touched = _touched(batch, "file_name")
-    landed = spark.read.schema(GPX_POINTS).parquet(landed_path).join(touched, "file_name", "left_semi")
-    raw = track_ops.index_points(landed)
-    write_by_key(gathered(raw, "_ref"), f"{root}/raw", "_ref")
+    known, earlier = _current_chunks(spark, root, number), None
+    if known is not None:
+        touched = known.join(points.select(*KEY).distinct(), KEY, "left_semi").checkpoint(eager=True)
+        earlier = _stored_points(spark, root, touched)
+    points = _save(track_ops.measured_chunks(batch, earlier), root, "points", number)
+    totals = _save(track_ops.chunk_totals(points), root, "chunks", number)
     if report:
-        refs = touched.withColumnRenamed("file_name", "_ref")
-        profile = track_ops.point_profile(spark.read.schema(RAW_SCHEMA).parquet(f"{root}/raw")
-                                          .join(refs, "_ref", "left_semi"), numbered=True)
-        rows = track_ops.interval_report(track_ops.window_table(profile))
-        write_by_key(rows.repartition("_ref"), f"{root}/report", "_ref")
+        chunks = _current_chunks(spark, root).join(totals.select("_ref").distinct(), "_ref", "left_semi")
+        profile = track_ops.profile_of_chunks(_stored_points(spark, root, chunks), chunks.drop("batch"))
+        _save(track_ops.interval_report(track_ops.window_table(profile)), root, "report", number)
 
 
 def start_track_stream(
@@ -77,21 +95,25 @@ def start_track_stream(
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     stream = _file_stream(spark, landing, GPX_POINTS, files_per_batch)
-    return _run(stream, lambda b, _id: track_batch(spark, b, root, report), checkpoint)
+    return _run(stream, lambda batch, number: track_batch(spark, batch, number, root, report), checkpoint)
 
 
 def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_if_exists(spark, f"{root}/raw", RAW_SCHEMA)
-    if raw is None:
+    """All points that have arrived, numbered within their track."""
+    chunks = _current_chunks(spark, root)
+    if chunks is None:
         return spark.createDataFrame([], RAW_SCHEMA)
-    return raw.select(*track_ops.POINT_COLUMNS)
+    points = _stored_points(spark, root, chunks)
+    return track_ops.profile_of_chunks(points, chunks.drop("batch")).select(*track_ops.POINT_COLUMNS)
 
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
-    rows = read_if_exists(spark, f"{root}/report", REPORT_SCHEMA)
+    """The newest report of every track."""
+    rows = read_if_exists(spark, f"{root}/report")
     if rows is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    return rows.select(*REPORT_SCHEMA.fieldNames())
+    newest = F.max("batch").over(Window.partitionBy("_ref"))  # one or two rows per track and batch
+    return rows.withColumn("newest", newest).filter("batch = newest").select(*REPORT_SCHEMA.fieldNames())
 
 
 # --------------------------------------------------------------------------------------------
