@@ -7,7 +7,7 @@ import numpy as np
 from odd_documents import SCHEMA, odd_documents
 from tokenizers import Tokenizer
 
-from trailstat.llm.packing import cut, pack_documents, place_lengths
+from trailstat.llm.packing import cut, encode, pack_documents, place_lengths
 
 
 def test_round_trip_of_all_tokens(spark):
@@ -36,6 +36,29 @@ def test_round_trip_of_all_tokens(spark):
     assert len(sequences) <= 1.03 * sum(r.length for r in found) / 256 + 1
 
 
+def test_very_long_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for space in (" ", "\t", "\n", " \u3000"):
+        for text in (f"a{space * 1_000_000}b c", f"{space * 60_000}\x1c{space * 60_000}", f"a {space * 50_000} b{space * 50_001}é"):
+            got = encode(os.path.join(folder, "byte_bpe_50k.tiktoken"), text)
+            assert got == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_as_many_sequences_as_plain_best_fit():
+    rng = random.Random(8)
+    for _ in range(200):
+        sizes = sorted((rng.randrange(1, 33) for _ in range(rng.randrange(1, 60))), reverse=True)
+        rooms: list[int] = []
+        for size in sizes:
+            fitting = [room for room in rooms if room >= size]
+            if fitting:
+                rooms.remove(min(fitting))
+            rooms.append((min(fitting) if fitting else 32) - size)
+        runs = place_lengths({size: sizes.count(size) for size in sizes}, 32)
+        assert len({first + k for _, a, b, first, _ in runs for k in range(b - a)}) == len(rooms)
+
+
 def test_only_the_first_piece_may_be_shorter():
     assert cut(10, 4) == [0, 2, 6]
     assert cut(8, 4) == [0, 4]

@@ -5,7 +5,8 @@ first, in bulk: all pieces of one length go to their successors, the smallest ga
 ranks decide which piece takes which gap, the gaps shrink, and the step repeats until the length is
 used up. Pieces of equal length are interchangeable, and so are gaps of equal size, so the steps
 run on runs of them: at most one length class per token of a sequence, however many documents
-there are. Ranking the pieces and handing out the places is distributed over all rows.
+there are. Pieces get their rank within their length while they are made: each task numbers its own, and
+a small table of counts per task gives the first number. So no piece is moved or sorted with its tokens.
 
 A null or empty text is one piece of just the end token. Repeated rows are packed each on its own.
 An empty table gives an empty result.
@@ -16,16 +17,18 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailstat.llm.tables import number_within, stored
+from trailstat.llm.tables import small, stored
 
 # Split pattern of the byte-level vocabulary, written with possessive repeats.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -33,6 +36,10 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 # Tokens of the vocabulary that a text may spell out.
 SPECIAL = {"<|endoftext|>": 50256}
 
+# White space as the split pattern sees it. Before a word, the pattern takes a run but for its last character.
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = re.compile(rf"(?<![{SPACES}])[{SPACES}]{{50000,}}+(?!\Z)")
+
 _encoders: dict = {}
 
 
@@ -47,6 +54,14 @@ def encoder(path: str):
     return _encoders[path]
 
 
+def encode(path: str, text: str) -> list[int]:
+    """Token ids of a text. It is cut where the pattern would cut it anyway at the end of very long runs
+    of white space, which the pattern matcher cannot search in one piece."""
+    cuts = [0, *(run.end() - 1 for run in LONG_RUN.finditer(text)), len(text)] if len(text) > 50_000 else [0, len(text)]
+    find = encoder(path).encode
+    return [token for a, b in zip(cuts, cuts[1:]) for token in find(text[a:b], allowed_special="all")]
+
+
 def cut(n: int, length: int) -> list[int]:
     """Starts of the pieces of ``n`` tokens; only the first piece may be shorter than ``length``."""
     return [0, *range(n % length or length, n, length)]
@@ -55,20 +70,23 @@ def cut(n: int, length: int) -> list[int]:
 def tokenised_pieces(
     docs: DataFrame, vocabulary: str, length: int, end_token: int, id_col: str, text_col: str, with_tokens: bool = False
 ) -> DataFrame:
-    """One row per piece: id, piece, start, length, ids_crc32 and, if asked for, its tokens."""
+    """One row per piece: id, piece, start, length, ids_crc32, its task and number there among pieces
+    of its length and, if asked for, its tokens."""
     schema = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()),
-                        ("ids_crc32", pa.int64())] + [("tokens", pa.list_(pa.int32()))] * with_tokens)
+                        ("ids_crc32", pa.int64()), ("task", pa.int32()), ("nth", pa.int64())]
+                       + [("tokens", pa.list_(pa.int32()))] * with_tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        task, made = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for identifier, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_token], dtype="<u4")
+                ids = np.array([*encode(vocabulary, text.as_py() or ""), end_token], dtype="<u4")
                 starts = cut(len(ids), length)
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     part = ids[start:end]
-                    row = (identifier, piece, start, end - start, zlib.crc32(part.tobytes()))
+                    row = (identifier, piece, start, end - start, zlib.crc32(part.tobytes()), task, made[end - start])
+                    made[end - start] += 1
                     rows.append((*row, part.astype(np.int32)) if with_tokens else row)
                 if len(rows) >= 5000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
@@ -76,7 +94,7 @@ def tokenised_pieces(
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    columns = "id long, piece int, start long, length int, ids_crc32 long" + ", tokens array<int>" * with_tokens
+    columns = "id long, piece int, start long, length int, ids_crc32 long, task int, nth long" + ", tokens array<int>" * with_tokens
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, columns)
 
 
@@ -118,17 +136,20 @@ def place_lengths(counts: dict[int, int], length: int) -> list[tuple[int, int, i
 
 
 def pack(pieces: DataFrame, length: int) -> DataFrame:
-    """Add sequence_id and offset to a stored table of pieces with a column ``length``."""
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `length` rows
+    """Add sequence_id and offset to a stored table of pieces from ``tokenised_pieces``."""
+    made = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("made")), "packing_counts")
+    counts = {r["length"]: r["made"] for r in made.groupBy("length").agg(F.sum("made").alias("made")).collect()}  # at most `length` rows
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = made.select("length", "task", F.coalesce(F.sum("made").over(before), F.lit(0)).alias("_before"))
     plan = pieces.sparkSession.createDataFrame(
         place_lengths(counts, length), "length int, _from long, _to long, _first long, offset long"
     )
-    ranked = number_within(pieces, ["length"], ["id", "piece", "start"])
-    placed = ranked.join(F.broadcast(plan), "length")
+    ranked = pieces.join(small(stored(firsts, "packing_firsts")), ["length", "task"])
+    placed = ranked.withColumn("place", F.col("_before") + F.col("nth")).join(F.broadcast(plan), "length")
     return (
         placed.filter((F.col("place") >= F.col("_from")) & (F.col("place") < F.col("_to")))
         .withColumn("sequence_id", F.col("_first") + F.col("place") - F.col("_from"))
-        .drop("place", "_from", "_to", "_first")
+        .drop("place", "task", "nth", "_before", "_from", "_to", "_first")
     )
 
 
