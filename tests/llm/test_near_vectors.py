@@ -48,6 +48,15 @@ def test_links_and_groups_match_all_pairs(spark, monkeypatch, block_rows):
     assert found == brute_force(rows, 0.95)
 
 
+def test_vectors_of_several_lengths(spark):
+    rows = vectors(60) + [(10**6 + i, v) for i, v in vectors(40, width=5, seed=2)] + [(-50 - k, [float(k + 1)]) for k in range(4)]
+    docs = spark.createDataFrame([(i, v, 1, "x", 2) for i, v in rows], SCHEMA)
+    expected = {}
+    for width in {len(v or []) for _, v in rows}:
+        expected |= brute_force([(i, v) for i, v in rows if len(v or []) == width], 0.95) if width else {i: (0, i) for i, v in rows if not v}
+    assert {r.id: (r.n_links, r.component) for r in near_vectors(docs).collect()} == expected
+
+
 def test_far_subtrees_are_left_out():
     rng = np.random.default_rng(2)
     centres = np.eye(8)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -150,11 +151,23 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
         "near_vectors_units",
     )
     everyone = vectors.select(F.col(id_col).cast("long").alias("id"))
-    sample = units.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("unit", "width").toArrow()
-    if not sample.num_rows:
+    widths = [row["width"] for row in units.select("width").distinct().collect()]  # one row per length of vectors
+    if not widths:
         return everyone.withColumn("n_links", F.lit(0).cast("long")).withColumn("component", F.col("id"))
-    width = sample["width"][0].as_py()
-    centres = _matrix(sample.filter(pa.compute.equal(sample["width"], width))["unit"].combine_chunks())
+    # Vectors of different lengths have no cosine, so each length is a table of its own.
+    parts = [_found_links(units.filter(F.col("width") == width).drop("width"), threshold) for width in widths]
+    found = reduce(DataFrame.unionByName, parts)
+    links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
+    joined = links.join(connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))), "id", "left")
+    return everyone.join(joined, "id", "left").select(
+        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component")
+    )
+
+
+def _found_links(units: DataFrame, threshold: float) -> DataFrame:
+    """Stored rows (id, links, least) for unit vectors (id, unit) of one length."""
+    sample = units.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("unit").toArrow()
+    centres = _matrix(sample["unit"].combine_chunks())
     count = units.count()
     nodes = fit_tree(centres, max(BLOCK_ROWS * len(centres) / count, len(centres) / MAX_LEAVES))
 
@@ -174,8 +187,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
             )
 
     placed = stored(
-        units.filter(F.col("width") == width).select("id", "unit")
-        .mapInArrow(place, "id long, unit array<double>, leaf int, node int, radius double"),
+        units.select("id", "unit").mapInArrow(place, "id long, unit array<double>, leaf int, node int, radius double"),
         "near_vectors_placed",
     )
     covering = {r.node: r.radius for r in placed.filter("node IS NOT NULL").groupBy("node").agg(F.max("radius").alias("radius")).collect()}
@@ -184,7 +196,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
     held = placed.filter("id IS NOT NULL")
     sizes = {r.leaf: r["count"] for r in held.groupBy("leaf").count().collect()}  # at most MAX_LEAVES rows
     blocks = {leaf: math.ceil(n / BLOCK_ROWS) for leaf, n in sizes.items()}
-    plan = vectors.sparkSession.createDataFrame(
+    plan = units.sparkSession.createDataFrame(
         [(a, b, 0, blocks[a], blocks[b]) for a, b in pairs] + [(b, a, 1, blocks[b], blocks[a]) for a, b in pairs],
         "leaf int, other int, side int, own_blocks int, other_blocks int",
     )
@@ -208,12 +220,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec
     def compare(table: pa.Table) -> pa.Table:
         return pa.table(dict(zip(("id", "links", "least"), compare_blocks(table, threshold))))
 
-    found = stored(
+    return stored(
         sent.groupBy("leaf_a", "leaf_b", "block_a", "block_b").applyInArrow(compare, "id long, links long, least long"),
         "near_vectors_found",
     )
-    links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
-    joined = links.join(connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))), "id", "left")
-    return everyone.join(joined, "id", "left").select(
-        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component")
-    )
