@@ -1,3 +1,5 @@
+import pytest
+
 from trailstat.llm.main_text import Weights, extract_main_text, learn_weights, main_text
 
 # Made-up pages.
@@ -26,6 +28,21 @@ def test_content_without_its_own_element():
     assert main_text(PAGE.format(content=body), weights) == ("word " * 80).strip() + "\nend"
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="site has-sidebar">', '<div class="layout with-footer">', '<div class="post comment-open">',
+    '<form id="aspnetForm">', '<div id="modal">',
+])
+def test_wrappers_of_the_page_keep_their_text(wrapper):
+    page = PAGE.format(content=CONTENT).replace("<body>", f"<body>{wrapper}").replace("</body>", f"</{wrapper[1:5].strip()}></body>")
+    for weights in (learn_weights(pages()), Weights()):
+        assert main_text(page, weights) == TEXT
+
+
+def test_long_comments_are_no_content():
+    body = "<div><p>" + "word " * 80 + "</p></div>" + "<div class='comments'><p>" + "I think so too " * 90 + "</p></div>"
+    assert main_text(PAGE.format(content=body), learn_weights(pages())) == ("word " * 80).strip()
+
+
 def test_pages_that_break_off():
     weights = learn_weights(pages())
     page = PAGE.format(content=CONTENT)

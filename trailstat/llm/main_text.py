@@ -5,6 +5,8 @@ tag costs is learned from labelled pages, whose content element is known: tags t
 the content cost more than those within it, and the content's own border costs the most. One linear
 scan finds the contiguous region with the highest score. Elements that labelled pages show to be no
 part of the content (menus, adverts, footers ...) do not count as words and are left out, also within the region.
+So are elements with such a name, unless they wrap the page: a part that holds more than half of all words
+is left out only if its whole name says so and no content element lies in it.
 
 Character references are decoded, white space inside a block becomes one space, and blocks are joined
 in page order by line breaks. A null or empty page, and one without words, gives an empty text. Pages
@@ -18,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,12 +61,16 @@ class Weights:
     beside: set[str] = field(default_factory=set)
     borders: set[str] = field(default_factory=lambda: {"article", "main"})
 
-    def is_beside(self, name: str, attributes: str) -> bool:
+    def is_beside(self, name: str, attributes: str) -> float:
+        """Share of a page's words up to which the element counts as beside the content."""
         if tag_key(name, attributes) in self.beside or name in BESIDE:
-            return True
+            return 0.5 if name == "form" else 1
         if name in self.borders or name == "body" or "=" not in attributes:
-            return False
-        return any(not BESIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", "".join(m).lower())) for m in NAMED.findall(attributes))
+            return 0
+        names = ["".join(m).lower() for m in NAMED.findall(attributes)]
+        if any(not BESIDE_NAMES.isdisjoint(value.split()) for value in names):
+            return 1
+        return 0.5 * any(not BESIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", value)) for value in names)
 
 
 def tag_key(name: str, attributes: str) -> str:
@@ -128,6 +135,8 @@ def learn_weights(pages: Iterable[str], content: str = "article") -> Weights:
 
 def main_text(page: str | None, weights: Weights) -> str:
     tokens = read_page(page or "")
+    words = [0, *accumulate(len(token[0].split()) for token in tokens)]
+    borders = [0, *accumulate(token[2] in weights.borders for token in tokens)]
     # Parts of the page: text before a tag, then the tag; an element beside the content is one tag.
     parts, i = [], 0
     while i < len(tokens):
@@ -135,8 +144,12 @@ def main_text(page: str | None, weights: Weights) -> str:
         cost = 0.0
         if name:
             cost = BORDER if name in weights.borders else weights.costs.get(tag_key(name, attributes), INSIDE)
-            if not close and weights.is_beside(name, attributes):
-                i = element_end(tokens, i, weights.borders)
+            share = 0 if close else weights.is_beside(name, attributes)
+            if share:
+                end = element_end(tokens, i, weights.borders)
+                held = words[end + 1] - words[i + 1]
+                if 2 * held <= words[-1] or share == 1 and borders[end + 1] == borders[i]:
+                    i = end
         parts.append((text, cost, name in BLOCKS))
         i += 1
 
@@ -167,8 +180,11 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", id_col: str = "p
     The weights come from at most LABELLED_PAGES pages that mark their content by the element
     ``content``, the same ones in every run; without any, general costs apply.
     """
-    marked = pages.filter(F.lower(F.col(html_col)).contains(f"<{content}")).orderBy(F.xxhash64(id_col)).limit(LABELLED_PAGES)
-    weights = learn_weights(row[0] for row in marked.select(html_col).collect())
+    marked = pages.filter(F.lower(F.col(html_col)).contains(f"<{content}"))
+    # Only identifiers are ordered; whole pages reach the driver for the chosen ones alone.
+    chosen = [row[0] for row in marked.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(LABELLED_PAGES).collect()]
+    labelled = marked.filter(F.col(id_col).isin(chosen)).limit(LABELLED_PAGES)
+    weights = learn_weights(row[0] for row in labelled.select(html_col).collect())
 
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
