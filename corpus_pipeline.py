@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit."""
     labels = label_sample(read(spark, tables, "labels"), F.col("toxic"), LABELLED_ROWS)
     score = toxicity_scorer(docs, labels)
-    return docs.withColumn("_score", score(F.col("text"))).filter(F.col("_score") < TOXIC_FROM).drop("_score")
+    return docs.filter(score(F.col("text")) < TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

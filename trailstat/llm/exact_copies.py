@@ -122,15 +122,17 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return F.concat_ws(":", digest, identifier.cast("string"))
 
     rows = stored(
-        find_copies(docs, id_col, text_col).select(named(F.col("id"), F.col("digest")).alias("_copy"), "kept"),
+        find_copies(docs, id_col, text_col).select(named(F.col("id"), F.col("digest")).alias("copy"), "kept"),
         "exact_copies_rows",
     )
-    dropped = stored(rows.filter(~F.col("kept")).select("_copy").distinct(), "exact_copies_dropped")
-    both = stored(rows.filter("kept").join(dropped, "_copy", "left_semi").select("_copy"), "exact_copies_both")
-    keyed = docs.withColumn("_copy", named(F.col(id_col), sha256(normal_text(F.col(text_col)))))
-    result = keyed.join(small(dropped), "_copy", "left_anti")
+    dropped = stored(rows.filter(~F.col("kept")).select("copy").distinct(), "exact_copies_dropped")
+    both = stored(rows.filter("kept").join(dropped, "copy", "left_semi").select("copy"), "exact_copies_both")
+    # Whole rows travel in one column, so theirs may have any name.
+    copy = named(F.col(id_col), sha256(normal_text(F.col(text_col))))
+    keyed = docs.select(F.struct("*").alias("row"), copy.alias("copy"))
+    result = keyed.join(small(dropped), "copy", "left_anti")
     if not both.isEmpty():  # rows repeating identifier and text: one of them stays
-        one = Window.partitionBy("_copy").orderBy(F.monotonically_increasing_id())
-        again = keyed.join(small(both), "_copy", "left_semi").withColumn("_nth", F.row_number().over(one))
-        result = result.unionByName(again.filter("_nth = 1").drop("_nth"))
-    return result.drop("_copy")
+        one = Window.partitionBy("copy").orderBy(F.monotonically_increasing_id())
+        again = keyed.join(small(both), "copy", "left_semi").withColumn("nth", F.row_number().over(one))
+        result = result.unionByName(again.filter("nth = 1").drop("nth"))
+    return result.select("row.*")

@@ -129,9 +129,9 @@ def copies(plan_times: Column, below: Column, hashed: Column) -> Column:
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", **settings) -> DataFrame:
     """The mixed corpus: rows of ``docs``, repeated as often as the mix takes them."""
     _, plan = plan_mix(docs, id_col=id_col, source_col=source_col, **settings)
-    plan = small(plan.select(F.col("source").alias("_source"), F.col("times").alias("_times"), F.col("below").alias("_below")))
-    taken = docs.join(plan, F.col(source_col).eqNullSafe(F.col("_source"))).withColumn(
-        "_copies", copies(F.col("_times"), F.col("_below"), mix_hash(F.col(id_col)))
+    # Whole rows travel in one column, so theirs may have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("row_source"), mix_hash(F.col(id_col)).alias("hash"))
+    taken = rows.join(small(plan), F.col("row_source").eqNullSafe(F.col("source"))).withColumn(
+        "copies", copies(F.col("times"), F.col("below"), F.col("hash"))
     )
-    repeated = taken.filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return taken.filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -200,5 +200,5 @@ def drop_near_copies(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     Documents without words or identifier all stay; so do rows that repeat an identifier that stays.
     """
     found = near_copies(docs, percent, words, id_col, text_col)
-    dropped = stored(found.filter("id <> component").select(F.col("id").alias("_dropped")).distinct(), "near_copies_dropped")
-    return docs.join(small(dropped), F.col(id_col) == F.col("_dropped"), "left_anti")
+    dropped = stored(found.filter("id <> component").select("id").distinct(), "near_copies_dropped")
+    return docs.join(small(dropped), docs[id_col] == dropped["id"], "left_anti")
