@@ -1,12 +1,13 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 from odd_documents import SCHEMA, odd_documents, sentence
 from pyspark.sql import functions as F
 
 from trailstat.llm.hashed_words import word_hashes
 from trailstat.llm.labelled import label_sample
-from trailstat.llm.toxicity import Keys, corpus_contexts, toxicity_scorer
+from trailstat.llm.toxicity import Keys, corpus_contexts, fit_logistic, toxicity_scorer
 
 
 def corpus(seed=1, n=400):
@@ -80,3 +81,13 @@ def test_an_expression_of_ordinary_words_counts(spark):
     found = {r.doc_id: r.score for r in docs.select("doc_id", score(F.col("text")).alias("score")).collect()}
     held = [(found[i] >= 0.3, bool(x)) for i, _, x in rows if i >= 400]
     assert sum(a == b for a, b in held) >= 0.95 * len(held)
+
+
+def test_fit_of_well_separated_texts():
+    rng = np.random.default_rng(1)
+    labels = (rng.random(5000) < 0.1).astype(float)
+    # Made-up features that nearly repeat each other, as those of texts do.
+    mark = np.where(labels == 1, 5, -9) + rng.normal(size=5000)
+    features = np.stack([mark, mark / 2 + rng.normal(size=5000) * 0.01, np.maximum(mark, 0) ** 2], axis=1)
+    weights = fit_logistic(features, labels)
+    assert (((weights[0] + features @ weights[1:]) > 0) == labels).mean() > 0.999

@@ -242,14 +242,29 @@ class Model:
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Intercept and weights by Newton steps with a small ridge."""
+    """Intercept and weights by Newton steps with a small ridge.
+
+    A step that would make the fit worse is halved until it does not: on well separated texts whole
+    steps overshoot, and the weights would end anywhere.
+    """
     x = np.column_stack([np.ones(len(features)), features])
+    ridge = np.append(1e-6, np.full(x.shape[1] - 1, 1e-2 * max(len(x) / 1000, 1)))
+
+    def loss(weights: np.ndarray) -> float:
+        z = x @ weights
+        return float(np.logaddexp(0, z).sum() - labels @ z + (ridge * weights**2).sum() / 2)
+
     weights = np.zeros(x.shape[1])
-    for _ in range(40):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (labels - p) - 1e-2 * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(weights))
-        weights += np.clip(np.linalg.solve(curve, slope), -5, 5)
+        slope = x.T @ (labels - p) - ridge * weights
+        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge + 1e-9)
+        step, before = np.linalg.solve(curve, slope), loss(weights)
+        while loss(weights + step) > before and np.abs(step).max() > 1e-9:
+            step /= 2
+        weights += step
+        if np.abs(step).max() < 1e-7:
+            break
     return weights
 
 
