@@ -103,12 +103,18 @@ def corpus_contexts(texts: DataFrame, words: Keys, stems: Keys) -> DataFrame:
     known = texts.sparkSession.sparkContext.broadcast((words, stems))
 
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = np.unique(np.concatenate(held))
-        blocks, starts = np.unique(pairs >> np.uint64(64 - BLOCK_BITS), return_index=True)
-        data = pairs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
-        ends = [*(starts[1:] * KEY_BYTES).tolist(), len(data)]
-        parts = [data[start:end] for start, end in zip((starts * KEY_BYTES).tolist(), ends)]
-        return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array(parts, pa.binary())], names=["block", "pairs"])
+        # Sorted in place and handed on without copies: this is the largest thing a task holds.
+        pairs = np.concatenate(held)
+        held.clear()
+        pairs.sort()
+        pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
+        edges = np.arange(1, 1 << BLOCK_BITS, dtype=np.uint64) << np.uint64(64 - BLOCK_BITS)
+        ends = np.concatenate([[0], np.searchsorted(pairs, edges), [len(pairs)]])
+        blocks = np.flatnonzero(np.diff(ends))
+        data = np.ascontiguousarray(pairs.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+        offsets = (np.append(ends[blocks], len(pairs)) * KEY_BYTES).astype(np.int32)
+        parts = pa.Array.from_buffers(pa.binary(), len(blocks), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), parts], names=["block", "pairs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, stems = known.value
@@ -125,7 +131,6 @@ def corpus_contexts(texts: DataFrame, words: Keys, stems: Keys) -> DataFrame:
                 held.append(block | unit.astype(np.uint64) << rest | pair & ((np.uint64(1) << rest) - np.uint64(1)))
                 if sum(map(len, held)) >= HELD_PAIRS:
                     yield packed(held)
-                    held = []
         if held:
             yield packed(held)
 
