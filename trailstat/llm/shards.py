@@ -13,6 +13,7 @@ cell. Null keys and repeated rows are placed like others; an empty table gives a
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,26 +71,44 @@ def place_cells(counts: dict[int, int], owners: list[int], shards: int) -> list[
     return runs
 
 
-def assign_shards(docs: DataFrame, key: list[str], shards: int, cells: int = RING_CELLS) -> DataFrame:
+def bundle_cells(counts: dict[int, int], owners: list[int], rows: int) -> list[tuple[int, int, int]]:
+    """(cell, home shard, bundle): cells of one home in ring order, gathered until a bundle has ``rows`` rows."""
+    bundle, held, bundles = defaultdict(int), defaultdict(int), []
+    for cell in sorted(counts):
+        home = owners[cell]
+        if held[home] >= rows:
+            bundle[home] += 1
+            held[home] = 0
+        held[home] += counts[cell]
+        bundles.append((cell, home, bundle[home]))
+    return bundles
+
+
+def assign_shards(
+    docs: DataFrame, key: list[str], shards: int, cells: int = RING_CELLS, bundle_rows: int = FILE_ROWS
+) -> DataFrame:
     """``docs`` with shard, slot (from 0 without gaps in each shard) and home_shard.
 
-    ``key`` names the columns that place a row on the ring. ``docs`` is read twice, so pass a
-    stored table of the few columns that are needed.
+    ``key`` names the columns that place a row on the ring. ``docs`` is read twice and shuffled once:
+    a task gets bundles of some ``bundle_rows`` rows with the same home, so what it writes by shard
+    makes few files.
     """
     spark = docs.sparkSession
     rows = docs.withColumn("_cell", F.pmod(F.xxhash64(*key), F.lit(cells)).cast("int"))
     counts = {r["_cell"]: r["count"] for r in rows.groupBy("_cell").count().collect()}  # at most `cells` rows
     owners = ring_owners(shards, cells=cells)
-    runs = [(*run, owners[run[0]]) for run in place_cells(counts, owners, shards)]
-    plan = spark.createDataFrame(
-        runs, "_cell int, _from long, _to long, shard int, _slot long, home_shard int"
+    homes = spark.createDataFrame(bundle_cells(counts, owners, bundle_rows), "_cell int, home_shard int, _bundle int")
+    runs = spark.createDataFrame(
+        place_cells(counts, owners, shards), "_cell int, _from long, _to long, shard int, _slot long"
     )
-    nth = F.row_number().over(Window.partitionBy("_cell").orderBy(F.xxhash64(*key), *key)) - 1
-    placed = rows.withColumn("_nth", nth).join(F.broadcast(plan), "_cell")
+    together = rows.join(F.broadcast(homes), "_cell").repartition("home_shard", "_bundle")
+    # The bundle is part of the window's key, so the rows need no second shuffle to be numbered.
+    inside = Window.partitionBy("home_shard", "_bundle", "_cell").orderBy(F.xxhash64(*key), *key)
+    placed = together.withColumn("_nth", F.row_number().over(inside) - 1).join(F.broadcast(runs), "_cell")
     return (
         placed.filter((F.col("_nth") >= F.col("_from")) & (F.col("_nth") < F.col("_to")))
         .withColumn("slot", F.col("_slot") + F.col("_nth") - F.col("_from"))
-        .drop("_cell", "_nth", "_from", "_to", "_slot")
+        .drop("_cell", "_bundle", "_nth", "_from", "_to", "_slot")
     )
 
 
@@ -108,9 +127,8 @@ def write_shards(
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document"),
     )
-    placed = assign_shards(rows, ["id", "text_crc32", "size"], shards)
-    files = placed.withColumn("_file", F.floor(F.col("slot") / file_rows)).repartition("shard", "_file").drop("_file")
-    files.write.partitionBy("shard").option("maxRecordsPerFile", file_rows).parquet(path)
+    placed = assign_shards(rows, ["id", "text_crc32", "size"], shards, bundle_rows=file_rows)
+    placed.write.partitionBy("shard").option("maxRecordsPerFile", file_rows).parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
