@@ -361,7 +361,7 @@ def _window_rows(profile: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _blocked_windows(
+def blocked_windows(
     profile: DataFrame, n: int, halo: int, block_windows: int
 ) -> DataFrame:
     """Window rows keyed by ``(_ref, _block)``; the last ``halo`` windows of a block are also
@@ -397,7 +397,7 @@ def window_table(
     ``lookback`` windows before it; ``cat2`` = 1 if ``weight >= min_votes``.
     """
     halo = lookback + 1
-    blocked = _blocked_windows(profile, n, halo, block_windows)
+    blocked = blocked_windows(profile, n, halo, block_windows)
     w = Window.partitionBy("_ref", "_block").orderBy("_j")
     prev_tot = F.lag("tot_m").over(w)
     with_win = blocked.withColumn(

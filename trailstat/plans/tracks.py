@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailstat.operators import tracks as ops
+from trailstat.operators.learned import learned_report
 from trailstat.schemas import EXTENSIONS
 from trailstat.session import job, work_dir
 from trailstat.sources.gpx import gpx_points
@@ -219,6 +220,12 @@ def track_interval_stretches(spark: SparkSession, tables: str) -> DataFrame:
     return ops.interval_stretches(profile, ops.window_table(profile))
 
 
+@job
+def track_intervals_learned(spark: SparkSession, tables: str) -> DataFrame:
+    """Interval report whose fast and slow parts come from a model learned from each track's speeds."""
+    return learned_report(_profile(spark, tables).checkpoint(eager=True))
+
+
 @job
 def track_report_head(spark: SparkSession, tables: str) -> DataFrame:
     return ops.report_head(ops.interval_report(ops.window_table(_profile(spark, tables))))
