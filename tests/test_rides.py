@@ -44,6 +44,8 @@ SQL_TABLES = [
     (pjobs, "athlete_power_distribution", pjobs.ATHLETE_POWER_DISTRIBUTION_SQL, 9),
     (pjobs, "power_outliers", pjobs.POWER_OUTLIERS_SQL, 9),
     (pjobs, "best_efforts", pjobs.BEST_EFFORTS_SQL, 9),
+    (pjobs, "athlete_form_trend", pjobs.ATHLETE_FORM_TREND_SQL, 7),
+    (pjobs, "ride_effort_stretches", pjobs.RIDE_EFFORT_STRETCHES_SQL, 9),
     (pjobs, "log_fit", pjobs.LOG_FIT_SQL, 7),
     (pjobs, "log_curve", pjobs.LOG_CURVE_SQL, 7),
 ]
@@ -378,3 +380,23 @@ def test_newest_activities_are_limited_before_the_shuffle(spark):
 def test_trend_band_reruns_are_equal(spark):
     first = rows_of(rjobs.trend_band(spark, tables_dir("sf0.001")))
     assert first and first == rows_of(rjobs.trend_band(spark, tables_dir("sf0.001")))
+
+
+def test_overlapping_efforts_are_merged(spark):
+    places = [(0, 100), (50, 80), (100, 120), (121, 130), (200, 190), (140, 150), (140, 150), (140, 150)]
+    rows = [(1, n, *place) for n, place in enumerate(places)]
+    efforts = spark.createDataFrame(rows, "activity_id long, effort_id long, start_index int, end_index int")
+    assert [tuple(r)[1:] for r in eops.effort_stretches(efforts).orderBy("stretch_no").collect()] == [
+        (1, 0, 120, 3, 32), (2, 121, 130, 1, 0), (3, 140, 150, 3, 11)
+    ]
+
+
+def test_form_is_compared_at_equal_grade(spark):
+    may, june = dt.datetime(2020, 5, 3), dt.datetime(2020, 6, 30, 23)
+    rows = [(1, may, 0.0, 100.0), (1, may, 10.0, 200.0), (1, june, 10.0, 210.0), (2, may, 3.0, 90.0), (2, june, 3.0, 110.0), (2, june, 3.0, None)]
+    efforts = spark.createDataFrame(rows, "athlete_id long, date timestamp, avg_grade double, avg_power double")
+    found = [tuple(r) for r in pops.form_trend(efforts, ["athlete_id"]).orderBy("athlete_id", "month").collect()]
+    assert found == [
+        (1, dt.date(2020, 5, 1), 2, 150.0, pytest.approx(167.5)), (1, dt.date(2020, 6, 1), 1, 210.0, pytest.approx(175.0)),
+        (2, dt.date(2020, 5, 1), 1, 90.0, 90.0), (2, dt.date(2020, 6, 1), 1, 110.0, 110.0),
+    ]

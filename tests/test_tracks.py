@@ -20,6 +20,7 @@ SQL_TABLES = [
     ("track_raw_ingest", jobs.TRACK_RAW_INGEST_SQL),
     ("track_point_counts", jobs.TRACK_POINT_COUNTS_SQL),
     ("track_ingest_rejects", jobs.TRACK_INGEST_REJECTS_SQL),
+    ("track_heatmap", jobs.TRACK_HEATMAP_SQL),
 ]
 
 
@@ -82,6 +83,55 @@ def test_tables_match_a_walk_along_each_track(spark, tables):
     assert report == {k: (pytest.approx(d, abs=0.02), t) for k, (d, t) in expected.items()}
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_single_tables_match_a_walk_along_each_track(spark, tables):
+    folder = tables_dir(tables)
+    tracks = {}
+    for row in ops.index_points(jobs._points(spark, folder)).orderBy("_ref", "tot_s").collect():
+        tracks.setdefault(row["_ref"], []).append(row)
+
+    def near(value):
+        return pytest.approx(value, abs=0.01)
+
+    for method, name in (("legacy", "track_step_distances"), ("haversine", "track_step_distances_haversine")):
+        found = {(r["_ref"], r["tot_s"]): r["dist_m"] for r in getattr(jobs, name)(spark, folder).collect()}
+        assert found == {
+            (ref, k): near(step_m(a, b, method)) for ref, p in tracks.items() for k, (a, b) in enumerate(zip(p, p[1:]), start=1)
+        }
+    walks = {ref: walk(points) for ref, points in tracks.items() if len(points) > 1}
+    totals = {r["_ref"]: r["dist_m"] for r in jobs.track_total_distance(spark, folder).collect()}
+    assert totals == {ref: near(running[-1]) for ref, (running, _) in walks.items()}
+    rolling = {(r["_ref"], r["tot_s"]): (r["dist_m"], r["tot_m"]) for r in jobs.track_rolling_windows(spark, folder).collect()}
+    assert rolling == {
+        (ref, k): (near(running[k] - running[max(k - 3, 0)]), near(running[k]))
+        for ref, (running, _) in walks.items() for k in range(0, len(running), 3)
+    }
+    classes = {(r["_ref"], r["tot_s"]): (r["win_m"], r["cat"]) for r in jobs.track_window_classes(spark, folder).collect()}
+    assert classes == {(ref, end): (near(length), cat) for ref, (_, windows) in walks.items() for end, length, cat, _ in windows}
+
+    def report(method):
+        sums = {}
+        for ref, points in tracks.items():
+            for _, length, _, cat2 in walk(points, method)[1]:
+                dist, time = sums.get((ref, cat2), (0.0, 0))
+                sums[ref, cat2] = dist + length, time + 3
+        return sums
+
+    found = {(r["_ref"], r["cat2"]): (r["dist_m"], r["time_s"]) for r in jobs.track_interval_report_haversine(spark, folder).collect()}
+    assert found == {key: (pytest.approx(dist, abs=0.02), time) for key, (dist, time) in report("haversine").items()}
+    head = [(r["position"], r["_ref"], r["cat2"], r["time_s"]) for r in jobs.track_report_head(spark, folder).orderBy("position").collect()]
+    expected = report("legacy")
+    assert head == [(k, *key, expected[key][1]) for k, key in enumerate(sorted(expected)[:20], start=1)]
+
+
+def test_heatmap_adds_up_and_leaves_out_points_beyond_the_map(spark):
+    rows = _track(spark, "a.gpx", [48.0123, 48.0123, 85.06], lon=7.2041) + _track(spark, "b.gpx", [48.0123], lon=7.2041)
+    rows += _track(spark, "c.gpx", [10.0], lon=180.0)
+    found = {(r["zoom"], r["x"], r["y"]): (r["tracks"], r["points"]) for r in ops.heatmap(spark.createDataFrame(rows, GPX_POINTS)).collect()}
+    assert len(found) == 4 and set(found.values()) == {(2, 3)}
+    assert (12, 2129, 1423) in found
+
+
 def test_whole_job_writes_zones_and_replaces_them(spark, scratch):
     root = f"{scratch}/tracks-job"
     points = jobs._points(spark, tables_dir("sf0.001"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,14 @@ def haversine_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -
     return 2.0 * EARTH_RADIUS_M * F.atan2(F.sqrt(a), F.sqrt(1.0 - a))
 
 
+def map_tile(lat: Column, lon: Column, zoom: int) -> Column:
+    """The web map tile ``(x, y)`` of a point; NULL outside the map's square."""
+    phi = F.radians(lat)
+    x = F.floor((lon + 180.0) / 360.0 * 2.0**zoom).cast("int")
+    y = F.floor((1.0 - F.ln(F.tan(phi) + 1.0 / F.cos(phi)) / math.pi) / 2.0 * 2.0**zoom).cast("int")
+    return F.when(lat.between(-85.05, 85.05) & (lon >= -180.0) & (lon < 180.0), F.struct(x.alias("x"), y.alias("y")))
+
+
 METHODS = {"legacy": legacy_distance, "haversine": haversine_distance}
 
 

@@ -318,3 +318,32 @@ def personal_records(efforts: DataFrame) -> DataFrame:
         *by, F.row_number().over(order).cast("int").alias("record_no"), "effort_id", "date", "duration_s",
         (F.col("_best") - F.col("duration_s")).alias("gain_s"),
     )
+
+
+def effort_stretches(efforts: DataFrame) -> DataFrame:
+    """Where the efforts of each activity lie along its recorded positions, overlapping ones merged.
+
+    One row per stretch: ``stretch_no`` along the activity, its first and last position, its ``efforts``
+    and ``shared``, the positions that two or more of them cover. Efforts that end before they start
+    are left out. Efforts are ordered per activity; an activity lists few.
+    """
+    order = Window.partitionBy("activity_id").orderBy("start_index", "end_index", "effort_id")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    start, end = F.col("start_index"), F.col("end_index")
+    covered = efforts.filter(end >= start).withColumn("_reach", F.max(end).over(before))
+    # Positions from the start on that an earlier effort covers end here; those up to the furthest such
+    # end so far are already counted as shared.
+    twice = covered.withColumn("_twice", F.when(F.col("_reach") >= start, F.least(end, "_reach")))
+    counted = F.coalesce(F.max("_twice").over(before), start - 1)
+    rows = twice.withColumn("_shared", F.greatest(F.col("_twice") - F.greatest(start - 1, counted), F.lit(0)))
+    opens = (F.col("_reach").isNull() | (start > F.col("_reach"))).cast("int")
+    return (
+        rows.withColumn("stretch_no", F.sum(opens).over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+        .groupBy("activity_id", "stretch_no")
+        .agg(
+            F.min(start).alias("from_index"),
+            F.max(end).alias("to_index"),
+            F.count(F.lit(1)).alias("efforts"),
+            F.coalesce(F.sum("_shared"), F.lit(0)).cast("long").alias("shared"),
+        )
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -149,3 +149,30 @@ def power_by_grade(efforts: DataFrame, category: str | None = None) -> DataFrame
     equal grades stay separate rows."""
     rows = efforts if category is None else efforts.filter(F.col("category") == category)
     return rows.select("avg_grade", "avg_power")
+
+
+def form_trend(efforts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Mean power of each month, as ridden and at equal grade, per group.
+
+    A group's least-squares line of power on grade tells what a grade costs. ``form_w`` is the group's
+    mean power plus the month's mean distance from that line, so a month of steep climbs does not
+    look stronger than it was. Efforts are summed up once per month; the line follows from the months.
+    """
+    x, y = F.col("avg_grade"), F.col("avg_power")
+    months = efforts.filter(y.isNotNull()).groupBy(*by, F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(x).alias("_x"), F.avg(y).alias("power_w"),
+        (F.covar_pop(x, y) * F.count(F.lit(1))).alias("_xy"), (F.var_pop(x) * F.count(F.lit(1))).alias("_xx"),
+        F.min(x).alias("_low"), F.max(x).alias("_high"),
+    )
+    group = Window.partitionBy(*by)
+    total = F.sum("n").over(group)
+    centred = months.withColumn("_mx", F.sum(F.col("n") * F.col("_x")).over(group) / total).withColumn(
+        "_my", F.sum(F.col("n") * F.col("power_w")).over(group) / total
+    )
+    dx, dy = F.col("_x") - F.col("_mx"), F.col("power_w") - F.col("_my")
+    slope = F.when(
+        F.min("_low").over(group) < F.max("_high").over(group),
+        F.sum(F.col("_xy") + F.col("n") * dx * dy).over(group) / F.sum(F.col("_xx") + F.col("n") * dx * dx).over(group),
+    ).otherwise(0.0)
+    return centred.select(*by, "month", "n", "power_w", (F.col("power_w") - slope * dx).alias("form_w"))

@@ -19,10 +19,12 @@ Everything stays in native Spark expressions; per-track and per-chunk tables are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailstat.functions.geo import DISTANCE_TYPE, distance_m
+from trailstat.functions.geo import DISTANCE_TYPE, distance_m, map_tile
 from trailstat.functions.pace import format_pace, running_speed
 
 # Order of points inside a track: time, then the tie-breakers, NULL first. The whole extensions
@@ -81,15 +83,43 @@ def ingest_rejects(points: DataFrame) -> DataFrame:
     )
 
 
+def distinct_points(points: DataFrame) -> DataFrame:
+    """Kept points without exact repeats, in no order."""
+    kept = kept_points(points).select(
+        F.col("file_name").alias("_ref"), "trkseg", "_lat", "_lon", "ele", "time", "extensions"
+    )
+    return kept.dropDuplicates()
+
+
 def point_counts(points: DataFrame) -> DataFrame:
     """Kept points per track after removing exact repeats: ``(_ref, count)``.
 
     Needs no ordering, so it is a distinct followed by a partially aggregated count.
     """
-    kept = kept_points(points).select(
-        F.col("file_name").alias("_ref"), "trkseg", "_lat", "_lon", "ele", "time", "extensions"
-    )
-    return kept.dropDuplicates().groupBy("_ref").agg(F.count(F.lit(1)).alias("count"))
+    return distinct_points(points).groupBy("_ref").agg(F.count(F.lit(1)).alias("count"))
+
+
+def heatmap(points: DataFrame, zooms: Sequence[int] = (10, 12, 14, 16)) -> DataFrame:
+    """Tracks and points in each map tile at several zoom levels: ``zoom, x, y, tracks, points``.
+
+    Points are counted once, per track and tile of the closest zoom. A tile holds whole tiles of closer
+    zooms, so the other levels add up those counts.
+    """
+    closest = max(zooms)
+    tile = map_tile(F.col("_lat"), F.col("_lon"), closest)
+    closest_tiles = (
+        distinct_points(points).select("_ref", tile.alias("_tile")).filter(F.col("_tile").isNotNull())
+        .groupBy("_ref", "_tile.x", "_tile.y").agg(F.count(F.lit(1)).alias("points"))
+    )
+    levels = F.explode(F.array(*(
+        F.struct(F.lit(z).alias("zoom"), F.shiftright("x", closest - z).alias("x"), F.shiftright("y", closest - z).alias("y"))
+        for z in zooms
+    )))
+    per_track = (
+        closest_tiles.select("_ref", "points", levels.alias("_level"))
+        .groupBy("_level.zoom", "_level.x", "_level.y", "_ref").agg(F.sum("points").alias("points"))
+    )
+    return per_track.groupBy("zoom", "x", "y").agg(F.count(F.lit(1)).alias("tracks"), F.sum("points").alias("points"))
 
 
 # --------------------------------------------------------------------------------------------

@@ -217,6 +217,18 @@ def effort_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
     return fitting.model_comparison(rows, ops.best_efforts(rows), X, Y, "best_power", CAT)
 
 
+@job
+def athlete_form_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Each athlete's power from month to month at equal grade, per effort category."""
+    return ops.form_trend(with_athlete(spark, tables, analysis_of(spark, tables)), ["athlete_id", *CAT])
+
+
+@job
+def ride_effort_stretches(spark: SparkSession, tables: str) -> DataFrame:
+    """Where in each ride its segment efforts lie, and how much of the ride several of them cover."""
+    return eops.effort_stretches(efforts_of(spark, tables))
+
+
 @job
 def athlete_segment_records(spark: SparkSession, tables: str) -> DataFrame:
     """Each athlete's personal records on every segment of their road rides."""
@@ -270,6 +282,43 @@ POWER_OUTLIERS_SQL = ride_sql(
           ON b.category = s.category AND b.grade_bucket = s.grade_bucket
         WHERE b.avg_power < s.whisker_low OR b.avg_power > s.whisker_high"""
 )
+ATHLETE_FORM_TREND_SQL = ride_sql(
+    """, rated AS (
+         SELECT a.athlete_id, e.category, CAST(date_trunc('month', e.date) AS DATE) AS month, e.avg_grade, e.avg_power
+         FROM analysis e JOIN cur_act a ON e.activity_id = a.id WHERE e.avg_power IS NOT NULL),
+       lines AS (
+         SELECT athlete_id, category, avg(avg_power) AS mean_w,
+                CASE WHEN min(avg_grade) < max(avg_grade) THEN regr_slope(avg_power, avg_grade) ELSE 0 END AS slope,
+                CASE WHEN min(avg_grade) < max(avg_grade) THEN regr_intercept(avg_power, avg_grade) ELSE avg(avg_power) END AS base
+         FROM rated GROUP BY athlete_id, category)
+       SELECT athlete_id, category, month, count(*) AS n, avg(avg_power) AS power_w,
+              any_value(mean_w) + avg(avg_power - (base + slope * avg_grade)) AS form_w
+       FROM rated JOIN lines USING (athlete_id, category)
+       GROUP BY athlete_id, category, month"""
+)
+RIDE_EFFORT_STRETCHES_SQL = ride_sql(
+    """, positions AS (
+         SELECT activity_id, position, count(*) AS times
+         FROM (SELECT activity_id, unnest(generate_series(start_index, end_index)) AS position FROM ride_efforts)
+         GROUP BY activity_id, position),
+       -- Two efforts that only touch (one ends at 120, the next starts at 121) are two stretches, so a
+       -- position belongs with the next one only if an effort covers both.
+       joined AS (
+         SELECT DISTINCT activity_id, unnest(generate_series(start_index + 1, end_index)) AS position
+         FROM ride_efforts WHERE end_index > start_index),
+       numbered AS (
+         SELECT p.*, sum(CASE WHEN j.position IS NULL THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY p.activity_id ORDER BY p.position) AS stretch_no
+         FROM positions p LEFT JOIN joined j ON p.activity_id = j.activity_id AND p.position = j.position),
+       starts AS (
+         SELECT activity_id, start_index AS position, count(*) AS started
+         FROM ride_efforts WHERE end_index >= start_index GROUP BY activity_id, start_index)
+       SELECT n.activity_id, CAST(stretch_no AS INTEGER) AS stretch_no, CAST(min(n.position) AS INTEGER) AS from_index,
+              CAST(max(n.position) AS INTEGER) AS to_index, CAST(sum(coalesce(started, 0)) AS BIGINT) AS efforts,
+              count(*) FILTER (times > 1) AS shared
+       FROM numbered n LEFT JOIN starts s ON n.activity_id = s.activity_id AND n.position = s.position
+       GROUP BY n.activity_id, stretch_no"""
+)
 BEST_EFFORTS_SQL = ride_sql("SELECT * FROM best")
 LOG_FIT_SQL = ride_sql(
     """SELECT category, count(*) AS n, min(x_min) AS x_min,

@@ -226,6 +226,12 @@ def track_intervals_learned(spark: SparkSession, tables: str) -> DataFrame:
     return learned_report(_profile(spark, tables).checkpoint(eager=True))
 
 
+@job
+def track_heatmap(spark: SparkSession, tables: str) -> DataFrame:
+    """Tracks and points per map tile at four zoom levels, the numbers behind a heat map."""
+    return ops.heatmap(_points(spark, tables))
+
+
 @job
 def track_report_head(spark: SparkSession, tables: str) -> DataFrame:
     return ops.report_head(ops.interval_report(ops.window_table(_profile(spark, tables))))
@@ -255,6 +261,15 @@ WINDOW earlier AS (
 
 TRACK_POINT_COUNTS_SQL = f"SELECT _ref, count(*) AS count FROM ({TRACK_RAW_INGEST_SQL}) points GROUP BY _ref"
 
+TRACK_HEATMAP_SQL = f"""
+SELECT zoom, CAST(floor((_lon + 180) / 360 * power(2, zoom)) AS INTEGER) AS x,
+       CAST(floor((1 - ln(tan(radians(_lat)) + 1 / cos(radians(_lat))) / pi()) / 2 * power(2, zoom)) AS INTEGER) AS y,
+       count(DISTINCT _ref) AS tracks, count(*) AS points
+FROM ({TRACK_RAW_INGEST_SQL}) p, (VALUES (10), (12), (14), (16)) z(zoom)
+WHERE _lat BETWEEN -85.05 AND 85.05 AND _lon >= -180 AND _lon < 180
+GROUP BY ALL
+"""
+
 TRACK_INGEST_REJECTS_SQL = """
 SELECT file_name, reason, count(*) AS rows
 FROM (SELECT file_name,
