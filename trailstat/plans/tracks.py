@@ -87,14 +87,16 @@ def run_interval_report(
 ) -> dict[str, DataFrame]:
     """The whole interval job.
 
-    Writes the raw zone (numbered points) and the rejected rows, continues from the raw zone,
+    Writes the raw zone (numbered points) and the rejected rows,
     writes the trusted zone (every n-th point with its n-step distance) and the refined zone
     (the report as CSV without header), and returns the job's tables by name. With
     ``register_views`` the tables are also exposed to SQL as temporary views.
     """
     zones = TrackZones(root)
-    raw = ingest(spark, points, root)
-    profile = ops.point_profile(raw, method=method, numbered=True)
+    write_zone(ops.rejected_points(points), zones.rejects)
+    # Points are numbered and measured once; the raw zone and the windows both come from these rows.
+    profile = ops.point_profile(points, method=method).checkpoint(eager=True)
+    raw = write_zone(profile.select(*ops.POINT_COLUMNS), zones.raw)
     windows = ops.window_table(profile, n=n, lookback=lookback, min_votes=min_votes, bias=bias)
     # The window table feeds both the trusted zone and the report: write it once.
     windows = windows.checkpoint(eager=True)
@@ -105,7 +107,7 @@ def run_interval_report(
         "track_points": raw,
         "track_steps": ops.step_distances(profile),
         "track_running_distance": ops.cumulative_distance(profile),
-        "track_totals": ops.track_summary(ops.track_totals(raw, method, numbered=True), bias=bias),
+        "track_totals": ops.track_summary(profile.filter("tot_s = 0"), bias=bias),
         "track_windows": trusted,
         "track_window_classes": ops.window_classes(windows),
         "track_smoothed_classes": ops.smoothed_classes(windows),
