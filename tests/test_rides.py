@@ -257,7 +257,7 @@ def test_extract_writes_partitions_and_reruns_replace_only_their_activities(spar
     dates = rjobs.read_summary_dates(spark, rjobs.ExtractOutputs(root).summaries)
     assert dates.filter(F.col("activity_date").isNull()).count() == 0
     # Labels from the stored files equal labels from the summary text built in memory.
-    stored = spark.read.text(rjobs.ExtractOutputs(root).summaries, wholetext=True)
+    stored = rjobs.read_summary_texts(spark, rjobs.ExtractOutputs(root).summaries)
     from_files = rjobs.label_with_summaries(second, stored).select("activity_id", "effort_id", "activity_date")
     from_text = rjobs._labelled(spark, tables_dir()).select("activity_id", "effort_id", "activity_date")
     assert rows_of(from_files) == rows_of(from_text)

@@ -12,7 +12,7 @@ from trailstat.operators import tracks as ops
 from trailstat.operators.tables import ordered_preview, union_tables
 from trailstat.sources.gpx import gpx_points
 from trailstat.sources.tables import read_corpus, read_landed_json, read_stopword_file
-from trailstat.sources.zones import read_gpx_files, write_by_key, write_text
+from trailstat.sources.zones import KEY_PARTS, read_gpx_files, write_by_hash, write_by_key, write_text
 
 # A made-up two-segment GPX track with the Garmin extension namespace.
 GPX = """<?xml version="1.0" encoding="UTF-8"?>
@@ -66,6 +66,19 @@ def test_keyed_write_replaces_only_written_keys(spark, tmp_path):
     assert got == [(1, "x"), (2, "z")]
 
 
+def test_many_keys_share_files(spark, tmp_path):
+    """A text for each of 1,000 keys: few files, and a second write replaces only its own keys."""
+    path = str(tmp_path / "by_hash")
+    first = spark.range(1000).select(F.col("id").alias("k"), F.concat(F.lit(" a\r\n\"é"), "id").alias("v"))
+    write_by_hash(first.unionByName(first.limit(0).union(spark.sql("SELECT NULL, 'none'"))), path, "k", form="json")
+    second = spark.createDataFrame([(2, "z"), (2, "y"), (1000, "new"), (None, "other")], "k long, v string")
+    stored = write_by_hash(second, path, "k", form="json")
+    expected = [(k, f' a\r\n"é{k}') for k in range(1000) if k != 2] + [tuple(r) for r in second.collect()]
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(expected, key=str)
+    assert len(stored.inputFiles()) <= KEY_PARTS
+    assert write_by_hash(first.limit(0), str(tmp_path / "empty"), "k").count() == 0
+
+
 def test_text_readers(spark, tmp_path):
     corpus = str(tmp_path / "corpus")
     write_text(spark.createDataFrame([("one post",), ("two",)], "value string"), corpus)

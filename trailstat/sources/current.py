@@ -22,10 +22,10 @@ SWITCHES = "number bigint, folders map<int, string>"
 
 
 class CurrentTable:
-    """The table at ``path``; a table that was never written has no rows."""
+    """The table at ``path``, in files of format ``form``; a table that was never written has no rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, form: str = "parquet"):
+        self.spark, self.path, self.schema, self.form = spark, path.rstrip("/"), schema, form
 
     def _last_switch(self) -> tuple[int, dict[int, str]]:
         switches = read_if_exists(self.spark, f"{self.path}/switches", SWITCHES)
@@ -46,18 +46,18 @@ class CurrentTable:
         if not folders:
             return self.spark.createDataFrame([], self.schema or StructType())
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*folders)
+        return reader.format(self.form).load(folders)
 
     def replace(self, df: DataFrame) -> None:
         """Make ``df``, which may read this table, its whole content."""
         folder = f"versions/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.path}/{folder}")
+        df.write.format(self.form).save(f"{self.path}/{folder}")
         self._switch(self._last_switch()[0] + 1, {0: folder})
 
     def replace_parts(self, df: DataFrame, part: str) -> None:
         """Replace the parts that the whole-number column ``part`` of ``df`` names."""
         folder = f"versions/{uuid.uuid4().hex}"
-        df.write.partitionBy(part).parquet(f"{self.path}/{folder}")
-        written = self.spark.read.schema(f"{part} int").parquet(f"{self.path}/{folder}").distinct().collect()
+        df.write.partitionBy(part).format(self.form).save(f"{self.path}/{folder}")
+        written = self.spark.read.schema(f"{part} int").format(self.form).load(f"{self.path}/{folder}").distinct().collect()
         number, held = self._last_switch()
         self._switch(number + 1, held | {row[part]: f"{folder}/{part}={row[part]}" for row in written})

@@ -2,7 +2,9 @@
 
 Zones are folders under a root the caller supplies. A zone write replaces the earlier content of
 that zone at one moment, so readers never find half of it; a keyed write replaces only the keys present
-in the written rows (dynamic partition overwrite), so reruns over a subset of keys leave the others intact.
+in the written rows, so reruns over a subset of keys leave the others intact. Keys with few values get a
+folder each (``write_by_key``); keys with as many values as there are activities share ``KEY_PARTS`` parts
+(``write_by_hash``), so the number of files does not grow with them.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from trailstat.operators.tables import union_tables
 from trailstat.schemas import GPX_POINTS, GPX_TRKPT
 from trailstat.sources.current import CurrentTable
 
+KEY_PARTS = 64  # a part may have several files
+
 
 def zone_path(root: str, zone: str, table: str) -> str:
     return f"{root.rstrip('/')}/{zone}/{table}"
@@ -69,16 +73,23 @@ def write_text(df: DataFrame, path: str, column: str = "value") -> str:
     return path
 
 
-def write_text_by_key(df: DataFrame, path: str, key: str, column: str = "value") -> str:
-    """Text lines partitioned by ``key``; only the written key values are replaced."""
-    (
-        df.select(key, column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .text(path)
-    )
-    return path
+def write_by_hash(df: DataFrame, path: str, key: str, form: str = "parquet") -> DataFrame:
+    """Write ``df`` in parts chosen by a hash of ``key``, and return the stored table.
+
+    The rows replace stored ones of the same key values. Only parts with such a value are rewritten,
+    and all of them change at one moment.
+    """
+    part = F.pmod(F.hash(key), F.lit(KEY_PARTS)).cast("int")
+    table = CurrentTable(df.sparkSession, path, df.schema, form)
+    rows = df.withColumn("_part", part)
+    if table.folders():
+        rows = rows.checkpoint(eager=True)
+        touched = {r["_part"] for r in rows.select("_part").distinct().collect()}  # at most KEY_PARTS
+        written = rows.select(F.col(key).alias("_written")).distinct()
+        others = table.read(touched).join(written, F.col(key).eqNullSafe(F.col("_written")), "left_anti")
+        rows = rows.unionByName(others.withColumn("_part", part))
+    table.replace_parts(gathered(rows, "_part"), "_part")
+    return table.read()
 
 
 def read_gpx_files(spark: SparkSession, folder: str, glob: str = "*.gpx") -> DataFrame:
