@@ -17,7 +17,7 @@ from trailstat.operators import fitting
 from trailstat.operators import power as pops
 from trailstat.plans import power as pjobs
 from trailstat.plans import rides as rjobs
-from trailstat.sources.zones import read_zone
+from trailstat.sources.zones import KEY_PARTS, read_zone
 
 SQL_TABLES = [
     (rjobs, "activity_latest_versions", rjobs.ACTIVITY_LATEST_VERSIONS_SQL, 9),
@@ -265,6 +265,11 @@ def test_extract_writes_partitions_and_reruns_replace_only_their_activities(spar
     assert failures.count() > 0
 
 
+def test_summaries_read_back_share_files(spark):
+    found = rjobs.activity_summary_roundtrip(spark, tables_dir())
+    assert found.count() > KEY_PARTS >= len(found.inputFiles())
+
+
 def test_extract_batch_limit_applies_before_ride_filter(spark):
     inputs = rjobs.RideInputs.read(spark, tables_dir())
     limited = rjobs.ride_efforts(inputs, n=10).select("activity_id").distinct()
