@@ -270,6 +270,12 @@ def test_summaries_read_back_share_files(spark):
     assert found.count() > KEY_PARTS >= len(found.inputFiles())
 
 
+def test_labels_come_from_few_summary_files(spark):
+    labelled = rjobs.label_efforts(spark, tables_dir())
+    assert labelled.select("activity_id").distinct().count() > KEY_PARTS
+    assert sum(name.endswith(".json") for name in labelled.inputFiles()) in range(1, KEY_PARTS + 1)
+
+
 def test_extract_batch_limit_applies_before_ride_filter(spark):
     inputs = rjobs.RideInputs.read(spark, tables_dir())
     limited = rjobs.ride_efforts(inputs, n=10).select("activity_id").distinct()
