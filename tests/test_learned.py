@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from landed_tables import tables_dir
@@ -91,6 +92,18 @@ def test_classes_are_the_most_likely_path_whatever_the_blocks(spark):
         assert classes_of(learned.speed_windows(profile, block_windows=5), models) == expected
 
 
+def test_tracks_are_fitted_together():
+    """Many tracks take few calls, and each gets the model that it gets alone."""
+    rng = np.random.default_rng(3)
+    tracks = [rng.integers(5, 40, (2, size)) for size in rng.integers(1, 60, 300)]
+    times = [rng.integers(1, 9, pairs.shape[1]).astype(float) for pairs in tracks]
+    bounds = np.append(0, np.cumsum([len(t) for t in times]))
+    together = np.array(learned.learn_speeds(bounds, *np.concatenate(tracks, axis=1), np.concatenate(times), 0.2), float)
+    for i in range(0, 300, 30):
+        alone = learned.learn_speeds(np.array([0, len(times[i])]), *tracks[i], times[i], 0.2)
+        assert np.allclose(together[:, i], np.array(alone, float)[:, 0], atol=1e-6)
+
+
 def test_report_covers_every_window_of_the_fixed_report(spark):
     def times(report):
         return {r["_ref"]: r["t"] for r in report.groupBy("_ref").agg(F.sum("time_s").alias("t")).collect()}

@@ -19,22 +19,27 @@ one row per block is ordered along a track.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailstat.operators.tracks import BLOCK_WINDOWS, SUM_DEC, blocked_windows, interval_report
 
-# Executors get the functions below by value and need only numpy and pandas.
+# Executors get the functions below by value and need only numpy, pandas and pyarrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STEPS_PER_MEAN = 20
 TOP_STEP = 4 * STEPS_PER_MEAN  # faster windows count as this fast
 
 MODEL = "_ref string, slow double, fast double, spread double, to_fast double, to_slow double, two_speeds boolean"
+MODEL_COLUMNS = [column.split()[0] for column in MODEL.split(", ")]
+TRACKS_AT_ONCE = 256
 
 
 def speed_windows(profile: DataFrame, n: int = 3, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
@@ -54,85 +59,122 @@ def speed_windows(profile: DataFrame, n: int = 3, block_windows: int = BLOCK_WIN
     )
 
 
-def learn_speeds(first: np.ndarray, second: np.ndarray, times: np.ndarray, min_gap: float) -> tuple:
-    """(slow, fast, spread, to_fast, to_slow, two_speeds) from counts of adjacent speeds.
+def learn_speeds(bounds: np.ndarray, first: np.ndarray, second: np.ndarray, times: np.ndarray, min_gap: float) -> list[np.ndarray]:
+    """slow, fast, spread, to_fast, to_slow and two_speeds of many tracks from their counts of adjacent speed steps.
 
-    Two speeds are found if they are at least ``min_gap`` apart and explain the counts better than
-    one speed by more than their three further parameters are worth.
+    Track i has the counts from ``bounds[i]`` to ``bounds[i + 1]``. Two speeds are found if they are at
+    least ``min_gap`` apart and explain the counts better than one speed by more than their three
+    further parameters are worth. All tracks are worked on at once, until each has settled.
     """
-    total = times.sum()
-    both, weight = np.concatenate([first, second]), np.concatenate([times, times])
-    mean = np.average(both, weights=weight)
-    least = 1.0 / STEPS_PER_MEAN
-    alone = max(np.sqrt(np.average((both - mean) ** 2, weights=weight)), least)
-    speeds, spread = np.array([mean - alone, mean + alone]), alone
-    moves = np.array([[0.45, 0.05], [0.05, 0.45]])  # share of each pair of states
-
-    def fit(x, centre, width):
-        return -0.5 * ((x - centre) / width) ** 2 - np.log(width)
-
-    for _ in range(500):
-        joint = np.stack([
-            np.log(moves[i, j]) + fit(first, speeds[i], spread) + fit(second, speeds[j], spread)
-            for i in (0, 1) for j in (0, 1)
-        ])
-        top = joint.max(axis=0)
-        seen = np.exp(joint - top)
-        likelihood = times @ (top + np.log(seen.sum(axis=0)))
-        seen = (seen / seen.sum(axis=0) * times).reshape(2, 2, -1)
-        moves = (seen.sum(axis=2) + 0.5) / (total + 2.0)
-        held = np.concatenate([seen.sum(axis=1), seen.sum(axis=0)], axis=1)
-        before, speeds = speeds, (held @ both) / np.maximum(held.sum(axis=1), 1e-12)
-        spread = max(np.sqrt((held * (both - speeds[:, None]) ** 2).sum() / weight.sum()), least)
-        if np.abs(speeds - before).max() < 1e-7:
+    steps, tracks, least = TOP_STEP + 1, len(bounds) - 1, 1.0 / STEPS_PER_MEAN
+    speed = (np.arange(steps) + 0.5) / STEPS_PER_MEAN
+    sizes = np.diff(bounds)
+    # Sums over pairs are kept in tables of one row per track and one column per speed.
+    row = np.repeat(np.arange(tracks) * steps, sizes)
+    first, second = row + first, row + second
+
+    def table(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(places, values, len(sizes) * steps).reshape(-1, steps)
+
+    seen = table(first, times) + table(second, times)
+    total = seen.sum(axis=1) / 2
+    mean = seen @ speed / total / 2
+    squares = (seen * (speed - mean[:, None]) ** 2).sum(axis=1)
+    alone = np.maximum(np.sqrt(squares / total / 2), least)
+    single = -squares / alone**2 / 2 - 2 * total * np.log(alone)
+
+    speeds, spread = np.stack([mean - alone, mean + alone]), alone.copy()
+    moves = np.tile(np.array([[0.45, 0.05], [0.05, 0.45]])[:, :, None], tracks)  # share of each pair of states
+    likelihood, going = np.zeros(tracks), np.arange(tracks)
+    for turn in range(500):
+        # How well each state explains each speed, relative to the better one.
+        fit = -0.5 * ((speed - speeds[:, going, None]) / spread[going, None]) ** 2 - np.log(spread[going, None])
+        top = fit.max(axis=0)
+        fit = np.exp(fit - top)
+        move = moves[:, :, going, None]
+        onward = move[:, 0] * fit[0] + move[:, 1] * fit[1]
+        before = [fit[i].ravel()[first] for i in (0, 1)]
+        after = [onward[i].ravel()[second] for i in (0, 1)]
+        every = before[0] * after[0] + before[1] * after[1]
+        share = times / every
+        came = np.stack([table(second, share * before[i]) for i in (0, 1)])
+        held = fit * np.stack([table(first, share * after[i]) for i in (0, 1)])
+        held += fit * (move[0] * came[0] + move[1] * came[1])
+        pairs = move[..., 0] * np.einsum("itk,jtk->ijt", came, fit)
+        moves[:, :, going] = (pairs + 0.5) / (total[going] + 2.0)
+        found = held @ speed / np.maximum(held.sum(axis=2), 1e-12)
+        apart = (held * (speed - found[:, :, None]) ** 2).sum(axis=(0, 2))
+        spread[going] = np.maximum(np.sqrt(apart / total[going] / 2), least)
+        moving = np.abs(found - speeds[:, going]).max(axis=0) >= 1e-7
+        speeds[:, going] = found
+        if moving.all() and turn < 499:
+            continue
+        likelihood[going] = table(first, times * np.log(every)).sum(axis=1) + (seen * top).sum(axis=1)
+        if not moving.any():
             break
-    if speeds[0] > speeds[1]:
-        speeds, moves = speeds[::-1], moves[::-1, ::-1]
-    single = times @ (fit(first, mean, alone) + fit(second, mean, alone))
-    two = speeds[1] - speeds[0] >= min_gap and likelihood - single > 3 * np.log(total + 1)
-    to_fast, to_slow = moves[0, 1] / moves[0].sum(), moves[1, 0] / moves[1].sum()
+        # Go on with the tracks that have not settled.
+        stay, rank = np.repeat(moving, sizes), np.cumsum(moving) - 1
+        shift = np.repeat((np.arange(len(sizes)) - rank) * steps, sizes)[stay]
+        first, second, times = first[stay] - shift, second[stay] - shift, times[stay]
+        going, sizes, seen = going[moving], sizes[moving], seen[moving]
+
+    turned = speeds[0] > speeds[1]
+    speeds, moves = np.where(turned, speeds[::-1], speeds), np.where(turned, moves[::-1, ::-1], moves)
+    two = (speeds[1] - speeds[0] >= min_gap) & (likelihood - single > 3 * np.log(total + 1))
+    to_fast, to_slow = moves[0, 1] / moves[0].sum(axis=0), moves[1, 0] / moves[1].sum(axis=0)
     # States that change more often than they stay are noise, not parts of a session.
-    two = two and to_fast < 0.5 and to_slow < 0.5
-    return speeds[0], speeds[1], spread, to_fast, to_slow, bool(two)
+    return [*speeds, spread, to_fast, to_slow, two & (to_fast < 0.5) & (to_slow < 0.5)]
 
 
 def speed_models(windows: DataFrame, min_gap: float = 0.2) -> DataFrame:
     """The model of each track with two windows or more; speeds are shares of the track's mean speed."""
 
-    def learn(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
-        counts = counts.sort_values(["_before", "_step"])
-        first, second = ((counts[c].to_numpy(float) + 0.5) / STEPS_PER_MEAN for c in ("_before", "_step"))
-        return pd.DataFrame([(key[0], *learn_speeds(first, second, counts["count"].to_numpy(float), min_gap))])
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TRACKS_AT_ONCE):
+                part = batch.slice(start, TRACKS_AT_ONCE)
+                counts = part.column(1).flatten()
+                bounds = np.append(0, np.cumsum(pc.list_value_length(part.column(1)).to_numpy()))
+                first, second, times = (column.to_numpy() for column in counts.flatten())
+                models = learn_speeds(bounds, first, second, times.astype(float), min_gap)
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, models)], names=MODEL_COLUMNS)
 
     pairs = windows.filter(F.col("_before").isNotNull()).groupBy("_ref", "_before", "_step").count()
-    return pairs.groupBy("_ref").applyInPandas(learn, MODEL)
+    # A track has at most (TOP_STEP + 1) ** 2 different pairs.
+    counts = F.sort_array(F.collect_list(F.struct("_before", "_step", "count")))
+    return pairs.groupBy("_ref").agg(counts.alias("counts")).mapInArrow(learn, MODEL)
 
 
-def held_sums(start: float, steps, lows, highs) -> list[float]:
-    """``start`` and the steps added up one by one, held between the step's bounds each time."""
-    sums, value = [], start
-    for step, low, high in zip(steps, lows, highs):
-        value = min(max(value + step, low), high)
-        sums.append(value)
-    return sums
+def _walk_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add the steps of each block up to each window: plain, and held from its lowest and its highest lead.
 
-
-def _walk_block(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("tot_s")
-    gain, slow, fast = (rows[c].tolist() for c in ("_gain", "_slow", "_fast"))
-    rows["_total"] = rows["_gain"].cumsum()
-    rows["_low"] = held_sums(slow[0], gain, slow, fast)
-    rows["_high"] = held_sums(fast[0], gain, slow, fast)
-    return rows
-
-
-def _walk_track(blocks: pd.DataFrame) -> pd.DataFrame:
-    blocks = blocks.sort_values("_block")
-    leads = held_sums(blocks["_start"].iloc[0], blocks["_total"], blocks["_low"], blocks["_high"])
-    return pd.DataFrame({
-        "_ref": blocks["_ref"], "_block": blocks["_block"],
-        "_entry": [blocks["_start"].iloc[0], *leads[:-1]], "_end": int(leads[-1] > 0),
-    })
+    Windows come in order of track, block and time; a block may go on in the next batch.
+    """
+    block, total, low, high = None, 0.0, 0.0, 0.0
+    for rows in batches:
+        sums = []
+        for ref, number, gain, slow, fast in zip(*(rows[c].tolist() for c in ("_ref", "_block", "_gain", "_slow", "_fast"))):
+            if (ref, number) != block:
+                block, total, low, high = (ref, number), 0.0, slow, fast
+            total += gain
+            low, high = min(max(low + gain, slow), fast), min(max(high + gain, slow), fast)
+            sums.append((total, low, high))
+        rows["_total"], rows["_low"], rows["_high"] = np.array(sums).reshape(-1, 3).T
+        yield rows
+
+
+def _walk_tracks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lead before and after each block; blocks come in order, and a track may go on in the next batch."""
+    track, lead = None, 0.0
+    for rows in batches:
+        leads = []
+        for ref, start, total, low, high in zip(*(rows[c].tolist() for c in ("_ref", "_start", "_total", "_low", "_high"))):
+            if ref != track:
+                track, lead = ref, start
+            entry, lead = lead, min(max(lead + total, low), high)
+            leads.append((entry, lead))
+        entries, exits = np.array(leads).reshape(-1, 2).T
+        yield pd.DataFrame({"_ref": rows["_ref"], "_block": rows["_block"], "_entry": entries, "_exit": exits})
 
 
 def classify_windows(windows: DataFrame, models: DataFrame) -> DataFrame:
@@ -155,11 +197,15 @@ def classify_windows(windows: DataFrame, models: DataFrame) -> DataFrame:
         F.coalesce(start, F.lit(-1.0)).alias("_start"),
     )
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) + ", _total double, _low double, _high double"
-    walked = rows.groupBy("_ref", "_block").applyInPandas(_walk_block, schema).checkpoint(eager=True)
+    ordered = rows.repartition("_ref", "_block").sortWithinPartitions("_ref", "_block", "tot_s")
+    walked = ordered.mapInPandas(_walk_blocks, schema).checkpoint(eager=True)
 
     last = F.max_by(F.struct("_start", "_total", "_low", "_high"), "tot_s").alias("_last")
     blocks = walked.groupBy("_ref", "_block").agg(last).select("_ref", "_block", "_last.*")
-    entries = blocks.groupBy("_ref").applyInPandas(_walk_track, "_ref string, _block long, _entry double, _end int")
+    ordered = blocks.repartition("_ref").sortWithinPartitions("_ref", "_block")
+    leads = ordered.mapInPandas(_walk_tracks, "_ref string, _block long, _entry double, _exit double")
+    last_exit = F.max_by("_exit", "_block").over(Window.partitionBy("_ref"))
+    entries = leads.select("_ref", "_block", "_entry", (last_exit > 0).cast("int").alias("_end"))
     lead = F.greatest(F.least(F.col("_entry") + F.col("_total"), F.col("_high")), F.col("_low"))
     sure = walked.join(entries, ["_ref", "_block"]).withColumn("_lead", lead).withColumn(
         "_sure", F.when(F.col("_lead") >= F.col("_fast"), 1).when(F.col("_lead") <= F.col("_slow"), 0)
