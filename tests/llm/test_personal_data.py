@@ -9,6 +9,7 @@ import re
 from odd_documents import SCHEMA, odd_documents
 from pyspark.sql import functions as F
 
+from trailstat.llm import personal_data
 from trailstat.llm.personal_data import find_personal_data, listed_spans
 
 RULES = {
@@ -101,6 +102,19 @@ def test_added_spans_are_mostly_real(spark):
     assert len(hidden & added) >= 0.9 * len(added)
 
 
+def test_every_candidate_is_learnt_from(spark, monkeypatch):
+    tables, store = {}, personal_data.stored
+
+    def kept(df, name):
+        tables[name] = store(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(personal_data, "stored", kept)
+    number = F.lpad(F.pmod(F.xxhash64("id"), F.lit(10**16)).cast("string"), 16, "0")
+    find_personal_data(spark.range(50_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("no "), number).alias("text")))
+    assert tables["personal_data_examples"].count() == 50_000
+
+
 def test_spans_as_text(spark):
     docs = spark.createDataFrame([(1, "+1 234 5678 a@b.c d@e.f")], "doc_id long, text string")
     assert find_personal_data(docs).select(listed_spans(F.col("spans"))).first()[0] == "email:12:17,email:18:23,phone:0:11"

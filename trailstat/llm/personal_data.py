@@ -12,8 +12,8 @@ overlaps a strict one. Added spans of different kinds may overlap.
 Numbers that pass a checksum by chance, such as order numbers, pass it rarely, so they are not added
 where real ones are common; a corpus that writes both alike has both marked.
 
-At most about ``EXAMPLES`` candidates of each kind are learnt from; every candidate is judged. Spans are
-counted in code points, the end exclusive. A null or empty text has no spans. Every row is worked on by
+Every candidate is learnt from, three quarters of the texts for the trees and one for the limits, and every
+candidate is judged. Spans are counted in code points, the end exclusive. A null or empty text has no spans. Every row is worked on by
 itself, so repeated rows give equal results; an empty table gives an empty result. Only the identifier and text
 columns are read, so other columns may have any name.
 """
@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from trailstat.llm.tables import stored
 
 KINDS = ["email", "ip", "card", "phone"]
-EXAMPLES = 20_000
 LIKELY = 0.5
 CONTEXT = 24  # characters kept on either side of a candidate
 
@@ -139,24 +138,18 @@ def _with_features(spans: DataFrame) -> DataFrame:
 def _judged(spans: DataFrame) -> DataFrame:
     """The loose spans that are likely real, judged by trees fitted on the spans themselves."""
     loose = spans.filter(~F.col("strict"))
-    counts = {r["kind"]: r["count"] for r in loose.groupBy("kind").count().collect()}  # one row per kind
-    open_kinds = {r["kind"] for r in loose.filter(~F.col("taken")).select("kind").distinct().collect()}
+    open_kinds = [r["kind"] for r in loose.filter(~F.col("taken")).select("kind").distinct().collect()]  # one row per kind
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     rows = assembler.transform(_with_features(loose).withColumn("label", F.col("passes").cast("double")))
-    million = 1_000_000
-    share = reduce(
-        lambda case, kind: case.when(F.col("kind") == kind, int(million * min(1.0, EXAMPLES / counts[kind]))),
-        open_kinds, F.when(F.lit(False), 0),
-    )
-    sample = rows.filter(F.pmod(F.xxhash64("row", "start"), F.lit(million)) < share)
-    sample = stored(sample.select("row", "kind", "features", "label"), "personal_data_examples")
+    examples = rows.filter(F.col("kind").isin(open_kinds)).select("row", "kind", "features", "label")
+    examples = stored(examples, "personal_data_examples")
     kept_out = F.pmod(F.xxhash64("row"), F.lit(4)) == 0
-    if sample.filter(~kept_out).isEmpty():
+    if examples.filter(~kept_out).isEmpty():
         return spans.limit(0)
     trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, minInstancesPerNode=10, maxBins=64, seed=1)
-    model = trees.fit(sample.filter(~kept_out))
+    model = trees.fit(examples.filter(~kept_out))
     chance = vector_to_array("probability")[1]
-    known = model.transform(sample.filter(kept_out & (F.col("label") == 1)))
+    known = model.transform(examples.filter(kept_out & (F.col("label") == 1)))
     known = {r["kind"]: r["known"] for r in known.groupBy("kind").agg(F.avg(chance).alias("known")).collect()}
     limit = reduce(
         lambda case, kind: case.when(F.col("kind") == kind, LIKELY * known[kind]), known, F.when(F.lit(False), 0.0)
