@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailstat.llm.hashed_words import word_hashes
 from trailstat.llm.labelled import label_sample
-from trailstat.llm.toxicity import Keys, corpus_contexts, fit_logistic, toxicity_scorer
+from trailstat.llm.toxicity import Keys, corpus_contexts, fit_logistic, packed_steps, toxicity_scorer, unpacked_steps
 
 
 def corpus(seed=1, n=400):
@@ -91,3 +91,13 @@ def test_fit_of_well_separated_texts():
     features = np.stack([mark, mark / 2 + rng.normal(size=5000) * 0.01, np.maximum(mark, 0) ** 2], axis=1)
     weights = fit_logistic(features, labels)
     assert (((weights[0] + features @ weights[1:]) > 0) == labels).mean() > 0.999
+
+
+def test_word_pairs_are_packed_small():
+    rng = np.random.default_rng(1)
+    firsts = rng.integers(0, 2**46, 2000, dtype=np.uint64) << np.uint64(18)
+    # Each of 2,000 made-up first words stands before 50 of 200,000 known words.
+    pairs = np.unique(np.repeat(firsts, 50) | rng.integers(0, 200_000, 100_000, dtype=np.uint64))
+    data = packed_steps(pairs)
+    assert np.array_equal(unpacked_steps(data), pairs)
+    assert len(pa.compress(data, codec="lz4", asbytes=True)) < 4 * len(pairs)

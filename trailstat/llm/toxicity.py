@@ -33,7 +33,6 @@ MARKED = 1.6  # a word five times as likely under one class speaks for it
 LABELLED_ROWS = 20_000
 FEATURES = ["mean", "root", "marked", "word_mean", "word_root", "word_marked"]
 BLOCK_BITS = 12
-KEY_BYTES = 7  # hold what BLOCK_BITS leave of 64 bits
 HELD_PAIRS = 1 << 22
 TOTAL, WORD, STEM, PAIR = range(4)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -91,19 +90,36 @@ def sample_counts(sample: DataFrame) -> DataFrame:
     return sums.filter((F.col("kind") == TOTAL) | (F.greatest("ordinary", "toxic") > DISCOUNT))
 
 
+def packed_steps(values: np.ndarray) -> bytes:
+    """Sorted values as the steps between them: all first bytes, then all second ones and so on.
+
+    The upper bytes of small steps are runs of zeros, which Spark's compression of shuffled data removes.
+    """
+    steps = np.append(values[:1], np.diff(values)).astype("<u8")
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked_steps(data: bytes) -> np.ndarray:
+    """The values that ``packed_steps`` packed."""
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def corpus_contexts(texts: DataFrame, words: Keys, stems: Keys) -> DataFrame:
     """(unit, contexts): the number of different pairs of a word and the word before it.
 
     Units are the ``words``, then for each of ``stems`` all other words that begin so, then the rest.
-    Every task sends its different pairs once, packed by blocks of their hashes, so that a word with
-    any number of predecessors is spread over all blocks.
+    Every task sends its different pairs once, in blocks of their hashes, so that a word with any number
+    of predecessors is spread over all blocks. A unit of one word needs only the hash of the word before
+    it, which pairs of the same first word share: sorted, they lie close together, and the small steps
+    between them are what is sent.
     """
     bits = (len(words) + len(stems)).bit_length()
-    rest = np.uint64(64 - BLOCK_BITS - bits)
+    unit_mask = np.uint64((1 << bits) - 1)
     known = texts.sparkSession.sparkContext.broadcast((words, stems))
 
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        # Sorted in place and handed on without copies: this is the largest thing a task holds.
+        # Sorted in place: this is the largest thing a task holds.
         pairs = np.concatenate(held)
         held.clear()
         pairs.sort()
@@ -111,10 +127,10 @@ def corpus_contexts(texts: DataFrame, words: Keys, stems: Keys) -> DataFrame:
         edges = np.arange(1, 1 << BLOCK_BITS, dtype=np.uint64) << np.uint64(64 - BLOCK_BITS)
         ends = np.concatenate([[0], np.searchsorted(pairs, edges), [len(pairs)]])
         blocks = np.flatnonzero(np.diff(ends))
-        data = np.ascontiguousarray(pairs.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-        offsets = (np.append(ends[blocks], len(pairs)) * KEY_BYTES).astype(np.int32)
-        parts = pa.Array.from_buffers(pa.binary(), len(blocks), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), parts], names=["block", "pairs"])
+        parts = [packed_steps(pairs[ends[block]:ends[block + 1]]) for block in blocks]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(blocks.astype(np.int32)), pa.array(parts, pa.binary())], names=["block", "pairs"]
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, stems = known.value
@@ -126,20 +142,16 @@ def corpus_contexts(texts: DataFrame, words: Keys, stems: Keys) -> DataFrame:
                 unit = words.find(found.hashes)
                 other = unit == len(words)
                 unit[other] += stems.find(found.stems()[other])
-                pair = word_pairs(found)[1]
-                block = pair >> np.uint64(64 - BLOCK_BITS) << np.uint64(64 - BLOCK_BITS)
-                held.append(block | unit.astype(np.uint64) << rest | pair & ((np.uint64(1) << rest) - np.uint64(1)))
+                before, pair = word_pairs(found)
+                held.append(np.where(other, pair, before) & ~unit_mask | unit.astype(np.uint64))
                 if sum(map(len, held)) >= HELD_PAIRS:
                     yield packed(held)
         if held:
             yield packed(held)
 
     def count(block: pa.Table) -> pa.Table:
-        data = np.frombuffer(b"".join(block["pairs"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-        pairs = np.zeros((len(data), 8), np.uint8)
-        pairs[:, :KEY_BYTES] = data
-        pairs = np.unique(pairs.view("<u8").ravel() & np.uint64(2**(64 - BLOCK_BITS) - 1))
-        units, contexts = np.unique(pairs >> rest, return_counts=True)
+        pairs = np.unique(np.concatenate([unpacked_steps(part) for part in block["pairs"].to_pylist()]))
+        units, contexts = np.unique(pairs & unit_mask, return_counts=True)
         return pa.table({"unit": units.astype(np.int32), "contexts": contexts.astype(np.int64)})
 
     blocks = texts.select("text").mapInArrow(run, "block int, pairs binary").groupBy("block")
